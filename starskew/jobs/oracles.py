@@ -1,0 +1,17 @@
+"""DuckDB statements stating what the jobs return, for checking them.
+
+Each statement sits in a ``.sql`` file beside this module, named after what it
+computes; the tables are expected as views under their own names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# Registered query name -> SQL file computing the same rows.
+ORACLE_FILES: dict[str, str] = {}
+
+
+def oracle_queries() -> dict[str, str]:
+    folder = resources.files("starskew.jobs") / "sql"
+    return {name: (folder / f"{file}.sql").read_text() for name, file in ORACLE_FILES.items()}
