@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starskew.jobs.common import HOT_KEYS, PARTITION_COLUMNS, Retail
+from starskew.jobs.sqltext import LATEST_FACT, enrichment_sql, profile_sql, values_sql
 from starskew.operators.reports import multiset_difference
 from starskew.plans import enrich
 from starskew.plans.auto import auto_enrich, detect_hot_keys
@@ -140,3 +141,58 @@ def saved_enrichment_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = _fresh_database(r, "saved_enrichment_stages")
     names = materialize_stages(spark, lookup, keys, result, spec.base_table, database=db)
     return spark.table(names.result)
+
+
+# DuckDB statements returning the same rows, for checking the jobs above.
+PLAIN_STAR_JOIN_SQL = enrichment_sql()
+SENTINEL_ENRICHMENT_SQL = enrichment_sql(mode="sentinel")
+INNER_ENRICHMENT_SQL = enrichment_sql(how="INNER")
+ENRICHMENT_WITH_FACT_COLUMNS_SQL = enrichment_sql(
+    keep="f.txn_id, f.line_no, f.store_code, f.product_code, f.customer_code, f.promo_code, f.amount"
+)
+LEXICAL_LATEST_FACT_SQL = """
+WITH names AS (
+    SELECT DISTINCT load_year, load_month,
+           'load_year=' || load_year || '/load_month=' ||
+           coalesce(CAST(load_month AS VARCHAR), '__HIVE_DEFAULT_PARTITION__') AS partition_name
+    FROM fact_pos_txn),
+best AS (SELECT * FROM names ORDER BY partition_name DESC LIMIT 1)
+SELECT f.* FROM fact_pos_txn f JOIN best b
+  ON f.load_year = b.load_year AND f.load_month IS NOT DISTINCT FROM b.load_month
+"""
+LEXICAL_LATEST_ENRICHMENT_SQL = enrichment_sql(LEXICAL_LATEST_FACT_SQL)
+HOT_KEY_LOOKUP_SQL = f"""
+SELECT c.store_code, c.customer_code, c.promo_code, st.store_name, st.region_name, cu.loyalty_tier,
+       pm.promo_name, pm.discount_pct, st_all.store_name AS store_name_any_status
+FROM (SELECT DISTINCT store_code, customer_code, promo_code FROM ({LATEST_FACT})) c
+LEFT JOIN (SELECT * FROM dim_store WHERE is_active = 'Y') st ON c.store_code IS NOT DISTINCT FROM st.store_code
+LEFT JOIN dim_customer cu ON c.customer_code IS NOT DISTINCT FROM cu.customer_code
+LEFT JOIN dim_promo pm ON c.promo_code IS NOT DISTINCT FROM pm.promo_code
+LEFT JOIN dim_store st_all ON c.store_code IS NOT DISTINCT FROM st_all.store_code
+"""
+LOOKUP_JOINED_BACK_SQL = f"""
+SELECT f.txn_id, f.line_no, l.store_name, l.region_name, l.loyalty_tier, l.promo_name, l.discount_pct,
+       l.store_name_any_status
+FROM ({LATEST_FACT}) f LEFT JOIN ({HOT_KEY_LOOKUP_SQL}) l
+  ON f.store_code IS NOT DISTINCT FROM l.store_code
+ AND f.customer_code IS NOT DISTINCT FROM l.customer_code
+ AND f.promo_code IS NOT DISTINCT FROM l.promo_code
+"""
+LOOKUP_SIZE_SQL = f"""
+SELECT fact_rows, distinct_combinations, lookup_rows,
+       CASE WHEN fact_rows = 0 THEN NULL ELSE distinct_combinations / fact_rows END AS combination_ratio
+FROM (SELECT (SELECT count(*) FROM ({LATEST_FACT})) AS fact_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT store_code, customer_code, promo_code FROM ({LATEST_FACT}))) AS distinct_combinations,
+             (SELECT count(*) FROM ({HOT_KEY_LOOKUP_SQL})) AS lookup_rows)
+"""
+EMPTY_DIFFERENCE_SQL = """
+SELECT NULL::VARCHAR AS store_name, NULL::VARCHAR AS region_name, NULL::VARCHAR AS brand, NULL::VARCHAR AS category,
+       NULL::VARCHAR AS loyalty_tier, NULL::VARCHAR AS promo_name, NULL::DOUBLE AS discount_pct, NULL::VARCHAR AS channel,
+       NULL::VARCHAR AS store_name_any_status, NULL::BIGINT AS plain_count, NULL::BIGINT AS rewrite_count
+WHERE false
+"""
+DETECTED_HOT_KEYS_SQL = (
+    "SELECT column_name FROM ("
+    + profile_sql(values_sql(("store_code", "product_code", "customer_code", "promo_code", "channel")))
+    + ") WHERE is_skewed"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starskew.jobs.common import Retail
+from starskew.jobs.sqltext import LATEST_FACT
 from starskew.operators.joins import keyed_join
 
 _FACT_COLS = ("txn_id", "line_no")
@@ -78,3 +79,32 @@ def current_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = keyed_join(fact, product, ["product_code"], ["dim_product_code"], "left", r.policy)
     return out.select(*_FACT_COLS, "product_code", "brand", "category")
+
+
+# DuckDB statements returning the same rows, for checking the jobs above.
+_STORE_JOIN_SQL = (
+    "SELECT f.txn_id, f.line_no, f.store_code, d.store_code AS dim_store_code, d.store_name, d.is_active\n"
+    "FROM ({fact}) f {how} JOIN dim_store d ON f.store_code IS NOT DISTINCT FROM d.store_code"
+)
+STORE_LEFT_JOIN_SQL = _STORE_JOIN_SQL.format(fact=LATEST_FACT, how="LEFT")
+STORE_INNER_JOIN_SQL = _STORE_JOIN_SQL.format(fact=LATEST_FACT, how="INNER")
+STORE_RIGHT_JOIN_SQL = _STORE_JOIN_SQL.format(fact=LATEST_FACT, how="RIGHT")
+STORE_FULL_JOIN_SQL = _STORE_JOIN_SQL.format(fact=LATEST_FACT, how="FULL")
+STORE_SEMI_JOIN_SQL = (
+    f"SELECT f.txn_id, f.line_no, f.store_code FROM ({LATEST_FACT}) f\n"
+    "WHERE EXISTS (SELECT 1 FROM dim_store d WHERE d.store_code IS NOT DISTINCT FROM f.store_code)"
+)
+STORE_ANTI_JOIN_SQL = (
+    f"SELECT f.txn_id, f.line_no, f.store_code FROM ({LATEST_FACT}) f\n"
+    "WHERE NOT EXISTS (SELECT 1 FROM dim_store d WHERE d.store_code IS NOT DISTINCT FROM f.store_code)"
+)
+PROMO_SENTINEL_JOIN_SQL = (
+    "SELECT f.txn_id, f.line_no, f.promo_code, d.promo_name, d.discount_pct\n"
+    f"FROM ({LATEST_FACT}) f LEFT JOIN dim_promo d\n"
+    "  ON coalesce(f.promo_code, 'MISSING') = coalesce(d.promo_code, 'MISSING')"
+)
+CURRENT_PRODUCT_JOIN_SQL = (
+    "SELECT f.txn_id, f.line_no, f.product_code, d.brand, d.category\n"
+    f"FROM ({LATEST_FACT}) f LEFT JOIN dim_product d\n"
+    "  ON f.product_code IS NOT DISTINCT FROM d.product_code AND d.is_current = 'Y'"
+)

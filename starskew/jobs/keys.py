@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starskew.jobs.common import KEY_COLUMNS, Retail
+from starskew.jobs.sqltext import LATEST_FACT, spark_hash_code
 from starskew.operators import keys, reports
 
 _IDS = ("txn_id", "line_no")
@@ -69,3 +70,50 @@ def top_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most frequent values of each key."""
     r = Retail(spark, tables_dir)
     return reports.hot_key_values(r.latest, KEY_COLUMNS, 3)
+
+
+# DuckDB statements returning the same rows, for checking the jobs above.
+KEY_HASH_CODES_SQL = (
+    "SELECT txn_id, line_no, "
+    + ", ".join(f"{spark_hash_code(c)} AS {c}_hash" for c in KEY_COLUMNS)
+    + f"\nFROM ({LATEST_FACT})"
+)
+KEYS_WITH_MISSING_SQL = (
+    "SELECT txn_id, line_no, "
+    + ", ".join(f"coalesce({c}, 'MISSING') AS {c}" for c in KEY_COLUMNS)
+    + f"\nFROM ({LATEST_FACT})"
+)
+COMBINED_KEYS_SQL = (
+    "SELECT " + " || '_' || ".join(f"coalesce({c}, 'MISSING')" for c in KEY_COLUMNS)
+    + " AS concated, txn_id, line_no, " + ", ".join(KEY_COLUMNS) + f"\nFROM ({LATEST_FACT})"
+)
+HOT_KEY_COMBINATIONS_SQL = f"SELECT DISTINCT store_code, customer_code, promo_code FROM ({LATEST_FACT})"
+COMBINED_KEY_COLLISIONS_SQL = f"""
+WITH pairs AS (
+    SELECT DISTINCT coalesce(store_code, 'MISSING') AS store_code, coalesce(promo_code, 'MISSING') AS promo_code
+    FROM ({LATEST_FACT})),
+keyed AS (SELECT store_code || '_' || promo_code AS concated, store_code, promo_code FROM pairs)
+SELECT concated, store_code, promo_code FROM keyed
+WHERE concated IN (SELECT concated FROM keyed GROUP BY concated HAVING count(*) > 1)
+"""
+MISSING_TEXT_CONFLICTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE {c} = 'MISSING') AS missing_text_rows, "
+    f"(count(*) FILTER (WHERE {c} IS NULL) > 0 AND count(*) FILTER (WHERE {c} = 'MISSING') > 0) AS conflict "
+    f"FROM ({LATEST_FACT})"
+    for c in KEY_COLUMNS
+)
+_KEY_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS key_value, count(*) AS row_count FROM ({LATEST_FACT}) GROUP BY {c}"
+    for c in KEY_COLUMNS
+)
+KEY_FREQUENCIES_SQL = f"""
+SELECT column_name, key_value, row_count, row_count / sum(row_count) OVER (PARTITION BY column_name) AS share
+FROM ({_KEY_COUNTS_SQL})
+"""
+TOP_KEY_VALUES_SQL = f"""
+SELECT column_name, CAST(rank AS INTEGER) AS rank, key_value, row_count, share FROM (
+    SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, key_value ASC NULLS FIRST) AS rank
+    FROM ({KEY_FREQUENCIES_SQL}))
+WHERE rank <= 3
+"""

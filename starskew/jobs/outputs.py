@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starskew.jobs.common import PARTITION_COLUMNS, Retail
+from starskew.jobs.sqltext import enrichment_sql
 from starskew.plans.backfill import backfill, enrich_new_partitions
 from starskew.sources.partitions import partition_predicate
 
@@ -46,3 +47,12 @@ def enrich_one_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     backfill(r.fact, r.dims, spec, PARTITION_COLUMNS, path, [RERUN_PARTITION], keep=_IDS, policy=r.policy)
     out = spark.read.parquet(path).where(partition_predicate(RERUN_PARTITION))
     return out.select(*[F.col(n) for n in spec.output_names])
+
+
+# DuckDB statements returning the same rows, for checking the jobs above.
+ENRICH_EVERY_PARTITION_SQL = enrichment_sql(
+    "SELECT * FROM fact_pos_txn", keep="f.txn_id, f.line_no, f.load_year, f.load_month"
+)
+ENRICH_ONE_PARTITION_SQL = enrichment_sql(
+    "SELECT * FROM fact_pos_txn WHERE load_year = {load_year} AND load_month = {load_month}".format(**RERUN_PARTITION)
+)

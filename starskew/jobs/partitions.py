@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starskew.jobs.common import KEY_COLUMNS, PARTITION_COLUMNS, Retail
+from starskew.jobs.sqltext import LATEST_FACT
 from starskew.operators.reports import partition_row_counts
 from starskew.sources import partitions as parts
 from starskew.sources.sampling import estimate_size, sample_rows
@@ -58,3 +59,22 @@ def key_size_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GiB held by the latest partition's keys, estimated from a one-percent sample."""
     r = Retail(spark, tables_dir)
     return estimate_size(r.latest, KEY_COLUMNS, 0.01, 42)
+
+
+# DuckDB statements returning the same rows, for checking the jobs above.
+FACT_KEY_COLUMNS_SQL = "SELECT store_code, product_code, customer_code, promo_code FROM fact_pos_txn"
+FACT_PARTITIONS_SQL = "SELECT DISTINCT load_year, load_month FROM fact_pos_txn"
+NEWEST_PARTITION_SQL = (
+    "SELECT load_year, load_month FROM (SELECT DISTINCT load_year, load_month FROM fact_pos_txn)\n"
+    "ORDER BY load_year DESC, load_month DESC NULLS LAST LIMIT 1"
+)
+NEWEST_PARTITION_BY_NAME_SQL = """
+SELECT load_year, load_month, partition_name FROM (
+    SELECT DISTINCT load_year, load_month,
+           'load_year=' || load_year || '/load_month=' ||
+           coalesce(CAST(load_month AS VARCHAR), '__HIVE_DEFAULT_PARTITION__') AS partition_name
+    FROM fact_pos_txn)
+ORDER BY partition_name DESC LIMIT 1
+"""
+NEWEST_PARTITION_ROWS_SQL = LATEST_FACT
+ROWS_PER_PARTITION_SQL = "SELECT load_year, load_month, count(*) AS row_count FROM fact_pos_txn GROUP BY ALL"

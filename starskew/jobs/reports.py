@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starskew.jobs.common import SPEC_TABLE, Retail
+from starskew.jobs.sqltext import LATEST_FACT
 from starskew.plans import reports
 from starskew.plans.spec import validate_join_spec
 
@@ -37,3 +38,71 @@ def join_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per join, rows added to the latest partition by repeated dimension keys."""
     r = Retail(spark, tables_dir)
     return reports.join_fanout_report(r.latest, r.dims, r.spec, r.policy)
+
+
+# DuckDB statements returning the same rows, for checking the jobs above. The
+# retail specification's joins: alias, table, fact key, dimension key, filter.
+_JOINS = (
+    ("st", "dim_store", "store_code", "store_code", "is_active = 'Y'"),
+    ("pr", "dim_product", "product_code", "product_code", "is_current = 'Y'"),
+    ("cu", "dim_customer", "customer_code", "customer_code", None),
+    ("pm", "dim_promo", "promo_code", "promo_code", None),
+    ("st_all", "dim_store", "store_code", "store_code", None),
+)
+
+
+def _eligible(table: str, flt: str | None) -> str:
+    return f"(SELECT * FROM {table}{' WHERE ' + flt if flt else ''})"
+
+
+def _has_match(table: str, src: str, tgt: str, flt: str | None) -> str:
+    return f"EXISTS (SELECT 1 FROM {_eligible(table, flt)} d WHERE d.{tgt} IS NOT DISTINCT FROM f.{src})"
+
+
+JOIN_MATCH_RATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS join_alias, '{t}' AS join_table, count(*) AS fact_rows, "
+    f"coalesce(sum(CASE WHEN {_has_match(t, s, k, flt)} THEN 1 ELSE 0 END), 0) AS matched_rows, "
+    f"CASE WHEN count(*) = 0 THEN NULL ELSE coalesce(sum(CASE WHEN {_has_match(t, s, k, flt)} THEN 1 ELSE 0 END), 0) / count(*) END AS match_rate "
+    f"FROM ({LATEST_FACT}) f"
+    for a, t, s, k, flt in _JOINS
+)
+ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS join_alias, f.{s} AS key_value, count(*) AS row_count FROM ({LATEST_FACT}) f "
+    f"WHERE NOT {_has_match(t, s, k, flt)} GROUP BY f.{s}"
+    for a, t, s, k, flt in _JOINS
+)
+REPEATED_DIMENSION_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS join_alias, '{t}' AS join_table, {k} AS key_value, count(*) AS dim_rows "
+    f"FROM {_eligible(t, flt)} GROUP BY {k} HAVING count(*) > 1"
+    for a, t, s, k, flt in _JOINS
+)
+JOIN_FANOUT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS join_alias, '{t}' AS join_table, (SELECT count(*) FROM ({LATEST_FACT})) AS fact_rows, "
+    f"count(*) AS joined_rows, count(*) - (SELECT count(*) FROM ({LATEST_FACT})) AS extra_rows "
+    f"FROM ({LATEST_FACT}) f LEFT JOIN {_eligible(t, flt)} d ON f.{s} IS NOT DISTINCT FROM d.{k}"
+    for a, t, s, k, flt in _JOINS
+)
+JOIN_SPEC_CHECK_SQL = """
+WITH n AS (
+    SELECT row_number() OVER () AS r,
+           nullif(trim(base_table), '') AS base_table, nullif(trim(join_type), '') AS join_type,
+           nullif(trim(join_table), '') AS join_table, nullif(trim(join_column_source), '') AS src,
+           nullif(trim(join_column_target), '') AS tgt, nullif(trim(final_select_column), '') AS final_select_column,
+           nullif(trim(join_alias), '') AS join_alias, nullif(trim(output_name), '') AS output_name
+    FROM join_spec),
+m AS (SELECT *, join_table IS NOT DISTINCT FROM (SELECT max(base_table) FROM n) AS is_fact,
+             regexp_replace(lower(join_type), '\\s+', ' ', 'g') AS jt,
+             coalesce(output_name, final_select_column) AS out_name FROM n),
+c AS (SELECT *, count(*) OVER (PARTITION BY out_name) AS uses FROM m),
+w AS (SELECT *, CASE
+        WHEN join_table IS NULL THEN 'blank table'
+        WHEN NOT is_fact AND (src IS NULL OR tgt IS NULL) THEN 'missing key'
+        WHEN NOT (join_type IS NULL AND is_fact) AND coalesce(jt NOT IN ('inner', 'left', 'left outer', 'right',
+             'right outer', 'full', 'full outer', 'semi', 'left semi', 'anti', 'left anti'), true) THEN 'bad type'
+        WHEN jt IN ('semi', 'left semi', 'anti', 'left anti') AND final_select_column IS NOT NULL THEN 'attribute on semi or anti'
+        WHEN out_name IS NOT NULL AND uses > 1 THEN 'duplicate name'
+      END AS why FROM c)
+SELECT join_alias, join_table, final_select_column, output_name,
+       CASE WHEN why IS NULL THEN 'valid' ELSE 'rejected' END AS status, why AS reason
+FROM w
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starskew.jobs.common import FACT_TABLE, KEY_COLUMNS, PARTITION_COLUMNS, Retail
+from starskew.jobs.sqltext import enrichment_sql, profile_sql, values_sql
 from starskew.sinks.storage import run_id
 from starskew.streaming import fact_stream, running_key_profile, stream_enrich, stream_key_counts
 
@@ -33,3 +34,10 @@ def streamed_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = stream_key_counts(stream, KEY_COLUMNS, f"{base}/counts", f"{base}/checkpoint")
     query.awaitTermination()
     return running_key_profile(spark, f"{base}/counts", KEY_COLUMNS)
+
+
+# DuckDB statements returning the same rows, for checking the jobs above.
+STREAMED_ENRICHMENT_SQL = enrichment_sql(
+    "SELECT * FROM fact_pos_txn", keep="f.txn_id, f.line_no, f.load_year, f.load_month"
+)
+STREAMED_KEY_PROFILE_SQL = profile_sql(values_sql(KEY_COLUMNS, "SELECT * FROM fact_pos_txn"))

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starskew.functions.keys import fill_missing
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join
 from starskew.plans.spec import JoinSpec, SpecJoin
 from starskew.sinks.storage import materialize
@@ -155,7 +156,12 @@ def lookup_keys(spec: JoinSpec, hot_keys: Sequence[str]) -> list[str]:
 
 def _lookup(fact: DataFrame, dims: Dimensions, spec: JoinSpec, hot_keys: Sequence[str], policy: JoinPolicy) -> DataFrame:
     keys = lookup_keys(spec, hot_keys)
-    cur = fact.select(*keys).distinct()
+    if policy.null_match == "sentinel":
+        # NULL and a stored MISSING are one key in this mode, so they must be
+        # one combination too, or a fact row would meet the lookup twice.
+        cur = fact.select(*[fill_missing(k).alias(k) for k in keys]).distinct()
+    else:
+        cur = fact.select(*keys).distinct()
     for join in hot_joins(spec, hot_keys):
         cur = _apply(cur, spec, join, dims, policy)
     return cur
