@@ -88,19 +88,23 @@ WITH n AS (
            nullif(trim(base_table), '') AS base_table, nullif(trim(join_type), '') AS join_type,
            nullif(trim(join_table), '') AS join_table, nullif(trim(join_column_source), '') AS src,
            nullif(trim(join_column_target), '') AS tgt, nullif(trim(final_select_column), '') AS final_select_column,
-           nullif(trim(join_alias), '') AS join_alias, nullif(trim(output_name), '') AS output_name
+           nullif(trim(join_alias), '') AS join_alias, nullif(trim(output_name), '') AS output_name,
+           nullif(trim(filter_join), '') AS filter_join
     FROM join_spec),
 m AS (SELECT *, join_table IS NOT DISTINCT FROM (SELECT max(base_table) FROM n) AS is_fact,
              regexp_replace(lower(join_type), '\\s+', ' ', 'g') AS jt,
              coalesce(output_name, final_select_column) AS out_name FROM n),
-c AS (SELECT *, count(*) OVER (PARTITION BY out_name) AS uses FROM m),
+u AS (SELECT out_name, count(*) AS uses FROM (
+        SELECT DISTINCT base_table, join_type, join_table, src, tgt, final_select_column, join_alias, output_name,
+               filter_join, out_name FROM m) GROUP BY out_name),
+c AS (SELECT m.*, u.uses FROM m LEFT JOIN u ON m.out_name IS NOT DISTINCT FROM u.out_name),
 w AS (SELECT *, CASE
-        WHEN join_table IS NULL THEN 'blank table'
-        WHEN NOT is_fact AND (src IS NULL OR tgt IS NULL) THEN 'missing key'
+        WHEN join_table IS NULL THEN 'join_table is blank'
+        WHEN NOT is_fact AND (src IS NULL OR tgt IS NULL) THEN 'a dimension row needs join_column_source and join_column_target'
         WHEN NOT (join_type IS NULL AND is_fact) AND coalesce(jt NOT IN ('inner', 'left', 'left outer', 'right',
-             'right outer', 'full', 'full outer', 'semi', 'left semi', 'anti', 'left anti'), true) THEN 'bad type'
-        WHEN jt IN ('semi', 'left semi', 'anti', 'left anti') AND final_select_column IS NOT NULL THEN 'attribute on semi or anti'
-        WHEN out_name IS NOT NULL AND uses > 1 THEN 'duplicate name'
+             'right outer', 'full', 'full outer', 'semi', 'left semi', 'anti', 'left anti'), true) THEN 'unknown join type'
+        WHEN jt IN ('semi', 'left semi', 'anti', 'left anti') AND final_select_column IS NOT NULL THEN 'a semi or anti join returns no attributes'
+        WHEN out_name IS NOT NULL AND uses > 1 THEN 'output name used by another row'
       END AS why FROM c)
 SELECT join_alias, join_table, final_select_column, output_name,
        CASE WHEN why IS NULL THEN 'valid' ELSE 'rejected' END AS status, why AS reason

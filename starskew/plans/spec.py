@@ -123,7 +123,12 @@ class JoinSpec:
         groups: dict[str, dict] = {}
         outputs: list[SpecOutput] = []
         sources: list[str] = []
+        seen: set[tuple] = set()
         for r in rows:
+            content = tuple(r[c] for c in SPEC_COLUMNS)
+            if content in seen:
+                continue  # an exact copy of an earlier row asks for nothing new
+            seen.add(content)
             src = r["join_column_source"]
             if src is not None and src not in sources:
                 sources.append(src)
@@ -208,8 +213,9 @@ def validate_join_spec(spec_df: DataFrame) -> DataFrame:
     but lacks ``join_column_source`` or ``join_column_target``; when its join type
     is unknown (a blank type is allowed only on a row naming the fact); when a
     semi or anti join names an attribute; or when its output name is also
-    another row's. Columns: join_alias, join_table, final_select_column,
-    output_name, status, reason.
+    a different row's (exact copies of one row are one request and do not clash).
+    Columns: join_alias, join_table, final_select_column, output_name, status,
+    reason.
     """
     n = normalized_spec(spec_df)
     # The sheet is bounded by MAX_SPEC_ROWS, so one window over all of it is cheap.
@@ -217,8 +223,11 @@ def validate_join_spec(spec_df: DataFrame) -> DataFrame:
     jt = F.regexp_replace(F.lower(F.col("join_type")), r"\s+", " ")
     is_fact = F.coalesce(F.col("join_table") == F.col("__base"), F.lit(False))
     out_name = F.coalesce(F.col("output_name"), F.col("final_select_column"))
+    # Exact copies of a row (equal in every trimmed cell) are one request; only
+    # different rows sharing an output name clash.
+    content = F.struct(*[F.col(c) for c in SPEC_COLUMNS])
     n = n.withColumn("__name", out_name).withColumn(
-        "__uses", F.count(F.lit(1)).over(Window.partitionBy("__name"))
+        "__uses", F.size(F.collect_set(content).over(Window.partitionBy("__name")))
     )
     known = jt.isin(*JOIN_TYPES.keys())
     reason = (
