@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starskew.operators.profile import _moments, exact_quantiles, key_codes, value_counts
+from starskew.sinks.storage import materialize
 
 # Beyond this many bandwidths exp(-z*z/2) is exactly 0.0 in doubles, so skipping
 # those grid points changes no sum.
@@ -61,7 +62,7 @@ def quantile_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Adds ``density = row_count / (n * (upper - lower))``, NULL for a bin of zero
     width.
     """
-    counts = value_counts(df, cols, value_type="double", drop_nulls=True)
+    counts = materialize(value_counts(df, cols, value_type="double", drop_nulls=True))
     out = quartile_bins(counts, "double")
     width = F.col("upper") - F.col("lower")
     density = F.when(width != 0, F.col("row_count") / (F.col("count") * width))
@@ -70,7 +71,7 @@ def quantile_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def key_hash_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Quartile-bin counts of key hash codes; the four counts sum to the row count."""
-    counts = value_counts(key_codes(df, cols), cols, value_type="long")
+    counts = materialize(value_counts(key_codes(df, cols), cols, value_type="long"))
     return quartile_bins(counts, "long").drop("count")
 
 
@@ -86,7 +87,7 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """
     if points < 2:
         raise ValueError("points must be at least 2")
-    counts = value_counts(df, [column], value_type="double", drop_nulls=True)
+    counts = materialize(value_counts(df, [column], value_type="double", drop_nulls=True))
     stats = _moments(counts, ["column_name"])
     h = F.col("stddev") * F.pow(F.col("count").cast("double"), F.lit(-0.2))
     step = (F.col("max") - F.col("min")) / F.lit(points - 1)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starskew.functions.keys import MISSING, composite_key as composite_key_expr, fill_missing, hash_code
+from starskew.sinks.storage import materialize
 
 
 def hash_encode(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), suffix: str = "_hash") -> DataFrame:
@@ -42,6 +43,7 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
 
     Applied directly to a file scan the ids are a pure function of the file
     split and the row's position in it, so a recomputed task reproduces them.
+    After a shuffle they are not; materialize the result before using it twice.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
 
@@ -56,10 +58,12 @@ def join_on_id(parts: Sequence[DataFrame], id_col: str = "row_id") -> DataFrame:
 def split_and_rejoin(df: DataFrame, groups: Sequence[Sequence[str]], id_col: str = "row_id") -> DataFrame:
     """Give rows an id, split the columns into ``groups`` and join them back on it.
 
-    Every group is read from the same scan with the same ids, so each output row
-    holds values of a single input row.
+    The ids are written once (a reliable checkpoint in the shared folder) before
+    the groups are split off: after a shuffle, row order and therefore
+    ``monotonically_increasing_id`` differ between recomputations, so reading
+    the groups from separate computations could pair values of different rows.
     """
-    ided = with_row_id(df, id_col)
+    ided = materialize(with_row_id(df, id_col))
     parts = [ided.select(id_col, *g) for g in groups]
     out = join_on_id(parts, id_col)
     return out.select(id_col, *[c for g in groups for c in g])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starskew.functions.keys import hash_code
 from starskew.functions.stats import SKEW_THRESHOLD, order_bucket, quartile_skewness, skew_flag
+from starskew.sinks.storage import materialize
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 QUARTILE_NAMES = ("p25", "p50", "p75")
@@ -181,6 +182,10 @@ def summarize(
         raise ValueError("method must be 'exact' or 'approx'")
     keys = [*group_cols, "column_name"]
     counts = value_counts(df, cols, group_cols, value_type, drop_nulls)
+    if method == "exact":
+        # Several aggregates read the counts; writing them once keeps the fact
+        # to a single scan and cuts the lineage.
+        counts = materialize(counts)
     stats = _moments(counts, keys)
     if method == "exact":
         quarts = exact_quantiles(counts, keys)
@@ -189,7 +194,7 @@ def summarize(
         quarts = _approx_quartiles(typed, cols, group_cols)
     out = join_on_keys(stats, quarts, keys, "left", broadcast=True)
     if not group_cols:
-        out = _column_frame(df, cols).join(out, ["column_name"], "left").withColumn(
+        out = _column_frame(df, cols).join(F.broadcast(out), ["column_name"], "left").withColumn(
             "count", F.coalesce(F.col("count"), F.lit(0).cast("long"))
         )
     return out.select(
@@ -234,8 +239,9 @@ def profile_keys(
 ) -> DataFrame:
     """The key profile: summary of hash codes plus quartile skewness and flag.
 
-    One scan of ``df`` and one aggregation of distinct codes; only the final
-    rows (one per column and group) are small enough to collect.
+    One scan of ``df`` and one aggregation of distinct codes, written once and
+    read by the statistics; only the final rows (one per column and group) are
+    small enough to collect.
     """
     summary = summarize(key_codes(df, cols, keep=group_cols), cols, group_cols=group_cols, method=method)
     return with_skew(summary, threshold)
@@ -247,10 +253,10 @@ def profile_counts(counts: DataFrame, cols: Sequence[str], threshold: float = SK
     Used by the streaming profile, whose counts arrive batch by batch.
     """
     keys = ["column_name"]
-    merged = counts.groupBy("column_name", "value").agg(F.sum("cnt").cast("long").alias("cnt"))
+    merged = materialize(counts.groupBy("column_name", "value").agg(F.sum("cnt").cast("long").alias("cnt")))
     stats = _moments(merged, keys).join(F.broadcast(exact_quantiles(merged, keys)), keys, "left")
     spark_cols = merged.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
-    out = spark_cols.join(stats, keys, "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0).cast("long")))
+    out = spark_cols.join(F.broadcast(stats), keys, "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0).cast("long")))
     out = out.select(
         "column_name", "count", "mean", "stddev",
         *[F.col(c).cast("long").alias(c) for c in ("min", "p25", "p50", "p75", "max")],
