@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,19 +80,43 @@ def spark_join_type(join_type: str | None) -> str:
 
 
 def proven_small(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` value bytes.
-
-    The probe reads at most ``max_rows + 1`` rows, so it stays cheap however large
-    ``df`` is; a side is broadcast only after this check passes.
-    """
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` value bytes."""
     if max_rows <= 0 or max_bytes <= 0:
         return False
-    probe = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(row_bytes(df.columns) + F.lit(16)), F.lit(0)).alias("b"),
-    )
-    row = probe.first()
-    return row["n"] <= max_rows and row["b"] <= max_bytes
+    n, b = probe_sizes([df])[0]
+    return n <= max_rows and b <= max_bytes
+
+
+def probe_sizes(frames: Sequence[DataFrame]) -> list[tuple[int, int]]:
+    """``(rows, value bytes)`` of each frame, all measured by one job.
+
+    Each frame is counted with a partial aggregate per task, so only one row per
+    task is shuffled; a ``limit`` would instead gather up to the limit from every
+    task into one. The frames are the projected dimension sides, so the probe
+    reads no more than the join itself will.
+    """
+    if not frames:
+        return []
+    parts = [
+        f.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum(row_bytes(f.columns) + F.lit(16)), F.lit(0)).cast("long").alias("b"),
+        ).select(F.lit(i).alias("i"), "n", "b")
+        for i, f in enumerate(frames)
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b), parts).collect()
+    found = {r["i"]: (r["n"], r["b"]) for r in rows}
+    return [found[i] for i in range(len(frames))]
+
+
+def small_sides(frames: Sequence[DataFrame], policy: JoinPolicy) -> list[bool]:
+    """Which frames are proven small enough to broadcast under ``policy``."""
+    if policy.broadcast_max_rows <= 0 or policy.broadcast_max_bytes <= 0:
+        return [False] * len(frames)
+    return [
+        n <= policy.broadcast_max_rows and b <= policy.broadcast_max_bytes
+        for n, b in probe_sizes(frames)
+    ]
 
 
 def _hot_keys(left: DataFrame, left_keys: Sequence[str], policy: JoinPolicy, key_counts: DataFrame | None):
@@ -125,6 +150,7 @@ def keyed_join(
     policy: JoinPolicy = DEFAULT_POLICY,
     right_condition: str | None = None,
     key_counts: DataFrame | None = None,
+    right_small: bool | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on keys equal column by column.
 
@@ -133,12 +159,16 @@ def keyed_join(
     it is needed only for right and full joins, where an unmatched right row must
     survive (other join types should filter ``right`` beforehand). The left
     side's rows and their multiplicity are preserved exactly as by
-    ``left.join(right, cond, how)``, whatever shape is chosen.
+    ``left.join(right, cond, how)``, whatever shape is chosen. ``right_small``
+    passes the result of an earlier size probe (``small_sides``); without it the
+    right side is probed here.
     """
     cond = keys_match([left[k] for k in left_keys], [right[k] for k in right_keys], policy.null_match)
     if right_condition is not None:
         cond = cond & right[right_condition]
-    if how in _BROADCASTABLE and proven_small(right, policy.broadcast_max_rows, policy.broadcast_max_bytes):
+    if right_small is None and how in _BROADCASTABLE:
+        right_small = proven_small(right, policy.broadcast_max_rows, policy.broadcast_max_bytes)
+    if how in _BROADCASTABLE and right_small:
         return left.join(F.broadcast(right), cond, how)
     if how not in _SALTABLE or not policy.salting or left.isStreaming:
         return left.join(right, cond, how)

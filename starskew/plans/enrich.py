@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starskew.functions.keys import fill_missing
-from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join
+from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join, small_sides
 from starskew.plans.spec import JoinSpec, SpecJoin
 from starskew.sinks.storage import materialize
 
@@ -79,13 +79,22 @@ def _prepare(spec: JoinSpec, join: SpecJoin, dims: Dimensions) -> _Prepared:
     return _Prepared(j, join, frame, keys, condition)
 
 
-def _apply(left: DataFrame, spec: JoinSpec, join: SpecJoin, dims: Dimensions, policy: JoinPolicy) -> DataFrame:
-    p = _prepare(spec, join, dims)
-    out = keyed_join(left, p.frame, list(join.source_keys), p.keys, join.how, policy, p.condition)
+def _apply_prepared(left: DataFrame, p: _Prepared, policy: JoinPolicy, small: bool | None) -> DataFrame:
+    join = p.join
+    out = keyed_join(left, p.frame, list(join.source_keys), p.keys, join.how, policy, p.condition, right_small=small)
     drop = [k for k in p.keys if k in out.columns] + ([p.condition] if p.condition and p.condition in out.columns else [])
     return out.drop(*drop)
 
 
+def _apply(left: DataFrame, spec: JoinSpec, joins: Sequence[SpecJoin], dims: Dimensions, policy: JoinPolicy) -> DataFrame:
+    """Apply ``joins`` in order; all their dimensions are size-probed in one job."""
+    prepared = [_prepare(spec, j, dims) for j in joins]
+    flags = small_sides([p.frame for p in prepared], policy)
+    for p, small in zip(prepared, flags):
+        left = _apply_prepared(left, p, policy, small)
+    return left
+
+
 def _output_columns(spec: JoinSpec) -> list[F.Column]:
     cols = []
     for o in spec.outputs:
@@ -107,10 +116,7 @@ def star_join_wide(fact: DataFrame, dims: Dimensions, spec: JoinSpec, policy: Jo
 
     ``select_attributes`` reduces it to the specification's outputs.
     """
-    cur = fact
-    for join in spec.joins:
-        cur = _apply(cur, spec, join, dims, policy)
-    return cur
+    return _apply(fact, spec, spec.joins, dims, policy)
 
 
 def select_attributes(joined: DataFrame, spec: JoinSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -162,9 +168,7 @@ def _lookup(fact: DataFrame, dims: Dimensions, spec: JoinSpec, hot_keys: Sequenc
         cur = fact.select(*[fill_missing(k).alias(k) for k in keys]).distinct()
     else:
         cur = fact.select(*keys).distinct()
-    for join in hot_joins(spec, hot_keys):
-        cur = _apply(cur, spec, join, dims, policy)
-    return cur
+    return _apply(cur, spec, hot_joins(spec, hot_keys), dims, policy)
 
 
 def build_key_lookup(
@@ -244,7 +248,5 @@ def skew_aware_join(
     cur = keyed_join(base, renamed, keys, [f"_lk{i}" for i in range(len(keys))], "inner", policy)
     cur = cur.drop(*[f"_lk{i}" for i in range(len(keys))])
     routed_aliases = {j.alias for j in routed}
-    for join in spec.joins:
-        if join.alias not in routed_aliases:
-            cur = _apply(cur, spec, join, dims, policy)
+    cur = _apply(cur, spec, [j for j in spec.joins if j.alias not in routed_aliases], dims, policy)
     return cur.select(*[F.col(k) for k in keep], *_output_columns(spec))

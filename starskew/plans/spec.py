@@ -109,12 +109,12 @@ class JoinSpec:
         Raises ``SpecError`` naming every rejected row, so a bad sheet stops the
         enrichment before any fact data is read.
         """
-        report = validate_join_spec(spec_df)
-        rejected = report.where(F.col("status") == "rejected").collect()
+        rows = sorted(_checked_spec(spec_df).limit(MAX_SPEC_ROWS + 1).collect(), key=lambda r: r["spec_row"])
+        _check_sheet(rows)
+        rejected = [r for r in rows if r["status"] == "rejected"]
         if rejected:
             lines = "; ".join(f"{r['join_table']}.{r['final_select_column']}: {r['reason']}" for r in rejected)
             raise SpecError(f"join specification rejected: {lines}")
-        rows = normalized_spec(spec_df).orderBy("spec_row").collect()
         return cls._from_rows([r.asDict() for r in rows])
 
     @classmethod
@@ -184,9 +184,8 @@ def _clean(c: str) -> F.Column:
 def normalized_spec(spec_df: DataFrame) -> DataFrame:
     """Trimmed cells, blank as NULL, the optional columns added, and ``spec_row``.
 
-    ``spec_row`` keeps the sheet's row order. Fails outright if a required header
-    is missing, if the sheet is implausibly long, or if ``base_table`` differs
-    between rows.
+    ``spec_row`` keeps the sheet's row order. Fails at once if a required
+    header is missing.
     """
     missing = [c for c in REQUIRED_COLUMNS if c not in spec_df.columns]
     if missing:
@@ -195,31 +194,24 @@ def normalized_spec(spec_df: DataFrame) -> DataFrame:
     cols = [
         (_clean(c) if c in spec_df.columns else F.lit(None).cast("string")).alias(c) for c in SPEC_COLUMNS
     ]
-    out = numbered.select("spec_row", *cols)
-    check = out.limit(MAX_SPEC_ROWS + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("base_table").alias("bases")
-    ).first()
-    if check["n"] > MAX_SPEC_ROWS:
+    return numbered.select("spec_row", *cols)
+
+
+def _check_sheet(rows: Sequence) -> None:
+    if len(rows) > MAX_SPEC_ROWS:
         raise SpecError(f"join specification has more than {MAX_SPEC_ROWS} rows")
-    if check["bases"] > 1:
+    if rows and rows[0]["__bases"] > 1:
         raise SpecError("base_table differs between rows of the join specification")
-    return out
-
 
-def validate_join_spec(spec_df: DataFrame) -> DataFrame:
-    """Report for every row whether it is usable and why not.
 
-    A row is rejected when its ``join_table`` is blank; when it names a dimension
-    but lacks ``join_column_source`` or ``join_column_target``; when its join type
-    is unknown (a blank type is allowed only on a row naming the fact); when a
-    semi or anti join names an attribute; or when its output name is also
-    a different row's (exact copies of one row are one request and do not clash).
-    Columns: join_alias, join_table, final_select_column, output_name, status,
-    reason.
-    """
+def _checked_spec(spec_df: DataFrame) -> DataFrame:
+    """The normalized sheet with ``status``, ``reason`` and the count of base tables."""
     n = normalized_spec(spec_df)
-    # The sheet is bounded by MAX_SPEC_ROWS, so one window over all of it is cheap.
-    n = n.withColumn("__base", F.max("base_table").over(Window.partitionBy()))
+    # A sheet holds at most MAX_SPEC_ROWS rows, so windows over all of it are cheap.
+    whole = Window.partitionBy()
+    n = n.withColumn("__base", F.max("base_table").over(whole)).withColumn(
+        "__bases", F.size(F.collect_set("base_table").over(whole))
+    )
     jt = F.regexp_replace(F.lower(F.col("join_type")), r"\s+", " ")
     is_fact = F.coalesce(F.col("join_table") == F.col("__base"), F.lit(False))
     out_name = F.coalesce(F.col("output_name"), F.col("final_select_column"))
@@ -246,11 +238,23 @@ def validate_join_spec(spec_df: DataFrame) -> DataFrame:
         )
         .when(F.col("__name").isNotNull() & (F.col("__uses") > 1), F.lit("output name used by another row"))
     )
-    return n.orderBy("spec_row").select(
-        "join_alias",
-        "join_table",
-        "final_select_column",
-        "output_name",
-        F.when(reason.isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
+    status = F.when(reason.isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    return n.select("spec_row", *SPEC_COLUMNS, "__bases", status.alias("status"), reason.alias("reason"))
+
+
+def validate_join_spec(spec_df: DataFrame) -> DataFrame:
+    """Report for every row whether it is usable and why not.
+
+    A row is rejected when its ``join_table`` is blank; when it names a dimension
+    but lacks ``join_column_source`` or ``join_column_target``; when its join type
+    is unknown (a blank type is allowed only on a row naming the fact); when a
+    semi or anti join names an attribute; or when its output name is also
+    a different row's (exact copies of one row are one request and do not clash).
+    Fails outright when the sheet names more than one base table. Columns:
+    join_alias, join_table, final_select_column, output_name, status, reason.
+    """
+    checked = _checked_spec(spec_df)
+    _check_sheet(checked.select("__bases").limit(MAX_SPEC_ROWS + 1).collect())
+    return checked.orderBy("spec_row").select(
+        "join_alias", "join_table", "final_select_column", "output_name", "status", "reason"
     )

@@ -81,7 +81,7 @@ def test_multi_column_keys_never_merge_through_text(spark):
     assert {r["id"]: r["v"] for r in out} == {1: "first", 2: None}
 
 
-def test_proven_small_reads_a_bounded_prefix(spark):
+def test_proven_small_checks_rows_and_bytes(spark):
     df = spark.range(100).selectExpr("cast(id as string) as s")
     assert proven_small(df, 100, 10_000)
     assert not proven_small(df, 99, 10_000)
