@@ -129,17 +129,20 @@ def enrich_latest_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def saved_enrichment_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The skew-aware enrichment with its lookup, keyed lookup and result saved as tables."""
+    """The skew-aware enrichment with its lookup, keyed lookup and result saved as tables.
+
+    Hot keys are the detected ones. The lookup is built once and both saved and
+    joined back from that copy.
+    """
     r = Retail(spark, tables_dir)
     spec = r.spec
-    value = latest_partition_value(r.fact, PARTITION_COLUMNS)
-    part = scan_partition(r.fact, value)
+    part = scan_partition(r.fact, latest_partition_value(r.fact, PARTITION_COLUMNS))
     _, hot = detect_hot_keys(part, spec)
-    keys = enrich.lookup_keys(spec, hot)
-    lookup = enrich.build_key_lookup(part, r.dims, spec, hot, r.policy)
-    result = enrich.skew_aware_join(part, r.dims, spec, hot, policy=r.policy)
+    lookup, result = enrich.skew_aware_stages(part, r.dims, spec, hot, policy=r.policy)
+    if lookup is None:
+        lookup = enrich.build_key_lookup(part, r.dims, spec, hot, r.policy)
     db = _fresh_database(r, "saved_enrichment_stages")
-    names = materialize_stages(spark, lookup, keys, result, spec.base_table, database=db)
+    names = materialize_stages(spark, lookup, enrich.lookup_keys(spec, hot), result, spec.base_table, database=db)
     return spark.table(names.result)
 
 

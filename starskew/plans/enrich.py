@@ -171,6 +171,13 @@ def _lookup(fact: DataFrame, dims: Dimensions, spec: JoinSpec, hot_keys: Sequenc
     return _apply(cur, spec, hot_joins(spec, hot_keys), dims, policy)
 
 
+def _public_lookup(lookup: DataFrame, spec: JoinSpec, hot_keys: Sequence[str]) -> DataFrame:
+    keys = lookup_keys(spec, hot_keys)
+    hot_aliases = {j.alias for j in hot_joins(spec, hot_keys)}
+    attrs = [c for c, o in zip(_output_columns(spec), spec.outputs) if o.join_alias in hot_aliases]
+    return lookup.select(*keys, *attrs)
+
+
 def build_key_lookup(
     fact: DataFrame,
     dims: Dimensions,
@@ -185,11 +192,7 @@ def build_key_lookup(
     left-join match keeps NULL attributes; repeated dimension keys give several
     rows and are never deduplicated.
     """
-    keys = lookup_keys(spec, hot_keys)
-    lk = _lookup(fact, dims, spec, hot_keys, policy)
-    hot_aliases = {j.alias for j in hot_joins(spec, hot_keys)}
-    attrs = [c for c, o in zip(_output_columns(spec), spec.outputs) if o.join_alias in hot_aliases]
-    return lk.select(*keys, *attrs)
+    return _public_lookup(_lookup(fact, dims, spec, hot_keys, policy), spec, hot_keys)
 
 
 def join_back(
@@ -214,6 +217,39 @@ def join_back(
     return out.select(*keep, *[c for c in lookup.columns if c not in keys])
 
 
+def _lookup_frame(
+    base: DataFrame, dims: Dimensions, spec: JoinSpec, hot_keys: Sequence[str], policy: JoinPolicy, materialize_lookup: bool
+) -> DataFrame:
+    lookup = _lookup(base, dims, spec, hot_keys, policy)
+    if materialize_lookup and not base.isStreaming:
+        lookup = materialize(lookup)
+    return lookup
+
+
+def _join_lookup_back(
+    base: DataFrame,
+    lookup: DataFrame,
+    dims: Dimensions,
+    spec: JoinSpec,
+    hot_keys: Sequence[str],
+    keep: Sequence[str],
+    policy: JoinPolicy,
+) -> DataFrame:
+    keys = lookup_keys(spec, hot_keys)
+    renamed = lookup.select(
+        *[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)], *[c for c in lookup.columns if c not in keys]
+    )
+    cur = keyed_join(base, renamed, keys, [f"_lk{i}" for i in range(len(keys))], "inner", policy)
+    cur = cur.drop(*[f"_lk{i}" for i in range(len(keys))])
+    routed = {j.alias for j in hot_joins(spec, hot_keys)}
+    cur = _apply(cur, spec, [j for j in spec.joins if j.alias not in routed], dims, policy)
+    return cur.select(*[F.col(k) for k in keep], *_output_columns(spec))
+
+
+def _rewrite_applies(spec: JoinSpec, hot_keys: Sequence[str]) -> bool:
+    return bool(hot_joins(spec, hot_keys)) and not any(j.how in _FILTER_IN_CONDITION for j in spec.joins)
+
+
 def skew_aware_join(
     fact: DataFrame,
     dims: Dimensions,
@@ -225,28 +261,37 @@ def skew_aware_join(
 ) -> DataFrame:
     """Enrich ``fact`` like ``star_join``, routing joins on ``hot_keys`` through a lookup.
 
-    The lookup is cut from its lineage (``materialize``) so that its size is
-    known before choosing how to join it back, and so that a lost task never
-    rebuilds it. The join back is inner: for left, inner, semi and anti joins the
-    lookup already holds exactly the combinations the plain joins would keep.
-    For any choice of hot keys, including none or all, the rows equal
-    ``star_join``'s as a multiset.
+    The lookup is written once (``materialize``) so that its size is known
+    before choosing how to join it back, and so that a lost task never rebuilds
+    it. The join back is inner: for left, inner, semi and anti joins the lookup
+    already holds exactly the combinations the plain joins would keep. For any
+    choice of hot keys, including none or all, the rows equal ``star_join``'s
+    as a multiset.
     """
-    if any(j.how in _FILTER_IN_CONDITION for j in spec.joins):
+    if not _rewrite_applies(spec, hot_keys):
         return star_join(fact, dims, spec, keep, policy)
-    routed = hot_joins(spec, hot_keys)
-    if not routed:
-        return star_join(fact, dims, spec, keep, policy)
-    keys = lookup_keys(spec, hot_keys)
     base = _fact_frame(fact, spec, keep)
-    lookup = _lookup(base, dims, spec, hot_keys, policy)
-    if materialize_lookup and not fact.isStreaming:
-        lookup = materialize(lookup)
-    renamed = lookup.select(
-        *[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)], *[c for c in lookup.columns if c not in keys]
-    )
-    cur = keyed_join(base, renamed, keys, [f"_lk{i}" for i in range(len(keys))], "inner", policy)
-    cur = cur.drop(*[f"_lk{i}" for i in range(len(keys))])
-    routed_aliases = {j.alias for j in routed}
-    cur = _apply(cur, spec, [j for j in spec.joins if j.alias not in routed_aliases], dims, policy)
-    return cur.select(*[F.col(k) for k in keep], *_output_columns(spec))
+    lookup = _lookup_frame(base, dims, spec, hot_keys, policy, materialize_lookup)
+    return _join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy)
+
+
+def skew_aware_stages(
+    fact: DataFrame,
+    dims: Dimensions,
+    spec: JoinSpec,
+    hot_keys: Sequence[str],
+    keep: Sequence[str] = (),
+    policy: JoinPolicy = DEFAULT_POLICY,
+) -> tuple[DataFrame | None, DataFrame]:
+    """The lookup (as ``build_key_lookup`` shows it) and the result, sharing one lookup.
+
+    The lookup is computed and written once; the result joins that copy back.
+    The lookup is ``None`` when the rewrite does not apply (no hot join, or a
+    right or full join in the specification).
+    """
+    if not _rewrite_applies(spec, hot_keys):
+        return None, star_join(fact, dims, spec, keep, policy)
+    base = _fact_frame(fact, spec, keep)
+    lookup = _lookup_frame(base, dims, spec, hot_keys, policy, True)
+    result = _join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy)
+    return _public_lookup(lookup, spec, hot_keys), result

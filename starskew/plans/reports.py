@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join
+from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join, small_sides
 from starskew.plans.enrich import Dimensions, build_key_lookup, lookup_keys
 from starskew.plans.spec import JoinSpec, SpecJoin
 
@@ -41,15 +41,27 @@ def _dimension_keys(spec: JoinSpec, join: SpecJoin, dims: Dimensions) -> tuple[D
     return d.select(*[d[t].alias(k) for t, k in zip(join.target_keys, keys)]), keys
 
 
+def _distinct_dimension_keys(spec: JoinSpec, dims: Dimensions, policy: JoinPolicy):
+    """Per join: its eligible distinct dimension keys, their names, and whether they are small.
+
+    All joins' key sets are size-probed by one job.
+    """
+    frames = []
+    for join in spec.joins:
+        dk, keys = _dimension_keys(spec, join, dims)
+        frames.append((dk.select(*keys).distinct(), keys))
+    flags = small_sides([f for f, _ in frames], policy)
+    return [(f, k, small) for (f, k), small in zip(frames, flags)]
+
+
 def enrichment_match_rates(
     fact: DataFrame, dims: Dimensions, spec: JoinSpec, policy: JoinPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Share of fact rows finding at least one dimension row, per join."""
     frames = []
-    for join in spec.joins:
+    for join, (dk, keys, small) in zip(spec.joins, _distinct_dimension_keys(spec, dims, policy)):
         kc = _key_counts(fact, join)
-        dk, keys = _dimension_keys(spec, join, dims)
-        matched = keyed_join(kc, dk.select(*keys).distinct(), list(join.source_keys), keys, "left_semi", policy)
+        matched = keyed_join(kc, dk, list(join.source_keys), keys, "left_semi", policy, right_small=small)
         a = kc.agg(F.sum("__rows").alias("fact_rows")).select(
             F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"), F.lit(0).cast("long").alias("matched_rows")
         )
@@ -74,10 +86,9 @@ def orphan_key_report(
 ) -> DataFrame:
     """Fact key values with no dimension row (after the filter), per join, with row counts."""
     frames = []
-    for join in spec.joins:
+    for join, (dk, keys, small) in zip(spec.joins, _distinct_dimension_keys(spec, dims, policy)):
         kc = _key_counts(fact, join)
-        dk, keys = _dimension_keys(spec, join, dims)
-        orphans = keyed_join(kc, dk.select(*keys).distinct(), list(join.source_keys), keys, "left_anti", policy)
+        orphans = keyed_join(kc, dk, list(join.source_keys), keys, "left_anti", policy, right_small=small)
         frames.append(
             orphans.select(
                 F.lit(join.alias).alias("join_alias"),
@@ -116,11 +127,14 @@ def join_fanout_report(
     dimension rows that meet no fact row.
     """
     frames = []
+    counted = []
     for join in spec.joins:
-        kc = _key_counts(fact, join)
         dk, keys = _dimension_keys(spec, join, dims)
-        dm = dk.groupBy(*keys).agg(F.count(F.lit(1)).alias("__m"))
-        paired = keyed_join(kc, dm, list(join.source_keys), keys, "left", policy)
+        counted.append((dk.groupBy(*keys).agg(F.count(F.lit(1)).alias("__m")), keys))
+    flags = small_sides([dm for dm, _ in counted], policy)
+    for join, (dm, keys), small in zip(spec.joins, counted, flags):
+        kc = _key_counts(fact, join)
+        paired = keyed_join(kc, dm, list(join.source_keys), keys, "left", policy, right_small=small)
         n, m = F.col("__rows"), F.coalesce(F.col("__m"), F.lit(0))
         per_key = {
             "left": n * F.greatest(m, F.lit(1)),

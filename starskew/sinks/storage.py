@@ -45,10 +45,14 @@ def source_tag(location: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+    """Write ``df`` once as Parquet in the shared folder and read it back.
 
-    The data is written once; later reads and recomputed tasks use the written
-    copy, so a lost executor never forces the upstream work to run again.
+    The upstream work runs exactly once (an eager ``checkpoint()`` would run it
+    twice: once to count and once to write), later reads and recomputed tasks
+    use the written copy, so a lost executor never forces the upstream work to
+    run again, and Spark sizes the copy from its files when planning joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", run_id())
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -41,7 +41,8 @@ def test_profile_scans_the_fact_once(spark, tables, capsys):
     plan = _plan(df, capsys)
     assert "isFinalPlan=true" in plan
     # The fact is read once, by the job writing the code counts; the plan reads those.
-    assert plan.count("FileScan parquet") == 0, plan
+    assert "fact_pos_txn.parquet" not in plan, plan
+    assert "FileScan parquet" in plan
 
 
 def test_semi_and_anti_partition_the_latest_rows(spark, tables):
