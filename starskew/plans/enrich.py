@@ -23,12 +23,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starskew.functions.keys import fill_missing
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join, small_sides
-from starskew.plans.spec import JoinSpec, SpecJoin
+from starskew.plans.spec import JoinSpec, SpecError, SpecJoin
 from starskew.sinks.storage import materialize
 
 Dimensions = Mapping[str, DataFrame]
@@ -53,6 +54,16 @@ class _Prepared:
     condition: str | None
 
 
+def _check_filter(dim: DataFrame, join: SpecJoin) -> None:
+    """A join's filter must be a predicate over its own dimension's columns."""
+    try:
+        dim.select(F.expr(join.filter))
+    except AnalysisException as err:
+        raise SpecError(
+            f"filter of join {join.alias!r} must use only columns of {join.table}: {join.filter!r}"
+        ) from err
+
+
 def _prepare(spec: JoinSpec, join: SpecJoin, dims: Dimensions) -> _Prepared:
     """The dimension projected to its keys and attributes under private names.
 
@@ -65,6 +76,7 @@ def _prepare(spec: JoinSpec, join: SpecJoin, dims: Dimensions) -> _Prepared:
     condition = None
     extra = []
     if join.filter:
+        _check_filter(d, join)
         if join.how in _FILTER_IN_CONDITION:
             condition = f"_d{j}_ok"
             extra.append(F.coalesce(F.expr(join.filter), F.lit(False)).alias(condition))

@@ -53,15 +53,28 @@ def list_catalog_partitions(spark: SparkSession, table: str) -> DataFrame:
     return names.select(*cols)
 
 
+# Characters Hive writes as %XX in partition directory names, besides the
+# control characters 0x01-0x1F and 0x7F; '%' itself is escaped first.
+_ESCAPED = ['"', "#", "'", "*", "/", ":", "=", "?", "\\", "{", "[", "]", "^"]
+
+
+def _escape(text: Column) -> Column:
+    out = F.regexp_replace(text, "%", "%25")
+    for ch in _ESCAPED + [chr(i) for i in range(1, 32)] + [chr(127)]:
+        out = F.replace(out, F.lit(ch), F.lit(f"%{ord(ch):02X}"))
+    return out
+
+
 def partition_names(parts: DataFrame, part_cols: Sequence[str]) -> Column:
     """The Hive-style name ``k1=v1/k2=v2`` of each partition row.
 
-    Values are written as plain text and NULL as the default partition name.
+    Values are written as text with Hive's escapes, and NULL as the default
+    partition name, so the names sort as ``SHOW PARTITIONS`` lists them.
     """
     pieces = [
         F.concat(
             F.lit(f"{c}="),
-            F.coalesce(F.col(c).cast("string"), F.lit(DEFAULT_PARTITION_NAME)),
+            F.coalesce(_escape(F.col(c).cast("string")), F.lit(DEFAULT_PARTITION_NAME)),
         )
         for c in part_cols
     ]

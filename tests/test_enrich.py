@@ -135,3 +135,11 @@ def test_auto_enrich_routes_and_keeps_rows(spark):
     assert run.partition == {"y": 2026, "m": 2}
     part = fact.where("y = 2026")
     assert _multiset(run.result) == _multiset(star_join(part, dims, spec))
+
+
+def test_filter_must_name_dimension_columns(spark):
+    rows = [("fact", "LEFT", "d2", "k2", "k", "name2", "tag = 'x'", "b", None)]
+    spec = JoinSpec.from_dataframe(_spec(spark, rows))
+    fact = spark.createDataFrame([("a", "b", "x")], "k1 string, k2 string, tag string")
+    with pytest.raises(SpecError):
+        star_join(fact, _dims(spark, [], [("b", "m1")]), spec)

@@ -93,3 +93,11 @@ def test_estimate_size_counts_value_bytes(spark):
     row = estimate_size(df, ["a", "b"], fraction=1.0).first()
     assert (row.sampled_rows, row.sampled_bytes) == (2, 2 + 2 + 3)
     assert row.estimated_gib == 7 / 1.0 / 1024**3
+
+
+def test_partition_names_use_hive_escapes(spark):
+    from starskew.sources.partitions import partition_names
+
+    parts = list_partitions(_table(spark), ["m", "r"])
+    names = sorted(r[0] for r in parts.select(partition_names(parts, ["m", "r"])).collect())
+    assert names == ["m=10/r=a", "m=9/r=a", "m=9/r=b%3Ac%2Fd", "m=__HIVE_DEFAULT_PARTITION__/r=a"]
