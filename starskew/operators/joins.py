@@ -58,9 +58,9 @@ class JoinPolicy:
 
     broadcast_max_rows: int = 1_000_000
     broadcast_max_bytes: int = 128 * 1024 * 1024
-    hot_key_rows: int = 2_000_000
+    hot_key_rows: int = 1_000_000
     max_hot_keys: int = 1_000
-    max_salt: int = 256
+    max_salt: int = 4_096
     salting: bool = True
     null_match: str = "safe"
 

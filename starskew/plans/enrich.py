@@ -35,6 +35,7 @@ from starskew.sinks.storage import materialize
 Dimensions = Mapping[str, DataFrame]
 
 _FILTER_IN_CONDITION = ("right", "full")
+_COMBINATION_ROWS = "_lk_rows"
 
 
 def _key_name(j: int, i: int) -> str:
@@ -177,9 +178,12 @@ def _lookup(fact: DataFrame, dims: Dimensions, spec: JoinSpec, hot_keys: Sequenc
     if policy.null_match == "sentinel":
         # NULL and a stored MISSING are one key in this mode, so they must be
         # one combination too, or a fact row would meet the lookup twice.
-        cur = fact.select(*[fill_missing(k).alias(k) for k in keys]).distinct()
+        cols = [fill_missing(k).alias(k) for k in keys]
     else:
-        cur = fact.select(*keys).distinct()
+        cols = [F.col(k) for k in keys]
+    # The row count of each combination rides along, so the join back can
+    # find its hot combinations without reading the fact again.
+    cur = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COMBINATION_ROWS))
     return _apply(cur, spec, hot_joins(spec, hot_keys), dims, policy)
 
 
@@ -248,10 +252,12 @@ def _join_lookup_back(
     policy: JoinPolicy,
 ) -> DataFrame:
     keys = lookup_keys(spec, hot_keys)
-    renamed = lookup.select(
-        *[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)], *[c for c in lookup.columns if c not in keys]
+    attrs = [c for c in lookup.columns if c not in keys and c != _COMBINATION_ROWS]
+    renamed = lookup.select(*[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)], *attrs)
+    key_counts = lookup.select(*keys, F.col(_COMBINATION_ROWS).alias("__rows")).distinct()
+    cur = keyed_join(
+        base, renamed, keys, [f"_lk{i}" for i in range(len(keys))], "inner", policy, key_counts=key_counts
     )
-    cur = keyed_join(base, renamed, keys, [f"_lk{i}" for i in range(len(keys))], "inner", policy)
     cur = cur.drop(*[f"_lk{i}" for i in range(len(keys))])
     routed = {j.alias for j in hot_joins(spec, hot_keys)}
     cur = _apply(cur, spec, [j for j in spec.joins if j.alias not in routed], dims, policy)
