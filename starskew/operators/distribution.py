@@ -22,13 +22,20 @@ def _quartile_edges(counts: DataFrame) -> DataFrame:
     return stats.join(F.broadcast(quarts), ["column_name"])
 
 
-def quartile_bins(counts: DataFrame, value_type: str) -> DataFrame:
+def quartile_bins(counts: DataFrame, value_type: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Four bins per column between min, exact quartiles and max, with row counts.
 
     Bin i spans ``[e(i-1), e(i))`` and bin 4 also holds the max, so every row
-    falls in exactly one bin. Every column gets four rows, zero counts included.
+    falls in exactly one bin. Every column gets four rows, zero counts included;
+    with ``cols`` given, a column without values gets four empty bins with NULL
+    edges.
     """
     edges = _quartile_edges(counts)
+    if cols is not None:
+        names = counts.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+        edges = names.join(F.broadcast(edges), ["column_name"], "left").withColumn(
+            "count", F.coalesce(F.col("count"), F.lit(0).cast("long"))
+        )
     e = [F.col("min"), F.col("p25"), F.col("p50"), F.col("p75"), F.col("max")]
     bins = F.explode(
         F.array(*[F.struct(F.lit(i + 1).alias("bin"), e[i].alias("lower"), e[i + 1].alias("upper")) for i in range(4)])
@@ -63,16 +70,17 @@ def quantile_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     width.
     """
     counts = materialize(value_counts(df, cols, value_type="double", drop_nulls=True))
-    out = quartile_bins(counts, "double")
+    out = quartile_bins(counts, "double", cols)
     width = F.col("upper") - F.col("lower")
     density = F.when(width != 0, F.col("row_count") / (F.col("count") * width))
+    # A column without values has NULL edges, hence NULL width and density.
     return out.select("column_name", "bin", "lower", "upper", "row_count", density.alias("density"))
 
 
 def key_hash_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Quartile-bin counts of key hash codes; the four counts sum to the row count."""
     counts = materialize(value_counts(key_codes(df, cols), cols, value_type="long"))
-    return quartile_bins(counts, "long").drop("count")
+    return quartile_bins(counts, "long", cols).drop("count")
 
 
 def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:

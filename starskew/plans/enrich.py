@@ -99,12 +99,26 @@ def _apply_prepared(left: DataFrame, p: _Prepared, policy: JoinPolicy, small: bo
     return out.drop(*drop)
 
 
-def _apply(left: DataFrame, spec: JoinSpec, joins: Sequence[SpecJoin], dims: Dimensions, policy: JoinPolicy) -> DataFrame:
-    """Apply ``joins`` in order; all their dimensions are size-probed in one job."""
+def _probe(spec: JoinSpec, joins: Sequence[SpecJoin], dims: Dimensions, policy: JoinPolicy) -> dict[str, bool]:
+    """Whether each join's dimension side is proven small; one job for all of them."""
     prepared = [_prepare(spec, j, dims) for j in joins]
-    flags = small_sides([p.frame for p in prepared], policy)
-    for p, small in zip(prepared, flags):
-        left = _apply_prepared(left, p, policy, small)
+    return dict(zip([j.alias for j in joins], small_sides([p.frame for p in prepared], policy)))
+
+
+def _apply(
+    left: DataFrame,
+    spec: JoinSpec,
+    joins: Sequence[SpecJoin],
+    dims: Dimensions,
+    policy: JoinPolicy,
+    small: dict[str, bool] | None = None,
+) -> DataFrame:
+    """Apply ``joins`` in order; their dimensions are size-probed in one job
+    unless ``small`` already tells."""
+    if small is None:
+        small = _probe(spec, joins, dims, policy)
+    for j in joins:
+        left = _apply_prepared(left, _prepare(spec, j, dims), policy, small[j.alias])
     return left
 
 
@@ -173,7 +187,14 @@ def lookup_keys(spec: JoinSpec, hot_keys: Sequence[str]) -> list[str]:
     return keys
 
 
-def _lookup(fact: DataFrame, dims: Dimensions, spec: JoinSpec, hot_keys: Sequence[str], policy: JoinPolicy) -> DataFrame:
+def _lookup(
+    fact: DataFrame,
+    dims: Dimensions,
+    spec: JoinSpec,
+    hot_keys: Sequence[str],
+    policy: JoinPolicy,
+    small: dict[str, bool] | None = None,
+) -> DataFrame:
     keys = lookup_keys(spec, hot_keys)
     if policy.null_match == "sentinel":
         # NULL and a stored MISSING are one key in this mode, so they must be
@@ -184,7 +205,7 @@ def _lookup(fact: DataFrame, dims: Dimensions, spec: JoinSpec, hot_keys: Sequenc
     # The row count of each combination rides along, so the join back can
     # find its hot combinations without reading the fact again.
     cur = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COMBINATION_ROWS))
-    return _apply(cur, spec, hot_joins(spec, hot_keys), dims, policy)
+    return _apply(cur, spec, hot_joins(spec, hot_keys), dims, policy, small)
 
 
 def _public_lookup(lookup: DataFrame, spec: JoinSpec, hot_keys: Sequence[str]) -> DataFrame:
@@ -234,9 +255,15 @@ def join_back(
 
 
 def _lookup_frame(
-    base: DataFrame, dims: Dimensions, spec: JoinSpec, hot_keys: Sequence[str], policy: JoinPolicy, materialize_lookup: bool
+    base: DataFrame,
+    dims: Dimensions,
+    spec: JoinSpec,
+    hot_keys: Sequence[str],
+    policy: JoinPolicy,
+    materialize_lookup: bool,
+    small: dict[str, bool],
 ) -> DataFrame:
-    lookup = _lookup(base, dims, spec, hot_keys, policy)
+    lookup = _lookup(base, dims, spec, hot_keys, policy, small)
     if materialize_lookup and not base.isStreaming:
         lookup = materialize(lookup)
     return lookup
@@ -250,6 +277,7 @@ def _join_lookup_back(
     hot_keys: Sequence[str],
     keep: Sequence[str],
     policy: JoinPolicy,
+    small: dict[str, bool],
 ) -> DataFrame:
     keys = lookup_keys(spec, hot_keys)
     attrs = [c for c in lookup.columns if c not in keys and c != _COMBINATION_ROWS]
@@ -260,7 +288,7 @@ def _join_lookup_back(
     )
     cur = cur.drop(*[f"_lk{i}" for i in range(len(keys))])
     routed = {j.alias for j in hot_joins(spec, hot_keys)}
-    cur = _apply(cur, spec, [j for j in spec.joins if j.alias not in routed], dims, policy)
+    cur = _apply(cur, spec, [j for j in spec.joins if j.alias not in routed], dims, policy, small)
     return cur.select(*[F.col(k) for k in keep], *_output_columns(spec))
 
 
@@ -289,8 +317,9 @@ def skew_aware_join(
     if not _rewrite_applies(spec, hot_keys):
         return star_join(fact, dims, spec, keep, policy)
     base = _fact_frame(fact, spec, keep)
-    lookup = _lookup_frame(base, dims, spec, hot_keys, policy, materialize_lookup)
-    return _join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy)
+    small = _probe(spec, spec.joins, dims, policy)
+    lookup = _lookup_frame(base, dims, spec, hot_keys, policy, materialize_lookup, small)
+    return _join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy, small)
 
 
 def skew_aware_stages(
@@ -310,6 +339,7 @@ def skew_aware_stages(
     if not _rewrite_applies(spec, hot_keys):
         return None, star_join(fact, dims, spec, keep, policy)
     base = _fact_frame(fact, spec, keep)
-    lookup = _lookup_frame(base, dims, spec, hot_keys, policy, True)
-    result = _join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy)
+    small = _probe(spec, spec.joins, dims, policy)
+    lookup = _lookup_frame(base, dims, spec, hot_keys, policy, True, small)
+    result = _join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy, small)
     return _public_lookup(lookup, spec, hot_keys), result

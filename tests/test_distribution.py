@@ -60,3 +60,10 @@ def test_density_edge_cases(spark):
     assert len(rows) == 200 and all(r["density"] is None for r in rows)
     none = spark.createDataFrame([(None,)], "amount double")
     assert density_curve(none, "amount").count() == 0
+
+
+def test_column_without_values_gets_four_empty_bins(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "x double, y double")
+    rows = quantile_histogram(df, ["x", "y"]).where("column_name = 'x'").collect()
+    assert sorted(r["bin"] for r in rows) == [1, 2, 3, 4]
+    assert all(r["row_count"] == 0 and r["lower"] is None and r["density"] is None for r in rows)

@@ -69,7 +69,7 @@ def test_right_and_full_keep_unmatched_dimension_rows(spark, policy):
 def test_sentinel_mode_meets_missing_text(spark, policy):
     fact, d1 = _frames(spark)
     e = d1.where("active = 'Y'")
-    out = keyed_join(fact, e, ["k1"], ["dk"], "left", policy.__class__(**{**policy.__dict__, "null_match": "sentinel"})).collect()
+    out = keyed_join(fact, e, ["k1"], ["dk"], "left", policy.with_null_match("sentinel")).collect()
     names = {r["id"]: r["name1"] for r in out if r["id"] in (3, 4)}
     assert names == {3: "UNKNOWN", 4: "UNKNOWN"}
 
