@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,7 +18,16 @@ def fact_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if location.endswith(".parquet") and not os.path.isdir(location):
-        folder, name = os.path.split(location)
+    if _is_single_file(spark, location):
+        folder, name = location.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
+
+
+def _is_single_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is one file rather than a folder, on any file system.
+
+    Asks Spark's file listing (metadata only), so it works for remote stores too.
+    """
+    files = spark.read.parquet(location).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + location.rstrip("/").rsplit("/", 1)[-1])
