@@ -22,7 +22,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starskew.functions.keys import keys_match, row_fingerprint
+from starskew.functions.keys import fill_missing, keys_match, row_fingerprint
+from starskew.sinks.storage import materialize
 from starskew.sources.sampling import row_bytes
 
 # Join types accepted by the specification, mapped to Spark's names.
@@ -40,7 +41,7 @@ JOIN_TYPES = {
     "left anti": "left_anti",
 }
 
-_SALTABLE = ("inner", "left", "left_semi", "left_anti")
+SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 _BROADCASTABLE = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -119,14 +120,49 @@ def small_sides(frames: Sequence[DataFrame], policy: JoinPolicy) -> list[bool]:
     ]
 
 
+def _key_columns(keys: Sequence[str], policy: JoinPolicy) -> list[F.Column]:
+    # Under sentinel matching NULL and the stored sentinel are one key, so they
+    # are counted as one; each fact row then meets at most one hot-key row.
+    if policy.null_match == "sentinel":
+        return [fill_missing(k).alias(k) for k in keys]
+    return [F.col(k) for k in keys]
+
+
+def hot_key_counts(
+    df: DataFrame, key_sets: Sequence[Sequence[str]], policy: JoinPolicy, write: bool = True
+) -> list[DataFrame]:
+    """``(keys..., __rows)`` of the keys holding more than ``hot_key_rows`` rows, per key set.
+
+    All key sets are counted in one pass with grouping sets (one scan, one
+    map-side-combined shuffle); only keys above the threshold are kept, at most
+    ``rows / hot_key_rows`` of them per set, and with ``write`` they are written
+    once so every join reading them shares one computation.
+    """
+    unique = list(dict.fromkeys(tuple(s) for s in key_sets))
+    cols = list(dict.fromkeys(c for s in unique for c in s))
+    keyed = df.select(*_key_columns(cols, policy))
+    grouped = keyed.groupingSets([list(s) for s in unique], *cols).agg(
+        F.count(F.lit(1)).alias("__rows"), F.grouping_id().alias("__gid")
+    )
+    hot = grouped.where(F.col("__rows") > F.lit(policy.hot_key_rows))
+    if write:
+        hot = materialize(hot)
+    out = {}
+    for s in unique:
+        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in s)
+        out[s] = hot.where(F.col("__gid") == F.lit(gid)).select(*s, "__rows")
+    return [out[tuple(s)] for s in key_sets]
+
+
 def _hot_keys(left: DataFrame, left_keys: Sequence[str], policy: JoinPolicy, key_counts: DataFrame | None):
     """The largest left keys above ``hot_key_rows`` with their bucket counts.
 
     At most ``max_hot_keys`` rows by construction, so broadcasting them is safe.
-    ``key_counts`` may supply precomputed ``(keys..., __rows)``.
+    ``key_counts`` may supply precomputed ``(keys..., __rows)`` (see
+    ``hot_key_counts``); otherwise ``left`` is counted here.
     """
     if key_counts is None:
-        key_counts = left.groupBy(*left_keys).agg(F.count(F.lit(1)).alias("__rows"))
+        key_counts = hot_key_counts(left, [left_keys], policy, write=False)[0]
     buckets = F.least(
         F.lit(policy.max_salt).cast("long"),
         F.ceil(F.col("__rows") / F.lit(policy.hot_key_rows)).cast("long"),
@@ -170,7 +206,7 @@ def keyed_join(
         right_small = proven_small(right, policy.broadcast_max_rows, policy.broadcast_max_bytes)
     if how in _BROADCASTABLE and right_small:
         return left.join(F.broadcast(right), cond, how)
-    if how not in _SALTABLE or not policy.salting or left.isStreaming:
+    if how not in SALTABLE_JOINS or not policy.salting or left.isStreaming:
         return left.join(right, cond, how)
 
     hot = F.broadcast(_hot_keys(left, left_keys, policy, key_counts))

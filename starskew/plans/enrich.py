@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starskew.functions.keys import fill_missing
-from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join, small_sides
+from starskew.operators.joins import SALTABLE_JOINS, DEFAULT_POLICY, JoinPolicy, hot_key_counts, keyed_join, small_sides
 from starskew.plans.spec import JoinSpec, SpecError, SpecJoin
 from starskew.sinks.storage import materialize
 
@@ -92,9 +92,14 @@ def _prepare(spec: JoinSpec, join: SpecJoin, dims: Dimensions) -> _Prepared:
     return _Prepared(j, join, frame, keys, condition)
 
 
-def _apply_prepared(left: DataFrame, p: _Prepared, policy: JoinPolicy, small: bool | None) -> DataFrame:
+def _apply_prepared(
+    left: DataFrame, p: _Prepared, policy: JoinPolicy, small: bool | None, key_counts: DataFrame | None = None
+) -> DataFrame:
     join = p.join
-    out = keyed_join(left, p.frame, list(join.source_keys), p.keys, join.how, policy, p.condition, right_small=small)
+    out = keyed_join(
+        left, p.frame, list(join.source_keys), p.keys, join.how, policy, p.condition,
+        key_counts=key_counts, right_small=small,
+    )
     drop = [k for k in p.keys if k in out.columns] + ([p.condition] if p.condition and p.condition in out.columns else [])
     return out.drop(*drop)
 
@@ -112,13 +117,29 @@ def _apply(
     dims: Dimensions,
     policy: JoinPolicy,
     small: dict[str, bool] | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``joins`` in order; their dimensions are size-probed in one job
-    unless ``small`` already tells."""
+    """Apply ``joins`` in order.
+
+    Their dimensions are size-probed in one job unless ``small`` already tells.
+    Joins that will shuffle get their hot keys from one grouping-sets count of
+    ``key_source`` (default: the incoming rows), written once, so no join
+    recounts the joins before it.
+    """
     if small is None:
         small = _probe(spec, joins, dims, policy)
+    salted = [
+        j for j in joins
+        if not small[j.alias] and j.how in SALTABLE_JOINS and policy.salting and not left.isStreaming
+    ]
+    source = left if key_source is None else key_source
+    counts = (
+        dict(zip([j.alias for j in salted], hot_key_counts(source, [j.source_keys for j in salted], policy)))
+        if salted
+        else {}
+    )
     for j in joins:
-        left = _apply_prepared(left, _prepare(spec, j, dims), policy, small[j.alias])
+        left = _apply_prepared(left, _prepare(spec, j, dims), policy, small[j.alias], counts.get(j.alias))
     return left
 
 
@@ -288,7 +309,7 @@ def _join_lookup_back(
     )
     cur = cur.drop(*[f"_lk{i}" for i in range(len(keys))])
     routed = {j.alias for j in hot_joins(spec, hot_keys)}
-    cur = _apply(cur, spec, [j for j in spec.joins if j.alias not in routed], dims, policy, small)
+    cur = _apply(cur, spec, [j for j in spec.joins if j.alias not in routed], dims, policy, small, key_source=base)
     return cur.select(*[F.col(k) for k in keep], *_output_columns(spec))
 
 

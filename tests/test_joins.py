@@ -106,3 +106,24 @@ def test_salted_plan_splits_hot_keys(spark, capsys):
     out.explain()
     plan = capsys.readouterr().out
     assert "__lsalt" in plan and "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_hot_key_counts_one_pass_per_key_set(spark):
+    from starskew.operators.joins import hot_key_counts
+
+    rows = [("a", "x")] * 5 + [(None, "x")] * 3 + [("MISSING", "y")] * 2 + [("b", None)]
+    df = spark.createDataFrame(rows, "k1 string, k2 string")
+    safe, both, again = hot_key_counts(df, [["k1"], ["k1", "k2"], ["k1"]], JoinPolicy(hot_key_rows=2))
+    assert sorted((r["k1"] or "", r["__rows"]) for r in safe.collect()) == [("", 3), ("a", 5)]
+    assert sorted((r["k1"] or "", r["k2"], r["__rows"]) for r in both.collect()) == [("", "x", 3), ("a", "x", 5)]
+    assert again.count() == 2
+    (sentinel,) = hot_key_counts(df, [["k1"]], JoinPolicy(hot_key_rows=2, null_match="sentinel"))
+    assert sorted((r["k1"], r["__rows"]) for r in sentinel.collect()) == [("MISSING", 5), ("a", 5)]
+
+
+def test_sentinel_salting_never_duplicates_rows(spark):
+    fact = spark.createDataFrame([(i, None if i % 2 else "MISSING") for i in range(40)], "id int, k string")
+    dim = spark.createDataFrame([(None, "n"), ("z", "zz")], "dk string, v string")
+    policy = JoinPolicy(broadcast_max_rows=0, hot_key_rows=3, max_salt=4, null_match="sentinel")
+    out = keyed_join(fact, dim, ["k"], ["dk"], "left", policy).collect()
+    assert len(out) == 40 and all(r["v"] == "n" for r in out)
