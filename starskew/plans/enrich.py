@@ -226,7 +226,15 @@ def _lookup(
     # The row count of each combination rides along, so the join back can
     # find its hot combinations without reading the fact again.
     cur = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COMBINATION_ROWS))
-    return _apply(cur, spec, hot_joins(spec, hot_keys), dims, policy, small)
+    joins = hot_joins(spec, hot_keys)
+    if small is None:
+        small = _probe(spec, joins, dims, policy)
+    if policy.salting and not fact.isStreaming and any(not small[j.alias] and j.how in SALTABLE_JOINS for j in joins):
+        # A dimension too large to broadcast is joined by a salted shuffle that
+        # counts the combinations' keys first; writing the combinations once
+        # keeps that count from reading the fact again.
+        cur = materialize(cur)
+    return _apply(cur, spec, joins, dims, policy, small)
 
 
 def _public_lookup(lookup: DataFrame, spec: JoinSpec, hot_keys: Sequence[str]) -> DataFrame:

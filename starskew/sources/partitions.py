@@ -115,8 +115,11 @@ def latest_partition_value(
     """
     if order not in ORDERS:
         raise ValueError(f"order must be one of {ORDERS}, not {order!r}")
-    parts = list_partitions(df, part_cols)
-    pick = latest_partition(parts, part_cols) if order == "typed" else latest_partition_lexical(parts, part_cols)
+    if order == "typed":
+        # The greatest value needs no distinct first: one partial aggregate.
+        pick = latest_partition(df.select(*part_cols), part_cols)
+    else:
+        pick = latest_partition_lexical(list_partitions(df, part_cols), part_cols)
     row = pick.first()
     if row is None:
         return None
