@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starskew.jobs.common import SPEC_TABLE, Retail
@@ -10,6 +13,22 @@ from starskew.plans import reports
 from starskew.plans.spec import validate_join_spec
 
 
+# Share of the latest partition's rows above which a key counts as hot in the
+# split report: a key holding more than 1% of the rows.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_key_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per join, the latest partition's keys holding more than 1% of its rows,
+    with the salt buckets a shuffled join would split them into."""
+    r = Retail(spark, tables_dir)
+    spec = r.spec
+    part = r.latest
+    rows = part.count()
+    policy = replace(r.policy, hot_key_rows=max(1, math.ceil(rows * HOT_KEY_SHARE)))
+    return reports.hot_key_split_plan(part, spec, policy)
+
+
 def join_spec_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each specification row marked valid or rejected, with the reason."""
     r = Retail(spark, tables_dir)
@@ -110,3 +129,10 @@ SELECT join_alias, join_table, final_select_column, output_name,
        CASE WHEN why IS NULL THEN 'valid' ELSE 'rejected' END AS status, why AS reason
 FROM w
 """
+HOT_KEY_SPLITS_SQL = f"""
+WITH f AS ({LATEST_FACT}),
+t AS (SELECT greatest(1, CAST(ceil(count(*) * 0.01) AS BIGINT)) AS hot FROM f),
+c AS ({" UNION ALL ".join(f"SELECT '{a}' AS join_alias, {s} AS key_value, count(*) AS row_count FROM f GROUP BY {s}" for a, _, s, _, _ in _JOINS)})
+SELECT join_alias, key_value, row_count, CAST(least(4096, ceil(row_count / t.hot)) AS INTEGER) AS salt_buckets
+FROM c, t WHERE row_count > t.hot
+"""

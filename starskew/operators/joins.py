@@ -154,6 +154,11 @@ def hot_key_counts(
     return [out[tuple(s)] for s in key_sets]
 
 
+def salt_buckets(rows: F.Column, policy: JoinPolicy) -> F.Column:
+    """Salt buckets for a key holding ``rows`` rows: about ``hot_key_rows`` rows each."""
+    return F.least(F.lit(policy.max_salt).cast("long"), F.ceil(rows / F.lit(policy.hot_key_rows)).cast("long"))
+
+
 def _hot_keys(left: DataFrame, left_keys: Sequence[str], policy: JoinPolicy, key_counts: DataFrame | None):
     """The largest left keys above ``hot_key_rows`` with their bucket counts.
 
@@ -163,10 +168,7 @@ def _hot_keys(left: DataFrame, left_keys: Sequence[str], policy: JoinPolicy, key
     """
     if key_counts is None:
         key_counts = hot_key_counts(left, [left_keys], policy, write=False)[0]
-    buckets = F.least(
-        F.lit(policy.max_salt).cast("long"),
-        F.ceil(F.col("__rows") / F.lit(policy.hot_key_rows)).cast("long"),
-    )
+    buckets = salt_buckets(F.col("__rows"), policy)
     hot = (
         key_counts.where(F.col("__rows") > F.lit(policy.hot_key_rows))
         .orderBy(F.desc("__rows"))

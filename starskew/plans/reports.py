@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join, small_sides
+from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, hot_key_counts, keyed_join, salt_buckets, small_sides
 from starskew.plans.enrich import Dimensions, build_key_lookup, lookup_keys
 from starskew.plans.spec import JoinSpec, SpecJoin
 
@@ -200,3 +200,24 @@ def lookup_size_report(
     return total.withColumn(
         "combination_ratio", F.try_divide(F.col("distinct_combinations"), F.col("fact_rows").cast("double"))
     )
+
+
+def hot_key_split_plan(fact: DataFrame, spec: JoinSpec, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per join, the fact keys a shuffled join would split, and into how many buckets.
+
+    A key is split when it holds more than ``policy.hot_key_rows`` fact rows;
+    it gets ``min(max_salt, ceil(rows / hot_key_rows))`` salt buckets, the
+    same rule ``keyed_join`` applies. All joins' keys are counted in one pass.
+    Columns: join_alias, key_value, row_count, salt_buckets.
+    """
+    counts = hot_key_counts(fact, [j.source_keys for j in spec.joins], policy)
+    frames = [
+        c.select(
+            F.lit(j.alias).alias("join_alias"),
+            _key_text(j.source_keys).alias("key_value"),
+            F.col("__rows").cast("long").alias("row_count"),
+            salt_buckets(F.col("__rows"), policy).cast("int").alias("salt_buckets"),
+        )
+        for j, c in zip(spec.joins, counts)
+    ]
+    return _union(frames)

@@ -86,3 +86,24 @@ def test_multiset_difference(spark):
 def test_partition_row_counts_keep_null_partition(spark):
     df = spark.createDataFrame([(2026, None), (2026, None), (2026, 1)], "y int, m int")
     assert sorted((r["m"] or 0, r["row_count"]) for r in partition_row_counts(df, ["y", "m"]).collect()) == [(0, 2), (1, 1)]
+
+
+def test_hot_key_split_plan_counts_and_buckets(spark):
+    from starskew.operators.joins import JoinPolicy
+    from starskew.plans.reports import hot_key_split_plan
+    from starskew.plans.spec import JoinSpec
+
+    schema = (
+        "base_table string, join_type string, join_table string, join_column_source string, "
+        "join_column_target string, final_select_column string, filter_join string, join_alias string, output_name string"
+    )
+    spec = JoinSpec.from_dataframe(
+        spark.createDataFrame(
+            [("f", "LEFT", "d", "store", "k", "n", None, "a", None), ("f", "LEFT", "d", "store", "k", "m", None, "b", None)],
+            schema,
+        )
+    )
+    rows = [(None,)] * 25 + [("s1",)] * 9 + [("s2",)] * 3
+    out = hot_key_split_plan(spark.createDataFrame(rows, "store string"), spec, JoinPolicy(hot_key_rows=4, max_salt=5))
+    got = sorted((r["join_alias"], r["key_value"] or "", r["row_count"], r["salt_buckets"]) for r in out.collect())
+    assert got == [("a", "", 25, 5), ("a", "s1", 9, 3), ("b", "", 25, 5), ("b", "s1", 9, 3)]
