@@ -58,7 +58,7 @@ def join_on_id(parts: Sequence[DataFrame], id_col: str = "row_id") -> DataFrame:
 def split_and_rejoin(df: DataFrame, groups: Sequence[Sequence[str]], id_col: str = "row_id") -> DataFrame:
     """Give rows an id, split the columns into ``groups`` and join them back on it.
 
-    The ids are written once (a reliable checkpoint in the shared folder) before
+    The ids are written once (Parquet in the shared checkpoint folder) before
     the groups are split off: after a shuffle, row order and therefore
     ``monotonically_increasing_id`` differ between recomputations, so reading
     the groups from separate computations could pair values of different rows.
