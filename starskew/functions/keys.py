@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The text that stands in for a NULL key in sentinel mode, as the original
-# enrichment SQL wrote it.
+# The text that stands in for a NULL key in sentinel mode.
 MISSING = "MISSING"
 
 NULL_MATCH_MODES = ("safe", "sentinel")
@@ -40,7 +39,7 @@ def fill_missing(c: str | Column, sentinel: str = MISSING) -> Column:
 def composite_key(cols: Sequence[str | Column], sep: str = "_", sentinel: str = MISSING) -> Column:
     """Join the NULL-filled keys with ``sep``.
 
-    This is the combined key of the original tool. Different tuples can give the
+    This is the text-joined combined key. Different tuples can give the
     same text (``('a_b', 'c')`` and ``('a', 'b_c')``), so joins in this library
     never match on it; it exists for reports and saved stages.
     """

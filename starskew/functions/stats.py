@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Absolute quartile skewness above which a key counts as skewed; the original
-# profiler's threshold.
+# Absolute quartile skewness above which a key counts as skewed.
 SKEW_THRESHOLD = 0.5
 
 # Mantissa bits kept by ``order_bucket``: 2**8 buckets per power of two.
@@ -33,7 +32,7 @@ def skew_flag(
     maximum: Column,
     threshold: float = SKEW_THRESHOLD,
 ) -> Column:
-    """The original profiler's rule, never NULL.
+    """The skew rule on hash-code quartiles, never NULL.
 
     True when ``|skewness| > threshold``, or when ``p75 = p25`` and ``max > p50``.
     A NULL skewness makes only the first test false; an empty column is false.

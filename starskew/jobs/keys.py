@@ -37,7 +37,7 @@ def keys_with_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combined_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original tool's underscore-joined key beside the stored keys."""
+    """The underscore-joined key (NULL as MISSING) beside the stored keys."""
     r = Retail(spark, tables_dir)
     return keys.composite_key(r.latest, KEY_COLUMNS, keep=_IDS)
 

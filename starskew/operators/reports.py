@@ -80,7 +80,7 @@ def sentinel_value_conflicts(df: DataFrame, cols: Sequence[str], sentinel: str =
     """Per key: NULL rows, rows holding the literal sentinel, and whether both occur.
 
     In sentinel mode both kinds meet the same dimension rows, so a conflict
-    means the original tool's stand-in changes results.
+    means the sentinel stand-in changes results.
     """
     aggs = []
     for c in cols:
@@ -110,7 +110,7 @@ def composite_key_collisions(
 ) -> DataFrame:
     """Distinct key tuples whose joined text equals another tuple's.
 
-    Tuples are NULL-filled first, as the original tool did. Columns: concated,
+    Tuples are NULL-filled first, as sentinel mode does. Columns: concated,
     then the filled key columns.
     """
     filled = df.select(*[fill_missing(c, sentinel).alias(c) for c in cols]).distinct()

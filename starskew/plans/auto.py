@@ -57,8 +57,8 @@ def auto_enrich(
     """Enrich the newest partition of ``fact`` per ``spec``.
 
     Steps: validate the specification before touching the fact; resolve the
-    latest partition once (``order="lexical"`` reproduces the original tool's
-    text ordering); profile the keys on that partition; route flagged keys
+    latest partition once (``order="lexical"`` picks the greatest partition
+    name in text order instead); profile the keys on that partition; route flagged keys
     through the distinct-combination lookup and join the rest directly. Which
     keys are flagged never changes the rows, only the plan.
     """

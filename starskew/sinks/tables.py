@@ -55,7 +55,7 @@ def materialize_stages(
 
     ``vw_<tag>_group_by`` holds the lookup, ``final_join_<tag>`` the same rows
     behind a first column ``concated`` (the hot key values, NULL as MISSING,
-    joined by ``_``; kept for readers of the original layout, never joined on),
+    joined by ``_``; kept for readers that expect it, never joined on),
     and ``final_opti_<tag>`` the result. Existing tables are refused before
     anything is written unless ``overwrite``.
     """

@@ -92,7 +92,7 @@ def latest_partition(parts: DataFrame, part_cols: Sequence[str]) -> DataFrame:
 
 
 def latest_partition_lexical(parts: DataFrame, part_cols: Sequence[str]) -> DataFrame:
-    """The partition whose name is greatest in byte order, as the original tool chose.
+    """The partition whose Hive-style name is greatest in byte order.
 
     So month 9 beats month 12, and a NULL partition, named with the default
     partition name, beats the numbered months of its year. Returns the partition

@@ -10,7 +10,7 @@ from starskew.operators.reports import (
     sentinel_value_conflicts,
 )
 
-# Made-up store and promo codes, including the collision the original key allows.
+# Made-up store and promo codes, including a collision the underscore-joined key allows.
 ROWS = [
     ("MALL", "10_OFF"),
     ("MALL_10", "OFF"),
