@@ -67,3 +67,18 @@ def test_column_without_values_gets_four_empty_bins(spark):
     rows = quantile_histogram(df, ["x", "y"]).where("column_name = 'x'").collect()
     assert sorted(r["bin"] for r in rows) == [1, 2, 3, 4]
     assert all(r["row_count"] == 0 and r["lower"] is None and r["density"] is None for r in rows)
+
+
+def test_key_bins_match_brute_force(spark):
+    from starskew.operators.profile import key_codes
+
+    rng = random.Random(8)
+    keys = [rng.choice([None, "s1", "s2", "s3", "x", "y", "z", "MALL_10"]) for _ in range(300)]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    codes = [r[0] for r in key_codes(df, ["k"]).collect()]
+    e = [min(codes), _brute_q(codes, 1, 4), _brute_q(codes, 1, 2), _brute_q(codes, 3, 4), max(codes)]
+    rows = {r["bin"]: r for r in key_hash_histogram(df, ["k"]).collect()}
+    for b in range(1, 5):
+        want = sum(1 for c in codes if e[b - 1] <= c < e[b] or (b == 4 and c == e[4]))
+        assert (rows[b]["lower"], rows[b]["upper"], rows[b]["row_count"]) == (e[b - 1], e[b], want)
+    assert sum(r["row_count"] for r in rows.values()) == len(codes)

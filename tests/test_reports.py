@@ -107,3 +107,18 @@ def test_hot_key_split_plan_counts_and_buckets(spark):
     out = hot_key_split_plan(spark.createDataFrame(rows, "store string"), spec, JoinPolicy(hot_key_rows=4, max_salt=5))
     got = sorted((r["join_alias"], r["key_value"] or "", r["row_count"], r["salt_buckets"]) for r in out.collect())
     assert got == [("a", "", 25, 5), ("a", "s1", 9, 3), ("b", "", 25, 5), ("b", "s1", 9, 3)]
+
+
+def test_top_values_match_brute_force_on_random_keys(spark):
+    import random
+
+    rng = random.Random(17)
+    pool = [None, "", "a", "A", "a ", "b", "MISSING", "é"]
+    data = [(rng.choice(pool), rng.choice(pool)) for _ in range(400)]
+    df = spark.createDataFrame(data, "x string, y string")
+    got = {(r["column_name"], r["rank"]): (r["key_value"], r["row_count"]) for r in hot_key_values(df, ["x", "y"], 3).collect()}
+    for i, col in enumerate(["x", "y"]):
+        counts = Counter(row[i] for row in data)
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is not None, (kv[0] or "").encode()))
+        for rank, (value, n) in enumerate(ranked[:3], start=1):
+            assert got[(col, rank)] == (value, n)
