@@ -7,8 +7,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starskew.jobs.common import SPEC_TABLE, Retail
-from starskew.jobs.sqltext import LATEST_FACT
+from starskew.jobs.common import PARTITION_COLUMNS, SPEC_TABLE, Retail
+from starskew.jobs.sqltext import LATEST_FACT, enrichment_sql
 from starskew.plans import reports
 from starskew.plans.spec import validate_join_spec
 
@@ -29,6 +29,13 @@ def hot_key_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hot_key_split_plan(part, spec, policy)
 
 
+def partition_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows and enriched rows of every partition, with their ratio."""
+    r = Retail(spark, tables_dir)
+    spec = r.spec
+    return reports.enrichment_by_partition(r.fact, r.dims, spec, PARTITION_COLUMNS, r.policy)
+
+
 def join_spec_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each specification row marked valid or rejected, with the reason."""
     r = Retail(spark, tables_dir)
@@ -136,3 +143,10 @@ c AS ({" UNION ALL ".join(f"SELECT '{a}' AS join_alias, {s} AS key_value, count(
 SELECT join_alias, key_value, row_count, CAST(least(4096, ceil(row_count / t.hot)) AS INTEGER) AS salt_buckets
 FROM c, t WHERE row_count > t.hot
 """
+PARTITION_FANOUT_SQL = f"""
+WITH e AS ({enrichment_sql("SELECT * FROM fact_pos_txn", keep="f.load_year, f.load_month")}),
+i AS (SELECT load_year, load_month, count(*) AS fact_rows FROM fact_pos_txn GROUP BY ALL),
+o AS (SELECT load_year, load_month, count(*) AS enriched_rows FROM e GROUP BY ALL)
+SELECT i.load_year, i.load_month, i.fact_rows, o.enriched_rows, o.enriched_rows / i.fact_rows AS fanout
+FROM i JOIN o ON i.load_year = o.load_year AND i.load_month IS NOT DISTINCT FROM o.load_month
+"""

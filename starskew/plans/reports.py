@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, hot_key_counts, keyed_join, salt_buckets, small_sides
-from starskew.plans.enrich import Dimensions, build_key_lookup, lookup_keys
+from starskew.plans.enrich import Dimensions, build_key_lookup, lookup_keys, star_join
 from starskew.plans.spec import JoinSpec, SpecJoin
 
 
@@ -221,3 +221,31 @@ def hot_key_split_plan(fact: DataFrame, spec: JoinSpec, policy: JoinPolicy = DEF
         for j, c in zip(spec.joins, counts)
     ]
     return _union(frames)
+
+
+def enrichment_by_partition(
+    fact: DataFrame,
+    dims: Dimensions,
+    spec: JoinSpec,
+    part_cols: Sequence[str],
+    policy: JoinPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Rows in and rows out per partition of the enrichment of every partition.
+
+    Columns: the partition columns, fact_rows, enriched_rows and fanout
+    (enriched_rows / fact_rows). A partition whose fan-out moves between runs
+    points at changed dimension keys. Both counts are map-side-combined
+    aggregates keyed by partition, joined on the few partition rows.
+    """
+    zero = F.lit(0).cast("long")
+    rows_in = fact.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("fact_rows")).select(
+        *part_cols, "fact_rows", zero.alias("enriched_rows")
+    )
+    enriched = star_join(fact, dims, spec, keep=list(part_cols), policy=policy)
+    rows_out = enriched.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("enriched_rows")).select(
+        *part_cols, zero.alias("fact_rows"), "enriched_rows"
+    )
+    total = rows_in.unionByName(rows_out).groupBy(*part_cols).agg(
+        F.sum("fact_rows").cast("long").alias("fact_rows"), F.sum("enriched_rows").cast("long").alias("enriched_rows")
+    )
+    return total.withColumn("fanout", F.try_divide(F.col("enriched_rows"), F.col("fact_rows").cast("double")))

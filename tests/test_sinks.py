@@ -78,3 +78,16 @@ def test_incremental_run_skips_complete_and_redoes_interrupted(spark, scratch):
     assert out.count() == 15
     assert out.select("id", "y", "m").distinct().count() == 15
     assert spark.read.parquet(f"{path}/{COMPLETED_FOLDER}").count() == 3
+
+
+def test_enrichment_by_partition_counts_rows_in_and_out(spark):
+    from starskew.plans.reports import enrichment_by_partition
+
+    fact, dims, spec = _fixture(spark)
+    dims = {"d": spark.createDataFrame([("a", "A"), ("a", "A2"), (None, "N")], "k string, name string")}
+    rows = {(r["y"], r["m"]): r for r in enrichment_by_partition(fact, dims, spec, ["y", "m"]).collect()}
+    assert set(rows) == {(2026, 1), (2026, 2), (2026, None)}
+    for r in rows.values():
+        # Two of five rows carry key "a", which two dimension rows hold.
+        assert (r["fact_rows"], r["enriched_rows"]) == (5, 7)
+        assert r["fanout"] == 7 / 5
