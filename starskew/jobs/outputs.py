@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starskew.jobs.common import PARTITION_COLUMNS, Retail
 from starskew.jobs.sqltext import enrichment_sql
-from starskew.plans.backfill import backfill, enrich_new_partitions
+from starskew.plans.backfill import backfill, enrich_new_partitions, rerun_partition
 from starskew.sources.partitions import partition_predicate
 
 _IDS = ("txn_id", "line_no")
@@ -44,7 +44,7 @@ def enrich_one_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = Retail(spark, tables_dir)
     spec = r.spec
     path = r.output_path("enrich_one_partition")
-    backfill(r.fact, r.dims, spec, PARTITION_COLUMNS, path, [RERUN_PARTITION], keep=_IDS, policy=r.policy)
+    rerun_partition(spark, r.fact, r.dims, spec, PARTITION_COLUMNS, path, RERUN_PARTITION, keep=_IDS, policy=r.policy)
     out = spark.read.parquet(path).where(partition_predicate(RERUN_PARTITION))
     return out.select(*[F.col(n) for n in spec.output_names])
 

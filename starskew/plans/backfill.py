@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy
 from starskew.plans.enrich import Dimensions, star_join
 from starskew.plans.spec import JoinSpec
-from starskew.sinks.tables import write_partitions
+from starskew.sinks.tables import replace_partition, write_partitions
 from starskew.sources.partitions import list_partitions, partition_predicate
 
 # Name of the folder, inside an incremental output, recording finished partitions.
@@ -113,3 +113,23 @@ def enrich_new_partitions(
         marks.write.mode("append").parquet(f"{path}/{COMPLETED_FOLDER}")
         written += step
     return written
+
+
+def rerun_partition(
+    spark: SparkSession,
+    fact: DataFrame,
+    dims: Dimensions,
+    spec: JoinSpec,
+    part_cols: Sequence[str],
+    path: str,
+    partition: Mapping[str, Any],
+    keep: Sequence[str] = (),
+    policy: JoinPolicy = DEFAULT_POLICY,
+) -> None:
+    """Re-enrich one partition and replace exactly that partition of the output.
+
+    If the fact no longer holds the partition, the output's copy is removed
+    rather than left stale.
+    """
+    enriched = enrich_partitions(fact, dims, spec, part_cols, [partition], keep, policy)
+    replace_partition(spark, enriched, path, part_cols, partition)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starskew.functions.keys import composite_key
+from starskew.sinks.storage import run_id, source_tag
 
 
 def stage_tag(base_table: str) -> str:
@@ -103,3 +105,42 @@ def write_partitions(df: DataFrame, path: str, part_cols: Sequence[str]) -> None
         .partitionBy(*part_cols)
         .parquet(path)
     )
+
+
+def _literal(value: Any) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def replace_partition(
+    spark: SparkSession, df: DataFrame, path: str, part_cols: Sequence[str], value: Mapping[str, Any]
+) -> None:
+    """Replace exactly one partition of the partitioned Parquet output at ``path``.
+
+    The output is registered as a catalog table over ``path`` and overwritten
+    with a static partition spec, so the partition is replaced by ``df``'s rows
+    even when there are none (an old copy does not survive), and no other
+    partition is touched. ``df`` holds the partition columns too. A NULL value
+    cannot be named statically; that partition is replaced by dynamic overwrite.
+    """
+    if any(value[c] is None for c in part_cols):
+        write_partitions(df, path, part_cols)
+        return
+    data_cols = [c for c in df.columns if c not in part_cols]
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    table = f"starskew_output_{source_tag(path)}"
+    ddl = ", ".join(f"`{c}` {fields[c]}" for c in [*data_cols, *part_cols])
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
+        f"PARTITIONED BY ({', '.join(f'`{c}`' for c in part_cols)}) LOCATION '{path}'"
+    )
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    view = f"starskew_rows_{run_id()}"
+    df.select(*data_cols).createOrReplaceTempView(view)
+    try:
+        static = ", ".join(f"`{c}` = {_literal(value[c])}" for c in part_cols)
+        cols = ", ".join(f"`{c}`" for c in data_cols)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({static}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)

@@ -91,3 +91,18 @@ def test_enrichment_by_partition_counts_rows_in_and_out(spark):
         # Two of five rows carry key "a", which two dimension rows hold.
         assert (r["fact_rows"], r["enriched_rows"]) == (5, 7)
         assert r["fanout"] == 7 / 5
+
+
+def test_rerun_replaces_exactly_one_partition(spark, scratch):
+    from starskew.plans.backfill import rerun_partition
+
+    fact, dims, spec = _fixture(spark)
+    path = f"{scratch}/rerun"
+    backfill(fact, dims, spec, ["y", "m"], path, keep=["id"])
+    rerun_partition(spark, fact, dims, spec, ["y", "m"], path, {"y": 2026, "m": 2}, keep=["id"])
+    assert spark.read.parquet(path).count() == 15
+    # The partition is gone from the fact now; its output copy must go too.
+    shrunk = fact.where("m IS NULL OR m <> 2")
+    rerun_partition(spark, shrunk, dims, spec, ["y", "m"], path, {"y": 2026, "m": 2}, keep=["id"])
+    out = spark.read.parquet(path)
+    assert out.where("m = 2").count() == 0 and out.count() == 10
