@@ -119,9 +119,9 @@ def replace_partition(
     """Replace exactly one partition of the partitioned Parquet output at ``path``.
 
     The output is registered as a catalog table over ``path`` and overwritten
-    with a static partition spec, so the partition is replaced by ``df``'s rows
-    even when there are none (an old copy does not survive), and no other
-    partition is touched. ``df`` holds the partition columns too. A NULL value
+    with a static partition spec: Spark deletes that partition's folder and
+    writes ``df``'s rows, even when there are none (an old copy does not
+    survive), and no other partition is touched. ``df`` holds the partition columns too. A NULL value
     cannot be named statically; that partition is replaced by dynamic overwrite.
     """
     if any(value[c] is None for c in part_cols):
@@ -135,7 +135,6 @@ def replace_partition(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
         f"PARTITIONED BY ({', '.join(f'`{c}`' for c in part_cols)}) LOCATION '{path}'"
     )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     view = f"starskew_rows_{run_id()}"
     df.select(*data_cols).createOrReplaceTempView(view)
     try:

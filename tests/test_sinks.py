@@ -106,3 +106,13 @@ def test_rerun_replaces_exactly_one_partition(spark, scratch):
     rerun_partition(spark, shrunk, dims, spec, ["y", "m"], path, {"y": 2026, "m": 2}, keep=["id"])
     out = spark.read.parquet(path)
     assert out.where("m = 2").count() == 0 and out.count() == 10
+
+
+def test_rerun_into_a_new_output(spark, scratch):
+    from starskew.plans.backfill import rerun_partition
+
+    fact, dims, spec = _fixture(spark)
+    path = f"{scratch}/fresh"
+    rerun_partition(spark, fact, dims, spec, ["y", "m"], path, {"y": 2026, "m": 1}, keep=["id"])
+    out = spark.read.parquet(path)
+    assert out.count() == 5 and out.select("m").distinct().collect()[0]["m"] == 1
