@@ -68,3 +68,17 @@ def test_value_counts_sum_to_rows(spark, tables):
     n = partitions.newest_partition_rows(spark, tables).count()
     counts = keys.key_frequencies(spark, tables).groupBy("column_name").sum("row_count").collect()
     assert {r[1] for r in counts} == {n}
+
+
+def test_command_line_names_every_job_once():
+    from starskew.jobs.catalog import JOBS
+
+    assert len(set(JOBS.values())) == len(JOBS)
+    assert all(callable(job) for job in JOBS.values())
+
+
+def test_command_line_writes_a_result(spark, tables, scratch):
+    from starskew.__main__ import main
+
+    main(["newest-partition", tables, "--output", f"{scratch}/latest"])
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/latest").collect()] == [(2026, 12)]
