@@ -109,7 +109,7 @@ class JoinSpec:
         Raises ``SpecError`` naming every rejected row, so a bad sheet stops the
         enrichment before any fact data is read.
         """
-        rows = sorted(_checked_spec(spec_df).limit(MAX_SPEC_ROWS + 1).collect(), key=lambda r: r["spec_row"])
+        rows = sorted(_checked_spec(spec_df).collect(), key=lambda r: r["spec_row"])
         _check_sheet(rows)
         rejected = [r for r in rows if r["status"] == "rejected"]
         if rejected:
@@ -205,9 +205,13 @@ def _check_sheet(rows: Sequence) -> None:
 
 
 def _checked_spec(spec_df: DataFrame) -> DataFrame:
-    """The normalized sheet with ``status``, ``reason`` and the count of base tables."""
-    n = normalized_spec(spec_df)
-    # A sheet holds at most MAX_SPEC_ROWS rows, so windows over all of it are cheap.
+    """The normalized sheet with ``status``, ``reason`` and the count of base tables.
+
+    At most ``MAX_SPEC_ROWS + 1`` rows go in (one more than allowed, so an
+    oversized sheet is still detected), so the windows over the whole sheet
+    stay small whatever table is passed.
+    """
+    n = normalized_spec(spec_df).limit(MAX_SPEC_ROWS + 1)
     whole = Window.partitionBy()
     n = n.withColumn("__base", F.max("base_table").over(whole)).withColumn(
         "__bases", F.size(F.collect_set("base_table").over(whole))
@@ -254,7 +258,7 @@ def validate_join_spec(spec_df: DataFrame) -> DataFrame:
     join_alias, join_table, final_select_column, output_name, status, reason.
     """
     checked = _checked_spec(spec_df)
-    _check_sheet(checked.select("__bases").limit(MAX_SPEC_ROWS + 1).collect())
+    _check_sheet(checked.select("__bases").collect())
     return checked.orderBy("spec_row").select(
         "join_alias", "join_table", "final_select_column", "output_name", "status", "reason"
     )

@@ -143,3 +143,20 @@ def test_filter_must_name_dimension_columns(spark):
     fact = spark.createDataFrame([("a", "b", "x")], "k1 string, k2 string, tag string")
     with pytest.raises(SpecError):
         star_join(fact, _dims(spark, [], [("b", "m1")]), spec)
+
+
+def test_oversized_sheet_is_refused(spark):
+    from pyspark.sql import functions as F
+
+    from starskew.plans.spec import MAX_SPEC_ROWS
+
+    big = spark.range(MAX_SPEC_ROWS + 5).select(
+        F.lit("fact").alias("base_table"), F.lit("LEFT").alias("join_type"), F.lit("d").alias("join_table"),
+        F.lit("k").alias("join_column_source"), F.lit("k").alias("join_column_target"),
+        F.concat(F.lit("a"), F.col("id").cast("string")).alias("final_select_column"),
+        F.lit(None).cast("string").alias("filter_join"),
+    )
+    with pytest.raises(SpecError):
+        JoinSpec.from_dataframe(big)
+    with pytest.raises(SpecError):
+        validate_join_spec(big)
