@@ -179,6 +179,39 @@ def _hot_keys(left: DataFrame, left_keys: Sequence[str], policy: JoinPolicy, key
     )
 
 
+def _outer_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    how: str,
+    policy: JoinPolicy,
+    right_condition: str | None,
+    key_counts: DataFrame | None,
+    right_small: bool | None,
+) -> DataFrame:
+    """A right or full join as a skew-safe join plus the unmatched right rows.
+
+    Right = inner join; full = left join; both then add each right row that no
+    left key meets (or whose condition fails), with NULL left columns. The
+    unmatched rows come from an anti join against the left's *distinct* keys,
+    which a map-side-combined aggregate keeps small however hot a key is.
+    """
+    matched = keyed_join(
+        left, right, left_keys, right_keys, "inner" if how == "right" else "left", policy,
+        right_condition, key_counts, right_small,
+    )
+    seen = left.select(*[F.col(k).alias(f"__seen{i}") for i, k in enumerate(left_keys)]).distinct()
+    cond = keys_match([right[k] for k in right_keys], [seen[f"__seen{i}"] for i in range(len(left_keys))], policy.null_match)
+    if right_condition is not None:
+        cond = cond & right[right_condition]
+    unmatched = right.join(seen, cond, "left_anti")
+    padded = unmatched.select(
+        *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left.columns], *right.columns
+    )
+    return matched.unionByName(padded)
+
+
 def keyed_join(
     left: DataFrame,
     right: DataFrame,
@@ -201,6 +234,8 @@ def keyed_join(
     passes the result of an earlier size probe (``small_sides``); without it the
     right side is probed here.
     """
+    if how in ("right", "full") and not left.isStreaming:
+        return _outer_join(left, right, left_keys, right_keys, how, policy, right_condition, key_counts, right_small)
     cond = keys_match([left[k] for k in left_keys], [right[k] for k in right_keys], policy.null_match)
     if right_condition is not None:
         cond = cond & right[right_condition]

@@ -127,3 +127,22 @@ def test_sentinel_salting_never_duplicates_rows(spark):
     policy = JoinPolicy(broadcast_max_rows=0, hot_key_rows=3, max_salt=4, null_match="sentinel")
     out = keyed_join(fact, dim, ["k"], ["dk"], "left", policy).collect()
     assert len(out) == 40 and all(r["v"] == "n" for r in out)
+
+
+def test_outer_joins_equal_spark_native_on_random_keys(spark):
+    import random
+
+    from starskew.functions.keys import keys_match
+
+    rng = random.Random(21)
+    pool = [None, "a", "b", "MISSING", ""]
+    fact = spark.createDataFrame([(i, rng.choice(pool)) for i in range(60)], "id int, k string")
+    dim = spark.createDataFrame(
+        [(rng.choice(pool + ["zz"]), f"v{i}", rng.choice([True, False, None])) for i in range(12)],
+        "dk string, v string, ok boolean",
+    ).selectExpr("dk", "v", "coalesce(ok, false) AS ok")
+    for how in ("right", "full"):
+        native = fact.join(dim, keys_match([fact["k"]], [dim["dk"]]) & dim["ok"], how)
+        for policy in POLICIES:
+            ours = keyed_join(fact, dim, ["k"], ["dk"], how, policy, right_condition="ok")
+            assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, native.collect())), (how, policy)
