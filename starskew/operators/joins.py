@@ -9,8 +9,12 @@
    rows are spread over several salt buckets by a content hash and the few
    matching right rows are copied once per bucket. A key holding a third of all
    rows is then split over many tasks instead of landing in one.
-3. A plain shuffle join for right and full joins, where copying right rows would
-   duplicate unmatched ones; adaptive execution still splits skewed partitions.
+3. Right and full joins become an inner (or left) join of shape 1 or 2 plus
+   the right rows no left key meets, found against the left's distinct keys;
+   copying right rows for salt would otherwise duplicate unmatched ones.
+
+Streams join without salting (a micro-batch bounds any task), broadcasting
+only sides proven small.
 """
 
 from __future__ import annotations
