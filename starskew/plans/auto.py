@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from starskew.functions.stats import SKEW_THRESHOLD
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy
 from starskew.operators.profile import flagged_names, profile_keys
-from starskew.plans.enrich import Dimensions, skew_aware_join
+from starskew.plans.enrich import Dimensions, dimension_sizes, skew_aware_join
 from starskew.plans.spec import JoinSpec
 from starskew.sources.partitions import latest_partition_value, scan_partition
 
@@ -63,8 +64,13 @@ def auto_enrich(
     keys are flagged never changes the rows, only the plan.
     """
     spec = resolve_spec(spec)
-    value = latest_partition_value(fact, part_cols, order) if part_cols else {}
-    part = scan_partition(fact, value) if part_cols else fact
-    profile, hot = detect_hot_keys(part, spec, threshold)
-    result = skew_aware_join(part, dims, spec, hot, keep, policy)
+    # The dimension size probe reads no fact data, so it runs beside the
+    # partition lookup and the key profile.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        sizes = pool.submit(dimension_sizes, spec, dims, policy)
+        value = latest_partition_value(fact, part_cols, order) if part_cols else {}
+        part = scan_partition(fact, value) if part_cols else fact
+        profile, hot = detect_hot_keys(part, spec, threshold)
+        small = sizes.result()
+    result = skew_aware_join(part, dims, spec, hot, keep, policy, small=small)
     return EnrichmentRun(spec, value, profile, hot, result)

@@ -104,6 +104,15 @@ def _apply_prepared(
     return out.drop(*drop)
 
 
+def dimension_sizes(spec: JoinSpec, dims: Dimensions, policy: JoinPolicy = DEFAULT_POLICY) -> dict[str, bool]:
+    """Whether each join's dimension side is proven small enough to broadcast.
+
+    One job over the dimensions only, so it may run while the fact is still
+    being examined; pass the result to ``skew_aware_join(small=...)``.
+    """
+    return _probe(spec, spec.joins, dims, policy)
+
+
 def _probe(spec: JoinSpec, joins: Sequence[SpecJoin], dims: Dimensions, policy: JoinPolicy) -> dict[str, bool]:
     """Whether each join's dimension side is proven small; one job for all of them."""
     prepared = [_prepare(spec, j, dims) for j in joins]
@@ -333,6 +342,7 @@ def skew_aware_join(
     keep: Sequence[str] = (),
     policy: JoinPolicy = DEFAULT_POLICY,
     materialize_lookup: bool = True,
+    small: dict[str, bool] | None = None,
 ) -> DataFrame:
     """Enrich ``fact`` like ``star_join``, routing joins on ``hot_keys`` through a lookup.
 
@@ -346,7 +356,8 @@ def skew_aware_join(
     if not _rewrite_applies(spec, hot_keys):
         return star_join(fact, dims, spec, keep, policy)
     base = _fact_frame(fact, spec, keep)
-    small = _probe(spec, spec.joins, dims, policy)
+    if small is None:
+        small = dimension_sizes(spec, dims, policy)
     lookup = _lookup_frame(base, dims, spec, hot_keys, policy, materialize_lookup, small)
     return _join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy, small)
 
