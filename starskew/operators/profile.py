@@ -247,6 +247,28 @@ def profile_keys(
     return with_skew(summary, threshold)
 
 
+def skew_flags(
+    df: DataFrame, cols: Sequence[str], threshold: float = SKEW_THRESHOLD, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Only what the skew flag needs: count, exact quartiles, max, skewness, flag.
+
+    Skips the mean and deviation (a second pass over the counts), for routing
+    decisions that read nothing else. Same rows and values as ``profile_keys``
+    for the columns it returns.
+    """
+    keys = [*group_cols, "column_name"]
+    codes = key_codes(df, cols, keep=group_cols)
+    counts = materialize(value_counts(codes, cols, group_cols, "long"))
+    stats = counts.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("count"), F.max("value").alias("max"))
+    out = join_on_keys(stats, exact_quantiles(counts, keys), keys, "left", broadcast=True)
+    if not group_cols:
+        out = _column_frame(df, cols).join(F.broadcast(out), ["column_name"], "left").withColumn(
+            "count", F.coalesce(F.col("count"), F.lit(0).cast("long"))
+        )
+    out = out.select(*keys, "count", "p25", "p50", "p75", "max")
+    return with_skew(out, threshold)
+
+
 def profile_counts(counts: DataFrame, cols: Sequence[str], threshold: float = SKEW_THRESHOLD) -> DataFrame:
     """The key profile from precomputed ``(column_name, value, cnt)`` code counts.
 

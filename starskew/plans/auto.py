@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starskew.functions.stats import SKEW_THRESHOLD
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy
-from starskew.operators.profile import flagged_names, profile_keys
+from starskew.operators.profile import flagged_names, skew_flags
 from starskew.plans.enrich import Dimensions, dimension_sizes, skew_aware_join
 from starskew.plans.spec import JoinSpec
 from starskew.sources.partitions import latest_partition_value, scan_partition
@@ -38,10 +38,12 @@ def detect_hot_keys(
 ) -> tuple[DataFrame, list[str]]:
     """Profile the specification's fact keys on ``part`` and name the flagged ones.
 
-    Quartiles are exact, so the routing is reproducible. Only the flagged names
-    (at most one short row per key) reach the driver.
+    Quartiles are exact, so the routing is reproducible. The profile holds
+    count, quartiles, max, skewness and flag per key (``profile_keys`` adds the
+    mean and deviation). Only the flagged names (at most one short row per key)
+    reach the driver.
     """
-    profile = profile_keys(part, list(spec.source_columns), threshold)
+    profile = skew_flags(part, list(spec.source_columns), threshold)
     return profile, flagged_names(profile)
 
 

@@ -106,3 +106,18 @@ def test_profile_skips_nothing_but_the_requested_columns(spark):
     df = spark.createDataFrame([("a", "b", 1)], "x string, y string, row_id long")
     names = sorted(r["column_name"] for r in profile_keys(df, ["x", "y"]).collect())
     assert names == ["x", "y"]
+
+
+def test_skew_flags_agree_with_full_profile(spark):
+    from starskew.operators.profile import skew_flags
+
+    rng = random.Random(9)
+    df = spark.createDataFrame(
+        [(rng.choice(["a", "b", None, "c"]), rng.choice(["x"] * 5 + ["y"])) for _ in range(300)], "k1 string, k2 string"
+    )
+    cols = ["column_name", "count", "p25", "p50", "p75", "max", "iqr_skewness", "is_skewed"]
+    full = {r["column_name"]: tuple(r[c] for c in cols) for r in profile_keys(df, ["k1", "k2"]).collect()}
+    light = {r["column_name"]: tuple(r[c] for c in cols) for r in skew_flags(df, ["k1", "k2"]).collect()}
+    assert full == light
+    empty = skew_flags(spark.createDataFrame([], "k string"), ["k"]).first()
+    assert (empty["count"], empty["is_skewed"]) == (0, False)
