@@ -16,10 +16,30 @@ from pyspark.sql import functions as F
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, hot_key_counts, keyed_join, salt_buckets, small_sides
 from starskew.plans.enrich import Dimensions, build_key_lookup, lookup_keys, star_join
 from starskew.plans.spec import JoinSpec, SpecJoin
+from starskew.sinks.storage import materialize
 
 
-def _key_counts(fact: DataFrame, join: SpecJoin) -> DataFrame:
-    return fact.groupBy(*join.source_keys).agg(F.count(F.lit(1)).alias("__rows"))
+def _key_counts_by_join(fact: DataFrame, spec: JoinSpec) -> dict[str, DataFrame]:
+    """``(source keys..., __rows)`` per join, all counted in one pass and written once.
+
+    One grouping-sets aggregate over the fact covers every join's key set
+    (joins sharing keys share a set), so the reports read the fact once
+    instead of once per join.
+    """
+    unique = list(dict.fromkeys(tuple(j.source_keys) for j in spec.joins))
+    if not unique:
+        return {}
+    cols = list(dict.fromkeys(c for s in unique for c in s))
+    grouped = materialize(
+        fact.select(*cols)
+        .groupingSets([list(s) for s in unique], *cols)
+        .agg(F.count(F.lit(1)).alias("__rows"), F.grouping_id().alias("__gid"))
+    )
+    out = {}
+    for j in spec.joins:
+        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in j.source_keys)
+        out[j.alias] = grouped.where(F.col("__gid") == F.lit(gid)).select(*j.source_keys, "__rows")
+    return out
 
 
 def _key_text(cols: Sequence[str]) -> F.Column:
@@ -59,8 +79,9 @@ def enrichment_match_rates(
 ) -> DataFrame:
     """Share of fact rows finding at least one dimension row, per join."""
     frames = []
+    counts = _key_counts_by_join(fact, spec)
     for join, (dk, keys, small) in zip(spec.joins, _distinct_dimension_keys(spec, dims, policy)):
-        kc = _key_counts(fact, join)
+        kc = counts[join.alias]
         matched = keyed_join(kc, dk, list(join.source_keys), keys, "left_semi", policy, right_small=small)
         a = kc.agg(F.sum("__rows").alias("fact_rows")).select(
             F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"), F.lit(0).cast("long").alias("matched_rows")
@@ -86,8 +107,9 @@ def orphan_key_report(
 ) -> DataFrame:
     """Fact key values with no dimension row (after the filter), per join, with row counts."""
     frames = []
+    counts = _key_counts_by_join(fact, spec)
     for join, (dk, keys, small) in zip(spec.joins, _distinct_dimension_keys(spec, dims, policy)):
-        kc = _key_counts(fact, join)
+        kc = counts[join.alias]
         orphans = keyed_join(kc, dk, list(join.source_keys), keys, "left_anti", policy, right_small=small)
         frames.append(
             orphans.select(
@@ -132,8 +154,9 @@ def join_fanout_report(
         dk, keys = _dimension_keys(spec, join, dims)
         counted.append((dk.groupBy(*keys).agg(F.count(F.lit(1)).alias("__m")), keys))
     flags = small_sides([dm for dm, _ in counted], policy)
+    key_counts = _key_counts_by_join(fact, spec)
     for join, (dm, keys), small in zip(spec.joins, counted, flags):
-        kc = _key_counts(fact, join)
+        kc = key_counts[join.alias]
         paired = keyed_join(kc, dm, list(join.source_keys), keys, "left", policy, right_small=small)
         n, m = F.col("__rows"), F.coalesce(F.col("__m"), F.lit(0))
         per_key = {
