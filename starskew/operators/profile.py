@@ -256,16 +256,23 @@ def skew_flags(
     decisions that read nothing else. Same rows and values as ``profile_keys``
     for the columns it returns.
     """
-    keys = [*group_cols, "column_name"]
     codes = key_codes(df, cols, keep=group_cols)
     counts = materialize(value_counts(codes, cols, group_cols, "long"))
+    return flags_from_code_counts(counts, cols, threshold, group_cols)
+
+
+def flags_from_code_counts(
+    counts: DataFrame, cols: Sequence[str], threshold: float = SKEW_THRESHOLD, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """``skew_flags`` from ``(group..., column_name, value, cnt)`` hash-code counts."""
+    keys = [*group_cols, "column_name"]
     stats = counts.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("count"), F.max("value").alias("max"))
     out = join_on_keys(stats, exact_quantiles(counts, keys), keys, "left", broadcast=True)
     if not group_cols:
-        out = _column_frame(df, cols).join(F.broadcast(out), ["column_name"], "left").withColumn(
+        out = _column_frame(counts, cols).join(F.broadcast(out), ["column_name"], "left").withColumn(
             "count", F.coalesce(F.col("count"), F.lit(0).cast("long"))
         )
-    out = out.select(*keys, "count", "p25", "p50", "p75", "max")
+    out = out.select(*keys, "count", F.col("p25").cast("long"), F.col("p50").cast("long"), F.col("p75").cast("long"), F.col("max").cast("long"))
     return with_skew(out, threshold)
 
 

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starskew.functions.keys import MISSING, fill_missing
-from starskew.operators.profile import profile_keys, top_share, value_counts
+from starskew.functions.keys import MISSING, fill_missing, hash_code
+from starskew.operators.profile import flags_from_code_counts, profile_keys, top_share, value_counts
+from starskew.sinks.storage import materialize
 
 # Spread of the first round of a top-k: candidates are ranked within this many
 # hash buckets of values, so no single task orders all values of a column.
@@ -69,9 +71,24 @@ def hot_key_values(df: DataFrame, cols: Sequence[str], k: int = 3) -> DataFrame:
 
 
 def skew_flag_vs_frequency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The hash-quartile skew flag beside each key's real top-value share."""
-    profile = profile_keys(df, cols).select("column_name", "iqr_skewness", "is_skewed")
-    return top_share(df, cols).join(F.broadcast(profile), ["column_name"], "right").select(
+    """The hash-quartile skew flag beside each key's real top-value share.
+
+    For text keys one scan serves both: the value counts give the shares, and
+    since a code is a function of its value, summing them by code gives the
+    code counts behind the flag.
+    """
+    if all(isinstance(df.schema[c].dataType, T.StringType) for c in cols):
+        values = materialize(value_counts(df, cols))
+        shares = values.groupBy("column_name").agg((F.max("cnt") / F.sum("cnt")).alias("top_share"))
+        codes = values.groupBy("column_name", hash_code("value").alias("value")).agg(
+            F.sum("cnt").cast("long").alias("cnt")
+        )
+        flags = flags_from_code_counts(codes, cols)
+    else:
+        shares = top_share(df, cols)
+        flags = profile_keys(df, cols)
+    flags = flags.select("column_name", "iqr_skewness", "is_skewed")
+    return shares.join(F.broadcast(flags), ["column_name"], "right").select(
         "column_name", "top_share", "iqr_skewness", "is_skewed"
     )
 
