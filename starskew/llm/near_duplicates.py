@@ -53,9 +53,10 @@ class SketchBands:
     """Sizes of parity sketches for sets that may reach ``percent`` similarity.
 
     Sets of similar size share a band. If two sets of a band are similar enough,
-    they differ in at most ``differences`` shingles. Each difference changes one
-    bit of the sketches, so with more blocks than differences some block of 64
-    bits stays equal.
+    they differ in a bounded number of shingles. A sketch deals a set's shingle
+    hashes to blocks and keeps the XOR of each block, the parity of every bit. A
+    difference changes one block, so with more blocks than differences some block
+    stays equal.
     """
 
     percent: int
@@ -76,7 +77,7 @@ class SketchBands:
         """(set position, key) for each block of each set's sketches.
 
         A set near the next band also gets a sketch of that band's size, to meet
-        larger partners. Blocks without a bit say nothing and are left out, unless
+        larger partners. Blocks without a shingle say nothing and are left out, unless
         a set has more of them than the spare blocks make up for.
         """
         edges, sizes = self.edges, np.diff(starts)
@@ -92,9 +93,9 @@ class SketchBands:
         offsets, lengths = np.append(0, np.cumsum(blocks)), sizes[sets]
         sketch = np.repeat(np.arange(len(sets)), lengths)
         taken = np.arange(len(sketch)) - np.repeat(np.cumsum(lengths) - lengths - starts[:-1][sets], lengths)
-        bits = mix(shingles[taken]) % (64 * blocks[sketch]).astype(np.uint64)
+        block = mix(shingles[taken]) % blocks[sketch].astype(np.uint64)
         values = np.zeros(offsets[-1], np.uint64)
-        np.bitwise_xor.at(values, offsets[sketch] + (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
+        np.bitwise_xor.at(values, offsets[sketch] + block.astype(np.int64), shingles[taken])
 
         of = np.repeat(np.arange(len(sets)), blocks)
         block = np.arange(len(of)) - offsets[of]
