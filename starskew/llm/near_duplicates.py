@@ -105,32 +105,53 @@ class SketchBands:
         return sets[of[told]], keys[told].view(np.int64)
 
 
-def link_sets(sets: list[np.ndarray], tiles: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect the similar sets of one group, as pairs of positions.
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each shingle hash modulo the sketch's width, flipped by each shingle there.
 
-    Sets are sorted arrays. Sets of one tile are compared with those of the
-    other, or with each other if there is only one tile. Sketches whose Hamming
-    distance is too large rule a pair out; the others are compared exactly,
-    unless links found before connect them already.
+    The Hamming distance of two sketches is at most the sets' symmetric
+    difference. The width is a power of two of at least four bits a shingle.
     """
-    bands, sizes = SketchBands(percent), np.array([len(one) for one in sets])
-    width = max(1, 1 << int(2 * sizes.max() // 64).bit_length())
-    sketches = np.zeros((len(sets), width), np.uint64)
-    for sketch, one in zip(sketches, sets, strict=True):
-        bits = mix(one) % np.uint64(64 * width)
-        np.bitwise_xor.at(sketch, (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
-    group, links, across = np.arange(len(sets)), [], tiles.min() != tiles.max()
-    for i in range(len(sets) - 1):
-        rest = np.arange(i + 1, len(sets))
-        rest = rest[(group[rest] != group[i]) & (not across or tiles[rest] != tiles[i])]
-        distance = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        for j in rest[distance <= bands.most_different(sizes[rest] + sizes[i])]:
-            if group[i] != group[j]:
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                    links.append((i, int(j)))
-                    group[group == group[j]] = group[i]
-    return links
+    width = 1 << int(len(shingles) * 4 // 64).bit_length()
+    bits = mix(shingles) % np.uint64(64 * width)
+    sketch = np.zeros(width, np.uint64)
+    np.bitwise_xor.at(sketch, (bits % np.uint64(width)).astype(np.int64), np.uint64(1) << (bits // np.uint64(width)))
+    return sketch.tobytes()
+
+
+def link_group(group: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that connect the similar sets of one group.
+
+    Sets of one tile are compared with those of the other, or with each other if
+    there is only one tile, unless links found before connect them already. Pairs
+    whose sketches differ too much are ruled out. With a column ``shingles`` the
+    others are compared exactly; without it they count as similar.
+    """
+    ids, sizes, tiles = (group[name].to_numpy() for name in ("set_id", "n_shingles", "tile"))
+    sketches = [np.frombuffer(one, np.uint64) for one in group["sketch"].to_pylist()]
+    width = min(map(len, sketches))
+    # A wide sketch folds into a narrower one, again by XOR.
+    folded = np.stack([np.bitwise_xor.reduce(one.reshape(-1, width), axis=0) for one in sketches])
+    sets = [np.frombuffer(one, np.uint64) for one in group["shingles"].to_pylist()] if "shingles" in group.column_names else None
+
+    def similar(i: int, j: int) -> bool:
+        if sets is None:
+            return True
+        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * common >= percent * (sizes[i] + sizes[j] - common)
+
+    most, known = SketchBands(percent).most_different, np.arange(len(ids))
+    links, across = [], tiles.min() != tiles.max()
+    for i in range(len(ids) - 1):
+        rest = np.arange(i + 1, len(ids))
+        rest = rest[(known[rest] != known[i]) & (not across or tiles[rest] != tiles[i])]
+        distance = np.bitwise_count(folded[rest] ^ folded[i]).sum(axis=1, dtype=np.int64)
+        distance = np.maximum(distance, np.abs(sizes[rest] - sizes[i]))
+        for j in rest[distance <= most(sizes[rest] + sizes[i])]:
+            if known[i] != known[j] and similar(i, j):
+                links.append((ids[i], ids[j]))
+                known[known == known[j]] = known[i]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
 def _neighbourhoods(documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -168,40 +189,23 @@ def _neighbourhoods(documents: DataFrame, size: int, percent: int) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(lead, "leader long, set_id long").distinct()
 
 
-def _links(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, b): links between set ids that connect whatever similar sets connect."""
-    pairs = materialize(_neighbourhoods(documents, size, percent))
-    members = pairs.unionByName(pairs.select("leader", F.col("leader").alias("set_id")).distinct())
-    involved = materialize(members.select("set_id").distinct())
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            shingles, starts = shingle_sets(batch["text"], size)
-            held = [np.sort(shingles[a:b]).tobytes() for a, b in zip(starts, starts[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(set_ids(shingles, starts)), pa.array(held, pa.binary())], names=["set_id", "shingles"]
-            )
-
-    wanted = F.broadcast(involved) if involved.count() <= BROADCAST_IDS else involved
-    sets = documents.mapInArrow(gather, "set_id long, shingles binary").join(wanted, "set_id", "left_semi")
-    sets = materialize(sets.dropDuplicates(["set_id"]))
+def _link_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links among the sets of each group of (leader, set_id).
 
+    A large group is cut into tiles, and every two tiles meet in a task of their own.
+    """
     counts = members.groupBy("leader").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    tile = F.pmod(F.xxhash64("set_id"), "tiles")
-    tiled = (
-        members.join(counts, "leader")
-        .withColumn("tile", tile)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-        .select("leader", "set_id", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    )
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    tiled = members.join(counts, "leader").withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles")).withColumn("other", others)
+    tiled = tiled.withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other")).drop("tiles", "other")
+    groups = tiled.join(sets, "set_id").groupBy("leader", "low", "high")
+    return groups.applyInArrow(lambda group: link_group(group, percent), "a long, b long")
 
-    def link(group: pa.Table) -> pa.Table:
-        ids = group["set_id"].to_numpy()
-        sets = [np.frombuffer(one, np.uint64) for one in group["shingles"].to_pylist()]
-        found = np.array(link_sets(sets, group["tile"].to_numpy(), percent), np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
-    return tiled.join(sets, "set_id").groupBy("leader", "low", "high").applyInArrow(link, "a long, b long")
+def _of_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each wanted set_id; a short list goes to the rows, a long one meets them by shuffle."""
+    short = wanted.count() <= BROADCAST_IDS
+    return rows.join(F.broadcast(wanted) if short else wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -222,12 +226,31 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
             shingles, starts = shingle_sets(batch["text"], size)
             sizes = np.diff(starts)
             ids = pa.array(set_ids(shingles, starts), mask=sizes == 0)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), ids], names=["doc_id", "n_shingles", "set_id"])
+            sketches = [parity_sketch(shingles[a:b]) for a, b in zip(starts, starts[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes), ids, pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "set_id", "sketch"],
+            )
 
-    roots = connected_components(_links(documents, size, percent))
-    rows = documents.mapInArrow(identify, "doc_id long, n_shingles long, set_id long")
-    rows = rows.join(roots.withColumnsRenamed({"vertex": "set_id"}), "set_id", "left")
-    rows = materialize(rows.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")))
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            shingles, starts = shingle_sets(batch["text"], size)
+            held = [np.sort(shingles[a:b]).tobytes() for a, b in zip(starts, starts[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(set_ids(shingles, starts)), pa.array(held, pa.binary())], names=["set_id", "shingles"]
+            )
+
+    rows = materialize(documents.mapInArrow(identify, "doc_id long, n_shingles long, set_id long, sketch binary"))
+    pairs = materialize(_neighbourhoods(documents, size, percent))
+    members = pairs.unionByName(pairs.select("leader", F.col("leader").alias("set_id")).distinct())
+    sketches = _of_sets(rows.drop("doc_id"), members.select("set_id").distinct())
+    # Sketches leave few sets to compare exactly, each in one candidate group.
+    candidates = connected_components(_link_members(members, sketches, percent)).toDF("set_id", "leader")
+    spelled = _of_sets(documents.mapInArrow(spell_out, "set_id long, shingles binary"), candidates.select("set_id"))
+    sets = _of_sets(rows.drop("doc_id"), candidates.select("set_id")).join(spelled, "set_id")
+    roots = connected_components(_link_members(candidates, sets, percent)).toDF("set_id", "root")
+
+    rows = rows.drop("sketch").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
