@@ -23,7 +23,7 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 # after it, or with all that follows up to the next white space.
 _PARTS = re.compile(rf"[{_SPACE}]*(?:[^\W_]+|[^{_SPACE}]+)|[{_SPACE}]+")
 # Distinct parts that a worker remembers before it starts afresh.
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 700_000
 
 
 class Encoder:
@@ -47,25 +47,29 @@ class Encoder:
         self._special = [token["content"] for token in settings.get("added_tokens", [])]
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
-
-    def __call__(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; a null text has none."""
-        if not text:
-            return b""
-        if not self._by_parts or any(special in text for special in self._special):
-            return self._encode([text])[0]
-        parts = _PARTS.findall(text)
-        known = self._known
-        new = [part for part in dict.fromkeys(parts) if part not in known]
+    def _learn(self, parts: list[str]) -> None:
+        """Remember the ids of new parts, encoded as the words of one text."""
+        found = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        ids, words = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids, np.int64)
+        cuts = (4 * np.searchsorted(words, np.arange(len(parts) + 1))).tolist()
+        self._known.update((part, ids[a:b]) for part, a, b in zip(parts, cuts, cuts[1:], strict=False))
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
+        whole = [bool(text) and (not self._by_parts or any(one in text for one in self._special)) for text in texts]
+        parts = [[] if alone else _PARTS.findall(text or "") for text, alone in zip(texts, whole, strict=True)]
+        met = set().union(*parts)
+        new = met.difference(self._known)
+        if len(self._known) + len(new) > REMEMBERED_PARTS:
+            self._known.clear()
+            new = met
         if new:
-            if len(known) + len(new) > REMEMBERED_PARTS:
-                known.clear()
-                new = list(dict.fromkeys(parts))
-            known.update(zip(new, self._encode(new), strict=True))
-        return b"".join([known[part] for part in parts])
+            self._learn(list(new))
+        encoded = [b"".join(map(self._known.__getitem__, one)) for one in parts]
+        for place in np.flatnonzero(whole):
+            ids = self._tokenizer.encode(texts[place], add_special_tokens=False).ids
+            encoded[place] = np.array(ids, "<u4").tobytes()
+        return encoded
 
 
 @lru_cache(maxsize=1)
@@ -96,7 +100,7 @@ def encode_in_order(documents: DataFrame, tokenizer: str, end_id: int) -> DataFr
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, total = _encoder(definition), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            ids = [encoder(text) + end for text in batch["text"].to_pylist()]
+            ids = [one + end for one in encoder(batch["text"].to_pylist())]
             counts = np.array([len(one) // 4 for one in ids], np.int64)
             before = total + np.cumsum(counts) - counts
             total += int(counts.sum())

@@ -16,6 +16,8 @@ from starskew.sinks.storage import materialize
 # Text in one group of documents; each group asks for the counts of its words.
 CHUNK_BYTES = 8 << 20
 _FILTER_BITS = 20
+# Words whose sums advance together, to bound a task's memory.
+_TOGETHER = 20_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Pieces:
             weights[piece] = weights.get(piece, 0.0) + 1 / (rank + 1)
         data = np.frombuffer(b"".join(weights), np.uint8)
         ends = np.cumsum([len(piece) for piece in weights])
-        hashes = SpanHasher(data)(np.append(0, ends[:-1]), ends)
+        hashes = SpanHasher(data).rough(np.append(0, ends[:-1]), ends)
         order = np.argsort(hashes)
         values = np.array(list(weights.values()))
         return cls(hashes[order], np.log10(values / values.sum())[order], max(map(len, weights)))
@@ -54,11 +56,15 @@ class Pieces:
     def score(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The log10 probability of each span, summed over all its segmentations.
 
-        The forward sums of all spans advance together, one byte at a time.
+        The forward sums of many spans advance together, one byte at a time.
         """
         hasher = SpanHasher(data)
         present = np.zeros(1 << _FILTER_BITS, bool)
         present[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        blocks = [slice(at, at + _TOGETHER) for at in range(0, len(starts), _TOGETHER)]
+        return np.concatenate([np.zeros(0), *(self._forward(hasher, present, starts[one], ends[one]) for one in blocks)])
+
+    def _forward(self, hasher: SpanHasher, present: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         lengths = ends - starts
         offset = np.append(0, np.cumsum(lengths + 1))  # one sum before each byte and one at the end
         at = np.arange(lengths.sum())
@@ -71,7 +77,7 @@ class Pieces:
             place, left, depth, span = place[kept], left[kept], depth[kept], span[kept]
             if not len(place):
                 break
-            hashes = hasher(place, place + size)
+            hashes = hasher.rough(place, place + size)
             maybe = np.flatnonzero(present[hashes >> np.uint64(64 - _FILTER_BITS)])
             row = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
             real = self.hashes[row] == hashes[maybe]

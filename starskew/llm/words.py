@@ -91,8 +91,12 @@ class SpanHasher:
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * _powers(size, False)[: len(data)], out=self._sums[1:])
 
+    def rough(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes that are as distinct but less evenly spread."""
+        return (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+        return mix(self.rough(starts, ends))
 
 
 @dataclass
