@@ -34,6 +34,16 @@ class Retail:
         self.tables = TableSet(spark, tables_dir)
         self.policy = policy
 
+    @classmethod
+    def checked(cls, spark: SparkSession, tables_dir: str) -> Retail:
+        """The tables after their join specification has passed its checks.
+
+        A rejected specification raises here, before any job reads the fact.
+        """
+        retail = cls(spark, tables_dir)
+        _ = retail.spec
+        return retail
+
     @property
     def fact(self) -> DataFrame:
         return self.tables[FACT_TABLE]

@@ -19,26 +19,26 @@ ENRICH_KEEP = ("txn_id", "line_no", "store_code", "product_code", "customer_code
 
 def plain_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every join of the specification applied to the latest partition in spec order."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return enrich.star_join(r.latest, r.dims, r.spec, policy=r.policy)
 
 
 def attributes_of_wide_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fully joined latest partition reduced to the specification's outputs."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     wide = enrich.star_join_wide(r.latest, r.dims, r.spec, r.policy)
     return enrich.select_attributes(wide, r.spec)
 
 
 def hot_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot-key joins resolved once per distinct hot-key combination of the latest partition."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return enrich.build_key_lookup(r.latest, r.dims, r.spec, HOT_KEYS, r.policy)
 
 
 def lookup_joined_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot-key lookup attached to every latest-partition row by one left join."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     lookup = enrich.build_key_lookup(r.latest, r.dims, r.spec, HOT_KEYS, r.policy)
     keys = enrich.lookup_keys(r.spec, HOT_KEYS)
     return enrich.join_back(r.latest, lookup, keys, "left", r.policy, keep=("txn_id", "line_no"))
@@ -46,44 +46,44 @@ def lookup_joined_back(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skew_aware_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest partition enriched with store, customer and promo joins routed through the lookup."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return enrich.skew_aware_join(r.latest, r.dims, r.spec, HOT_KEYS, policy=r.policy)
 
 
 def skew_aware_inner_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The skew-aware enrichment with every join made inner."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return enrich.skew_aware_join(r.latest, r.dims, r.spec.with_join_type("inner"), HOT_KEYS, policy=r.policy)
 
 
 def skew_aware_sentinel_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The skew-aware enrichment with NULL keys read as MISSING on both sides."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     policy = r.policy.with_null_match("sentinel")
     return enrich.skew_aware_join(r.latest, r.dims, r.spec, HOT_KEYS, policy=policy)
 
 
 def sentinel_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plain enrichment with NULL keys read as MISSING on both sides."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return enrich.star_join(r.latest, r.dims, r.spec, policy=r.policy.with_null_match("sentinel"))
 
 
 def enrichment_with_fact_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The automatic enrichment keeping receipt ids, keys and amount beside the attributes."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return auto_enrich(r.fact, r.dims, r.spec, PARTITION_COLUMNS, keep=ENRICH_KEEP, policy=r.policy).result
 
 
 def lexical_latest_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enrichment of the partition whose name sorts last as text."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return auto_enrich(r.fact, r.dims, r.spec, PARTITION_COLUMNS, policy=r.policy, order="lexical").result
 
 
 def detected_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names of the specification's fact keys flagged as skewed on the latest partition."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     profile, _ = detect_hot_keys(r.latest, r.spec)
     return profile.where("is_skewed").select("column_name")
 
@@ -93,7 +93,7 @@ def rewrite_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The rewrite routes the detected hot keys. Empty when the rewrite is right.
     """
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     _, hot = detect_hot_keys(r.latest, r.spec)
     plain = enrich.star_join(r.latest, r.dims, r.spec, policy=r.policy)
     rewrite = enrich.skew_aware_join(r.latest, r.dims, r.spec, hot, policy=r.policy)
@@ -102,7 +102,7 @@ def rewrite_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of the hot-key lookup against the latest partition."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return lookup_size_report(r.latest, r.dims, r.spec, HOT_KEYS, r.policy)
 
 
@@ -120,7 +120,7 @@ def enrich_latest_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     The result is written as table ``final_opti_pos`` in a database of this run
     and returned from that table.
     """
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     run = auto_enrich(r.fact, r.dims, r.spec, PARTITION_COLUMNS, policy=r.policy)
     db = _fresh_database(r, "enrich_latest_partition")
     name = StageNames.for_fact(r.spec.base_table, db).result
@@ -134,12 +134,12 @@ def saved_enrichment_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     Hot keys are the detected ones. The lookup is built once and both saved and
     joined back from that copy.
     """
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     spec = r.spec
     part = scan_partition(r.fact, latest_partition_value(r.fact, PARTITION_COLUMNS))
     _, hot = detect_hot_keys(part, spec)
     lookup, result = enrich.skew_aware_stages(part, r.dims, spec, hot, policy=r.policy)
-    if lookup is None:
+    if lookup is None and enrich.lookup_keys(spec, hot):
         lookup = enrich.build_key_lookup(part, r.dims, spec, hot, r.policy)
     db = _fresh_database(r, "saved_enrichment_stages")
     names = materialize_stages(spark, lookup, enrich.lookup_keys(spec, hot), result, spec.base_table, database=db)

@@ -56,7 +56,7 @@ def combined_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_text_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per specification key: NULL rows and literal MISSING rows."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return reports.sentinel_value_conflicts(r.latest, list(r.spec.source_columns))
 
 

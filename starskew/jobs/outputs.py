@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starskew.jobs.common import PARTITION_COLUMNS, Retail
 from starskew.jobs.sqltext import enrichment_sql
-from starskew.plans.backfill import backfill, enrich_new_partitions, rerun_partition
+from starskew.plans.backfill import backfill, enrich_new_partitions, in_partitions, rerun_partition
 from starskew.sources.partitions import partition_predicate
 
 _IDS = ("txn_id", "line_no")
@@ -16,36 +16,37 @@ _IDS = ("txn_id", "line_no")
 RERUN_PARTITION = {"load_year": 2026, "load_month": 11}
 
 
-def _read_output(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    out = spark.read.parquet(path)
+def _read_output(r: Retail, path: str, names: list[str]) -> DataFrame:
+    """The output's rows, without partitions that have left the fact."""
+    out = in_partitions(r.spark.read.parquet(path), r.fact, PARTITION_COLUMNS)
     return out.select(*_IDS, *PARTITION_COLUMNS, *names)
 
 
 def enrich_every_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill: every partition enriched and written partitioned like the fact."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     spec = r.spec  # validated before the fact is read
     path = r.output_path("enrich_every_partition")
     backfill(r.fact, r.dims, spec, PARTITION_COLUMNS, path, keep=_IDS, policy=r.policy)
-    return _read_output(spark, path, spec.output_names)
+    return _read_output(r, path, spec.output_names)
 
 
 def enrich_pending_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich only partitions not yet complete in the output, then return the whole output."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     spec = r.spec
     path = r.output_path("enrich_pending_partitions")
     enrich_new_partitions(spark, r.fact, r.dims, spec, PARTITION_COLUMNS, path, keep=_IDS, policy=r.policy)
-    return _read_output(spark, path, spec.output_names)
+    return _read_output(r, path, spec.output_names)
 
 
 def enrich_one_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-enrich one named partition, replacing only that partition of the output."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     spec = r.spec
     path = r.output_path("enrich_one_partition")
-    rerun_partition(spark, r.fact, r.dims, spec, PARTITION_COLUMNS, path, RERUN_PARTITION, keep=_IDS, policy=r.policy)
-    out = spark.read.parquet(path).where(partition_predicate(RERUN_PARTITION))
+    schema = rerun_partition(spark, r.fact, r.dims, spec, PARTITION_COLUMNS, path, RERUN_PARTITION, keep=_IDS, policy=r.policy)
+    out = spark.read.schema(schema).parquet(path).where(partition_predicate(RERUN_PARTITION))
     return out.select(*[F.col(n) for n in spec.output_names])
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +20,16 @@ HOT_KEY_SHARE = 0.01
 def hot_key_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per join, the latest partition's keys holding more than 1% of its rows,
     with the salt buckets a shuffled join would split them into."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     spec = r.spec
     part = r.latest
-    rows = part.count()
-    policy = replace(r.policy, hot_key_rows=max(1, math.ceil(rows * HOT_KEY_SHARE)))
-    return reports.hot_key_split_plan(part, spec, policy)
+    least = max(1, math.ceil(part.count() * HOT_KEY_SHARE))
+    return reports.hot_key_split_plan(part, spec, r.policy, least)
 
 
 def partition_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows and enriched rows of every partition, with their ratio."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     spec = r.spec
     return reports.enrichment_by_partition(r.fact, r.dims, spec, PARTITION_COLUMNS, r.policy)
 
@@ -44,25 +42,25 @@ def join_spec_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per join, the share of latest-partition rows finding a dimension row."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return reports.enrichment_match_rates(r.latest, r.dims, r.spec, r.policy)
 
 
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per join, fact key values with no dimension row, with row counts."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return reports.orphan_key_report(r.latest, r.dims, r.spec, r.policy)
 
 
 def repeated_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per join, dimension key values held by several eligible rows."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return reports.dimension_duplicate_keys(r.dims, r.spec)
 
 
 def join_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per join, rows added to the latest partition by repeated dimension keys."""
-    r = Retail(spark, tables_dir)
+    r = Retail.checked(spark, tables_dir)
     return reports.join_fanout_report(r.latest, r.dims, r.spec, r.policy)
 
 
@@ -140,7 +138,7 @@ HOT_KEY_SPLITS_SQL = f"""
 WITH f AS ({LATEST_FACT}),
 t AS (SELECT greatest(1, CAST(ceil(count(*) * 0.01) AS BIGINT)) AS hot FROM f),
 c AS ({" UNION ALL ".join(f"SELECT '{a}' AS join_alias, {s} AS key_value, count(*) AS row_count FROM f GROUP BY {s}" for a, _, s, _, _ in _JOINS)})
-SELECT join_alias, key_value, row_count, CAST(least(4096, ceil(row_count / t.hot)) AS INTEGER) AS salt_buckets
+SELECT join_alias, key_value, row_count, CAST(ceil(row_count / 1000000) AS INTEGER) AS salt_buckets
 FROM c, t WHERE row_count > t.hot
 """
 PARTITION_FANOUT_SQL = f"""

@@ -6,8 +6,8 @@
    and value bytes under the policy's limits). The large side is never shuffled.
 2. **Salted shuffle join** otherwise. Keys of the left side holding more rows
    than ``hot_key_rows`` are found with a map-side-combined count; their left
-   rows are spread over several salt buckets by a content hash and the few
-   matching right rows are copied once per bucket. A key holding a third of all
+   rows are spread over several salt buckets by their place in the source files
+   and the few matching right rows are copied once per bucket. A key holding a third of all
    rows is then split over many tasks instead of landing in one.
 3. Right and full joins become an inner (or left) join of shape 1 or 2 plus
    the right rows no left key meets, found against the left's distinct keys;
@@ -23,10 +23,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starskew.functions.keys import fill_missing, keys_match, row_fingerprint
+from starskew.functions.keys import fill_missing, keys_match
 from starskew.sinks.storage import materialize
 from starskew.sources.sampling import row_bytes
 
@@ -45,6 +46,9 @@ JOIN_TYPES = {
     "left anti": "left_anti",
 }
 
+# Column that tells equal rows apart while hot keys are split.
+ROW_PLACE = "__place"
+
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 _BROADCASTABLE = ("inner", "left", "left_semi", "left_anti")
 
@@ -55,17 +59,13 @@ class JoinPolicy:
 
     ``broadcast_max_rows`` / ``broadcast_max_bytes`` bound a side that may be
     broadcast. ``hot_key_rows`` is the row count above which a left key is
-    split, ``max_hot_keys`` how many of the largest such keys are salted (the
-    rest join unsalted, still exactly), and ``max_salt`` the most buckets one
-    key is split into. ``null_match`` is ``"safe"`` (NULL equals NULL) or
+    split, into buckets of about as many rows. ``null_match`` is ``"safe"`` (NULL equals NULL) or
     ``"sentinel"`` (NULL compared as the text MISSING).
     """
 
     broadcast_max_rows: int = 1_000_000
     broadcast_max_bytes: int = 128 * 1024 * 1024
     hot_key_rows: int = 1_000_000
-    max_hot_keys: int = 1_000
-    max_salt: int = 4_096
     salting: bool = True
     null_match: str = "safe"
 
@@ -160,24 +160,35 @@ def hot_key_counts(
 
 def salt_buckets(rows: F.Column, policy: JoinPolicy) -> F.Column:
     """Salt buckets for a key holding ``rows`` rows: about ``hot_key_rows`` rows each."""
-    return F.least(F.lit(policy.max_salt).cast("long"), F.ceil(rows / F.lit(policy.hot_key_rows)).cast("long"))
+    return F.ceil(rows / F.lit(policy.hot_key_rows)).cast("long")
+
+
+def with_row_place(df: DataFrame) -> DataFrame:
+    """Add a hash of each row's file and position, the same whenever a task runs again.
+
+    Equal rows get different values, so a hot key's rows spread evenly whatever
+    columns are carried. Rows that come from no file are written once first.
+    """
+    if ROW_PLACE in df.columns:
+        return df
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(ROW_PLACE)
+    try:
+        return df.select(*df.columns, place)
+    except AnalysisException:
+        return materialize(df).select(*df.columns, place)
 
 
 def _hot_keys(left: DataFrame, left_keys: Sequence[str], policy: JoinPolicy, key_counts: DataFrame | None):
-    """The largest left keys above ``hot_key_rows`` with their bucket counts.
+    """The left keys above ``hot_key_rows`` with their bucket counts.
 
-    At most ``max_hot_keys`` rows by construction, so broadcasting them is safe.
-    ``key_counts`` may supply precomputed ``(keys..., __rows)`` (see
+    They are read from a written table, whose size tells Spark whether to
+    broadcast them. ``key_counts`` may supply precomputed ``(keys..., __rows)`` (see
     ``hot_key_counts``); otherwise ``left`` is counted here.
     """
     if key_counts is None:
-        key_counts = hot_key_counts(left, [left_keys], policy, write=False)[0]
+        key_counts = hot_key_counts(left, [left_keys], policy)[0]
     buckets = salt_buckets(F.col("__rows"), policy)
-    hot = (
-        key_counts.where(F.col("__rows") > F.lit(policy.hot_key_rows))
-        .orderBy(F.desc("__rows"))
-        .limit(policy.max_hot_keys)
-    )
+    hot = key_counts.where(F.col("__rows") > F.lit(policy.hot_key_rows))
     return hot.select(
         *[F.col(k).alias(f"__hot{i}") for i, k in enumerate(left_keys)], buckets.alias("__buckets")
     )
@@ -250,13 +261,15 @@ def keyed_join(
     if how not in SALTABLE_JOINS or not policy.salting or left.isStreaming:
         return left.join(right, cond, how)
 
-    hot = F.broadcast(_hot_keys(left, left_keys, policy, key_counts))
+    kept = left.columns
+    left = with_row_place(left)
+    hot = _hot_keys(left, left_keys, policy, key_counts)
     hot_names = [f"__hot{i}" for i in range(len(left_keys))]
     left_hot = left.join(hot, keys_match([left[k] for k in left_keys], [F.col(h) for h in hot_names], policy.null_match), "left")
     left_salted = left_hot.withColumn(
         "__lsalt",
         F.when(F.col("__buckets").isNull(), F.lit(0).cast("long")).otherwise(
-            F.pmod(row_fingerprint(left.columns), F.col("__buckets"))
+            F.pmod(F.col(ROW_PLACE), F.col("__buckets"))
         ),
     ).drop("__buckets", *hot_names)
     right_hot = right.join(hot, keys_match([right[k] for k in right_keys], [F.col(h) for h in hot_names], policy.null_match), "left")
@@ -269,4 +282,4 @@ def keyed_join(
     if right_condition is not None:
         cond = cond & right_salted[right_condition]
     joined = left_salted.join(right_salted, cond, how)
-    return joined.drop("__lsalt", "__rsalt")
+    return joined.drop("__lsalt", "__rsalt", *({ROW_PLACE} - set(kept)))

@@ -69,12 +69,28 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def partition_states(fact: DataFrame, part_cols: Sequence[str]) -> DataFrame:
+    """Each partition with its row count and a checksum of the files it comes from.
+
+    Reads only the partition columns and file metadata. A partition whose rows
+    arrived late, went away or were rewritten gets another state. Rows that come
+    from no file are told apart by their count alone.
+    """
+    rows = F.count(F.lit(1)).alias("source_rows")
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+    try:
+        return fact.groupBy(*part_cols).agg(rows, F.sum(F.pmod(file, F.lit(1 << 31))).alias("source_files"))
+    except AnalysisException:
+        return fact.groupBy(*part_cols).agg(rows, F.lit(0).cast("long").alias("source_files"))
+
+
 def completed_partitions(spark: SparkSession, path: str, part_cols: Sequence[str]) -> list[tuple]:
-    """Partitions recorded as complete in the output at ``path``."""
+    """Partitions complete in the output at ``path``, each with the state it was enriched from."""
     markers = _read_or_none(spark, f"{path}/{COMPLETED_FOLDER}")
     if markers is None:
         return []
-    return [tuple(r) for r in markers.select(*part_cols).distinct().collect()]
+    state = F.max_by(F.struct("source_rows", "source_files"), "completed_at").alias("state")
+    return [tuple(r) for r in markers.groupBy(*part_cols).agg(state).select(*part_cols, "state.*").collect()]
 
 
 def enrich_new_partitions(
@@ -88,30 +104,32 @@ def enrich_new_partitions(
     policy: JoinPolicy = DEFAULT_POLICY,
     partitions_per_step: int = 12,
 ) -> list[tuple]:
-    """Enrich the fact partitions that ``path`` does not yet hold completely.
+    """Enrich the fact partitions that ``path`` does not yet hold as they are now.
 
     The partition list (metadata, one short row per partition) is compared with
-    the completion records. Pending partitions are enriched a few at a time;
+    the completion records; a partition that changed since then counts as
+    pending. A partition that left the fact stays in the output until a reader
+    leaves it out (``in_partitions``). Pending partitions are enriched a few at a time;
     each step first overwrites its partitions (so a step cut short by a failure
     leaves nothing that a rerun would duplicate) and only then records them as
-    complete. Complete partitions are never rewritten. Returns the partitions
+    complete. Unchanged partitions are never rewritten. Returns the partitions
     written by this run.
     """
     if partitions_per_step < 1:
         raise ValueError("partitions_per_step must be at least 1")
-    present = [tuple(r) for r in list_partitions(fact, part_cols).collect()]
+    present = [tuple(r) for r in partition_states(fact, part_cols).sort(*part_cols).collect()]
     done = set(completed_partitions(spark, path, part_cols))
     pending = [p for p in present if p not in done]
-    schema = T.StructType([fact.schema[c] for c in part_cols])
+    schema = T.StructType([fact.schema[c] for c in part_cols]).add("source_rows", "long").add("source_files", "long")
     written: list[tuple] = []
     for i in range(0, len(pending), partitions_per_step):
         step = pending[i : i + partitions_per_step]
-        backfill(fact, dims, spec, part_cols, path, [dict(zip(part_cols, p)) for p in step], keep, policy)
+        backfill(fact, dims, spec, part_cols, path, [dict(zip(part_cols, p, strict=False)) for p in step], keep, policy)
         marks = spark.createDataFrame([list(p) for p in step], schema).withColumn(
             "completed_at", F.current_timestamp()
         )
         marks.write.mode("append").parquet(f"{path}/{COMPLETED_FOLDER}")
-        written += step
+        written += [p[: len(part_cols)] for p in step]
     return written
 
 
@@ -125,11 +143,19 @@ def rerun_partition(
     partition: Mapping[str, Any],
     keep: Sequence[str] = (),
     policy: JoinPolicy = DEFAULT_POLICY,
-) -> None:
-    """Re-enrich one partition and replace exactly that partition of the output.
+) -> T.StructType:
+    """Re-enrich one partition, replace exactly that partition of the output, and return the output's schema.
 
     If the fact no longer holds the partition, the output's copy is removed
-    rather than left stale.
+    rather than left stale; the output may then hold no row to take a schema from.
     """
     enriched = enrich_partitions(fact, dims, spec, part_cols, [partition], keep, policy)
     replace_partition(spark, enriched, path, part_cols, partition)
+    return enriched.schema
+
+
+def in_partitions(rows: DataFrame, fact: DataFrame, part_cols: Sequence[str]) -> DataFrame:
+    """The rows of partitions that the fact holds now, NULL partition values included."""
+    held = list_partitions(fact, part_cols).toDF(*[f"_held_{c}" for c in part_cols])
+    same = [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in part_cols]
+    return rows.join(held, same, "left_semi")

@@ -28,7 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starskew.functions.keys import fill_missing
-from starskew.operators.joins import SALTABLE_JOINS, DEFAULT_POLICY, JoinPolicy, hot_key_counts, keyed_join, small_sides
+from starskew.operators.joins import (
+    DEFAULT_POLICY,
+    ROW_PLACE,
+    SALTABLE_JOINS,
+    JoinPolicy,
+    hot_key_counts,
+    keyed_join,
+    small_sides,
+    with_row_place,
+)
 from starskew.plans.spec import JoinSpec, SpecError, SpecJoin
 from starskew.sinks.storage import materialize
 
@@ -39,7 +48,7 @@ _COMBINATION_ROWS = "_lk_rows"
 
 
 def _key_name(j: int, i: int) -> str:
-    return f"_d{j}_k{i}"
+    return f"_dkey{j}_{i}"
 
 
 def _attr_name(j: int, attr: str) -> str:
@@ -79,7 +88,7 @@ def _prepare(spec: JoinSpec, join: SpecJoin, dims: Dimensions) -> _Prepared:
     if join.filter:
         _check_filter(d, join)
         if join.how in _FILTER_IN_CONDITION:
-            condition = f"_d{j}_ok"
+            condition = f"_dok{j}"
             extra.append(F.coalesce(F.expr(join.filter), F.lit(False)).alias(condition))
         else:
             d = d.where(F.expr(join.filter))
@@ -147,9 +156,11 @@ def _apply(
         if salted
         else {}
     )
+    if salted:
+        left = with_row_place(left)  # once, while the rows still know their files
     for j in joins:
         left = _apply_prepared(left, _prepare(spec, j, dims), policy, small[j.alias], counts.get(j.alias))
-    return left
+    return left.drop(ROW_PLACE)
 
 
 def _output_columns(spec: JoinSpec) -> list[F.Column]:

@@ -8,9 +8,10 @@ the dimension's distinct keys. No fact row is joined to a dimension row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, hot_key_counts, keyed_join, salt_buckets, small_sides
@@ -52,6 +53,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _without_joins(columns: str) -> DataFrame:
+    """The empty report of a specification that only passes fact columns through."""
+    return SparkSession.active().createDataFrame([], columns)
+
+
 def _dimension_keys(spec: JoinSpec, join: SpecJoin, dims: Dimensions) -> tuple[DataFrame, list[str]]:
     """The join's dimension rows that pass its filter, keys under private names."""
     d = dims[join.table]
@@ -78,6 +84,8 @@ def enrichment_match_rates(
     fact: DataFrame, dims: Dimensions, spec: JoinSpec, policy: JoinPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Share of fact rows finding at least one dimension row, per join."""
+    if not spec.joins:
+        return _without_joins("join_alias string, join_table string, fact_rows long, matched_rows long, match_rate double")
     frames = []
     counts = _key_counts_by_join(fact, spec)
     for join, (dk, keys, small) in zip(spec.joins, _distinct_dimension_keys(spec, dims, policy)):
@@ -106,6 +114,8 @@ def orphan_key_report(
     fact: DataFrame, dims: Dimensions, spec: JoinSpec, policy: JoinPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Fact key values with no dimension row (after the filter), per join, with row counts."""
+    if not spec.joins:
+        return _without_joins("join_alias string, key_value string, row_count long")
     frames = []
     counts = _key_counts_by_join(fact, spec)
     for join, (dk, keys, small) in zip(spec.joins, _distinct_dimension_keys(spec, dims, policy)):
@@ -123,6 +133,8 @@ def orphan_key_report(
 
 def dimension_duplicate_keys(dims: Dimensions, spec: JoinSpec) -> DataFrame:
     """Dimension key values shared by several eligible rows, per join."""
+    if not spec.joins:
+        return _without_joins("join_alias string, join_table string, key_value string, dim_rows long")
     frames = []
     for join in spec.joins:
         dk, keys = _dimension_keys(spec, join, dims)
@@ -148,6 +160,8 @@ def join_fanout_report(
     ``m > 0`` and an anti join ``n`` if ``m = 0``; right and full joins add the
     dimension rows that meet no fact row.
     """
+    if not spec.joins:
+        return _without_joins("join_alias string, join_table string, fact_rows long, joined_rows long, extra_rows long")
     frames = []
     counted = []
     for join in spec.joins:
@@ -225,15 +239,20 @@ def lookup_size_report(
     )
 
 
-def hot_key_split_plan(fact: DataFrame, spec: JoinSpec, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Per join, the fact keys a shuffled join would split, and into how many buckets.
+def hot_key_split_plan(
+    fact: DataFrame, spec: JoinSpec, policy: JoinPolicy = DEFAULT_POLICY, least_rows: int | None = None
+) -> DataFrame:
+    """Per join, the largest fact keys and the buckets a shuffled join deals them to.
 
-    A key is split when it holds more than ``policy.hot_key_rows`` fact rows;
-    it gets ``min(max_salt, ceil(rows / hot_key_rows))`` salt buckets, the
-    same rule ``keyed_join`` applies. All joins' keys are counted in one pass.
+    Lists keys of more than ``least_rows`` fact rows, by default those that are
+    split. A key gets ``ceil(rows / hot_key_rows)`` buckets, the same rule
+    ``keyed_join`` applies; one bucket means that it stays whole. All joins' keys are counted in one pass.
     Columns: join_alias, key_value, row_count, salt_buckets.
     """
-    counts = hot_key_counts(fact, [j.source_keys for j in spec.joins], policy)
+    if not spec.joins:
+        return _without_joins("join_alias string, key_value string, row_count long, salt_buckets int")
+    listed = replace(policy, hot_key_rows=policy.hot_key_rows if least_rows is None else least_rows)
+    counts = hot_key_counts(fact, [j.source_keys for j in spec.joins], listed)
     frames = [
         c.select(
             F.lit(j.alias).alias("join_alias"),

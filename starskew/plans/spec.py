@@ -38,8 +38,6 @@ REQUIRED_COLUMNS = (
 OPTIONAL_COLUMNS = ("join_alias", "output_name")
 SPEC_COLUMNS = REQUIRED_COLUMNS + OPTIONAL_COLUMNS
 
-# A specification is a short sheet; anything longer is not one.
-MAX_SPEC_ROWS = 10_000
 
 _SEMI_ANTI = ("semi", "left semi", "anti", "left anti")
 
@@ -110,7 +108,6 @@ class JoinSpec:
         enrichment before any fact data is read.
         """
         rows = sorted(_checked_spec(spec_df).collect(), key=lambda r: r["spec_row"])
-        _check_sheet(rows)
         rejected = [r for r in rows if r["status"] == "rejected"]
         if rejected:
             lines = "; ".join(f"{r['join_table']}.{r['final_select_column']}: {r['reason']}" for r in rejected)
@@ -140,9 +137,9 @@ class JoinSpec:
             alias = r["join_alias"] or _implicit_alias(r)
             g = groups.setdefault(
                 alias,
-                {"table": r["join_table"], "type": r["join_type"], "keys": [], "filters": [], "attrs": []},
+                {"table": r["join_table"], "type": spark_join_type(r["join_type"]), "keys": [], "filters": [], "attrs": []},
             )
-            if g["table"] != r["join_table"] or (g["type"] or "").lower() != (r["join_type"] or "").lower():
+            if g["table"] != r["join_table"] or g["type"] != spark_join_type(r["join_type"]):
                 raise SpecError(f"rows of join {alias!r} name different tables or join types")
             pair = (r["join_column_source"], r["join_column_target"])
             if pair not in g["keys"]:
@@ -161,7 +158,7 @@ class JoinSpec:
                 SpecJoin(
                     alias,
                     g["table"],
-                    spark_join_type(g["type"]),
+                    g["type"],
                     tuple(k for k, _ in g["keys"]),
                     tuple(t for _, t in g["keys"]),
                     flt,
@@ -197,27 +194,17 @@ def normalized_spec(spec_df: DataFrame) -> DataFrame:
     return numbered.select("spec_row", *cols)
 
 
-def _check_sheet(rows: Sequence) -> None:
-    if len(rows) > MAX_SPEC_ROWS:
-        raise SpecError(f"join specification has more than {MAX_SPEC_ROWS} rows")
-    if rows and rows[0]["__bases"] > 1:
-        raise SpecError("base_table differs between rows of the join specification")
-
-
 def _checked_spec(spec_df: DataFrame) -> DataFrame:
-    """The normalized sheet with ``status``, ``reason`` and the count of base tables.
+    """The normalized sheet with ``status`` and ``reason``.
 
-    At most ``MAX_SPEC_ROWS + 1`` rows go in (one more than allowed, so an
-    oversized sheet is still detected), so the windows over the whole sheet
-    stay small whatever table is passed.
+    Raises ``SpecError`` if the rows name more than one base table.
     """
-    n = normalized_spec(spec_df).limit(MAX_SPEC_ROWS + 1)
-    whole = Window.partitionBy()
-    n = n.withColumn("__base", F.max("base_table").over(whole)).withColumn(
-        "__bases", F.size(F.collect_set("base_table").over(whole))
-    )
+    n = normalized_spec(spec_df)
+    base, last = n.agg(F.min("base_table"), F.max("base_table")).first()
+    if base != last:
+        raise SpecError("base_table differs between rows of the join specification")
     jt = F.regexp_replace(F.lower(F.col("join_type")), r"\s+", " ")
-    is_fact = F.coalesce(F.col("join_table") == F.col("__base"), F.lit(False))
+    is_fact = F.coalesce(F.col("join_table") == F.lit(base), F.lit(False))
     out_name = F.coalesce(F.col("output_name"), F.col("final_select_column"))
     # Exact copies of a row (equal in every trimmed cell) are one request; only
     # different rows sharing an output name clash.
@@ -243,7 +230,7 @@ def _checked_spec(spec_df: DataFrame) -> DataFrame:
         .when(F.col("__name").isNotNull() & (F.col("__uses") > 1), F.lit("output name used by another row"))
     )
     status = F.when(reason.isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    return n.select("spec_row", *SPEC_COLUMNS, "__bases", status.alias("status"), reason.alias("reason"))
+    return n.select("spec_row", *SPEC_COLUMNS, status.alias("status"), reason.alias("reason"))
 
 
 def validate_join_spec(spec_df: DataFrame) -> DataFrame:
@@ -257,8 +244,6 @@ def validate_join_spec(spec_df: DataFrame) -> DataFrame:
     Fails outright when the sheet names more than one base table. Columns:
     join_alias, join_table, final_select_column, output_name, status, reason.
     """
-    checked = _checked_spec(spec_df)
-    _check_sheet(checked.select("__bases").collect())
-    return checked.orderBy("spec_row").select(
+    return _checked_spec(spec_df).orderBy("spec_row").select(
         "join_alias", "join_table", "final_select_column", "output_name", "status", "reason"
     )

@@ -1,8 +1,8 @@
 """Where jobs keep intermediate and output data.
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``;
-it is read from the session. Only when the session has none (a local run or a
-test) is a fresh temporary folder made and registered as the checkpoint folder.
+it is read from the session. Without one, a cluster run is refused; in a local run a
+fresh temporary folder is made and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return os.path.dirname(current.rstrip("/"))
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="starskew-checkpoints-")
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")

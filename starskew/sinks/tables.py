@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -21,10 +20,12 @@ def stage_tag(base_table: str) -> str:
     if a ``_`` remains, then outer underscores are trimmed. ``fact_pos_txn``
     gives ``pos``, ``T_Sales_Fact_V1`` gives ``sales_fact``, ``orders`` stays.
     """
-    name = base_table.split(".")[-1].lower()
-    name = re.sub(r"^[^_]+_", "", name)
-    name = re.sub(r"_[^_]+$", "", name)
-    return name.strip("_")
+    tokens = base_table.lower().rpartition(".")[2].split("_")
+    if len(tokens) > 1 and tokens[0]:
+        del tokens[0]
+    if len(tokens) > 1 and tokens[-1]:
+        del tokens[-1]
+    return "_".join(tokens).strip("_")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def _save(df: DataFrame, name: str, overwrite: bool) -> None:
 
 def materialize_stages(
     spark: SparkSession,
-    lookup: DataFrame,
+    lookup: DataFrame | None,
     hot_keys: Sequence[str],
     result: DataFrame,
     base_table: str,
@@ -58,7 +59,8 @@ def materialize_stages(
     ``vw_<tag>_group_by`` holds the lookup, ``final_join_<tag>`` the same rows
     behind a first column ``concated`` (the hot key values, NULL as MISSING,
     joined by ``_``; kept for readers that expect it, never joined on),
-    and ``final_opti_<tag>`` the result. Existing tables are refused before
+    and ``final_opti_<tag>`` the result. Without a lookup, because no key is hot,
+    the first two hold the one combination of no keys, an empty ``concated``. Existing tables are refused before
     anything is written unless ``overwrite``.
     """
     names = StageNames.for_fact(base_table, database)
@@ -66,11 +68,11 @@ def materialize_stages(
         taken = [n for n in (names.lookup, names.keyed_lookup, names.result) if spark.catalog.tableExists(n)]
         if taken:
             raise FileExistsError(f"tables already exist: {taken}; pass overwrite=True to replace them")
+    if lookup is None:
+        lookup = spark.range(1).select(F.lit("").alias("concated"))
     _save(lookup, names.lookup, overwrite)
     saved = spark.table(names.lookup)
-    keyed = saved.select(composite_key(list(hot_keys)).alias("concated"), *saved.columns) if hot_keys else saved.select(
-        F.lit("").alias("concated"), *saved.columns
-    )
+    keyed = saved.select(composite_key(list(hot_keys)).alias("concated"), *saved.columns) if hot_keys else saved
     _save(keyed, names.keyed_lookup, overwrite)
     _save(result, names.result, overwrite)
     return names
@@ -121,7 +123,8 @@ def replace_partition(
     The output is registered as a catalog table over ``path`` and overwritten
     with a static partition spec: Spark deletes that partition's folder and
     writes ``df``'s rows, even when there are none (an old copy does not
-    survive), and no other partition is touched. ``df`` holds the partition columns too. A NULL value
+    survive), and no other partition is touched. Values go to the output's columns by
+    name, and a frame whose columns or types differ from the output's is refused. ``df`` holds the partition columns too. A NULL value
     cannot be named statically; that partition is replaced by dynamic overwrite.
     """
     if any(value[c] is None for c in part_cols):
@@ -135,6 +138,10 @@ def replace_partition(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
         f"PARTITIONED BY ({', '.join(f'`{c}`' for c in part_cols)}) LOCATION '{path}'"
     )
+    held = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
+    if held != fields:
+        raise ValueError(f"the output at {path} has columns {held}, not {fields}")
+    data_cols = [c for c in held if c not in part_cols]
     view = f"starskew_rows_{run_id()}"
     df.select(*data_cols).createOrReplaceTempView(view)
     try:

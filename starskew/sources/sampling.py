@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +19,17 @@ def _check_fraction(fraction: float) -> None:
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample without replacement.
 
-    Each row is kept independently with probability ``fraction``. The random
-    stream is seeded per partition, so the same input read the same way with the
-    same seed yields the same rows, including when a lost task is recomputed.
+    Each row is kept with probability ``fraction``, by a seeded hash of its file
+    and position. The same files, fraction and seed give the same rows, however
+    Spark splits the files. Rows that come from no file are drawn by Spark's own
+    sampling, which repeats only for equal partitions.
     """
     _check_fraction(fraction)
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index"), F.lit(1 << 53))
+    try:
+        return df.where(drawn < F.lit(round(fraction * (1 << 53))))
+    except AnalysisException:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 def row_bytes(cols: Sequence[str]) -> F.Column:

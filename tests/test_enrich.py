@@ -88,7 +88,7 @@ facts = st.lists(st.tuples(KEYS, KEYS, st.sampled_from(["x", None])), min_size=0
 dim1 = st.lists(st.tuples(KEYS, st.sampled_from(["n1", "n2"]), st.sampled_from(["Y", "N", None])), max_size=8)
 dim2 = st.lists(st.tuples(KEYS, st.sampled_from(["m1", "m2"])), max_size=6)
 hot = st.sampled_from([[], ["k1"], ["k2"], ["k1", "k2"], ["tag"]])
-policies = st.sampled_from([JoinPolicy(), JoinPolicy(broadcast_max_rows=0, hot_key_rows=1, max_salt=3)])
+policies = st.sampled_from([JoinPolicy(), JoinPolicy(broadcast_max_rows=0, hot_key_rows=1)])
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow], derandomize=True)
@@ -145,18 +145,35 @@ def test_filter_must_name_dimension_columns(spark):
         star_join(fact, _dims(spark, [], [("b", "m1")]), spec)
 
 
-def test_oversized_sheet_is_refused(spark):
+def test_long_sheet_is_accepted(spark):
     from pyspark.sql import functions as F
 
-    from starskew.plans.spec import MAX_SPEC_ROWS
-
-    big = spark.range(MAX_SPEC_ROWS + 5).select(
+    long = spark.range(10_500).select(
         F.lit("fact").alias("base_table"), F.lit("LEFT").alias("join_type"), F.lit("d").alias("join_table"),
         F.lit("k").alias("join_column_source"), F.lit("k").alias("join_column_target"),
         F.concat(F.lit("a"), F.col("id").cast("string")).alias("final_select_column"),
         F.lit(None).cast("string").alias("filter_join"),
     )
-    with pytest.raises(SpecError):
-        JoinSpec.from_dataframe(big)
-    with pytest.raises(SpecError):
-        validate_join_spec(big)
+    assert len(JoinSpec.from_dataframe(long).outputs) == 10_500
+
+
+def test_join_type_synonyms_and_attribute_named_like_a_key(spark):
+    rows = [
+        ("fact", "LEFT", "d", "k1", "k", "k0", None, "a", None),
+        ("fact", "left  outer", "d", "k1", "k", "ok", None, "a", None),
+    ]
+    spec = JoinSpec.from_dataframe(_spec(spark, rows))
+    fact = spark.createDataFrame([("a",), ("b",)], "k1 string")
+    dims = {"d": spark.createDataFrame([("a", 1, 2)], "k string, k0 int, ok int")}
+    for policy in (JoinPolicy(), JoinPolicy(broadcast_max_rows=0, hot_key_rows=1)):
+        assert _multiset(star_join(fact, dims, spec, policy=policy)) == {(1, 2): 1, (None, None): 1}
+
+
+def test_pass_through_only_sheet_gives_empty_reports(spark):
+    from starskew.plans import reports
+
+    spec = JoinSpec.from_dataframe(_spec(spark, [("fact", None, "fact", "tag", None, "tag", None, None, None)]))
+    fact = spark.createDataFrame([("x",)], "tag string")
+    for report in (reports.enrichment_match_rates, reports.orphan_key_report, reports.join_fanout_report):
+        assert report(fact, {}, spec).count() == 0
+    assert reports.hot_key_split_plan(fact, spec).count() == 0 and reports.dimension_duplicate_keys({}, spec).count() == 0

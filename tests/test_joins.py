@@ -19,7 +19,7 @@ D1 = [("a_b", "AB", "Y"), ("a", "A", "Y"), (None, "UNKNOWN", "Y"), ("dup", "D1",
 
 BROADCAST = JoinPolicy()
 # Never broadcast, and treat every key as hot so each is split into salt buckets.
-SALTED = JoinPolicy(broadcast_max_rows=0, hot_key_rows=1, max_salt=3)
+SALTED = JoinPolicy(broadcast_max_rows=0, hot_key_rows=1)
 PLAIN = JoinPolicy(broadcast_max_rows=0, salting=False)
 POLICIES = [BROADCAST, SALTED, PLAIN]
 
@@ -100,7 +100,7 @@ def test_join_type_names():
 def test_salted_plan_splits_hot_keys(spark, capsys):
     fact = spark.createDataFrame([("hot",)] * 50 + [("cold",)], "k string")
     dim = spark.createDataFrame([("hot", 1), ("cold", 2)], "dk string, v int")
-    out = keyed_join(fact, dim, ["k"], ["dk"], "left", JoinPolicy(broadcast_max_rows=0, hot_key_rows=10, max_salt=8))
+    out = keyed_join(fact, dim, ["k"], ["dk"], "left", JoinPolicy(broadcast_max_rows=0, hot_key_rows=10))
     assert out.count() == 51
     capsys.readouterr()
     out.explain()
@@ -124,7 +124,7 @@ def test_hot_key_counts_one_pass_per_key_set(spark):
 def test_sentinel_salting_never_duplicates_rows(spark):
     fact = spark.createDataFrame([(i, None if i % 2 else "MISSING") for i in range(40)], "id int, k string")
     dim = spark.createDataFrame([(None, "n"), ("z", "zz")], "dk string, v string")
-    policy = JoinPolicy(broadcast_max_rows=0, hot_key_rows=3, max_salt=4, null_match="sentinel")
+    policy = JoinPolicy(broadcast_max_rows=0, hot_key_rows=3, null_match="sentinel")
     out = keyed_join(fact, dim, ["k"], ["dk"], "left", policy).collect()
     assert len(out) == 40 and all(r["v"] == "n" for r in out)
 
@@ -146,3 +146,22 @@ def test_outer_joins_equal_spark_native_on_random_keys(spark):
         for policy in POLICIES:
             ours = keyed_join(fact, dim, ["k"], ["dk"], how, policy, right_condition="ok")
             assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, native.collect())), (how, policy)
+
+
+def test_equal_rows_of_a_hot_key_spread_over_all_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from starskew.operators.joins import ROW_PLACE, with_row_place
+
+    placed = with_row_place(spark.range(4000).select(F.lit("hot").alias("k")))
+    sizes = [r["count"] for r in placed.groupBy(F.pmod(ROW_PLACE, F.lit(8))).count().collect()]
+    assert len(sizes) == 8 and min(sizes) > 350 and max(sizes) < 650
+
+
+def test_thousands_of_hot_keys_join_like_spark(spark):
+    fact = spark.range(9000).selectExpr("id % 3000 AS k")
+    dim = spark.range(0, 3500, 2).selectExpr("id AS dk", "id * 2 AS v")
+    ours = keyed_join(fact, dim, ["k"], ["dk"], "left", JoinPolicy(broadcast_max_rows=0, hot_key_rows=2))
+    native = fact.join(dim, fact["k"] == dim["dk"], "left")
+    assert ours.columns == native.columns
+    assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, native.collect()))

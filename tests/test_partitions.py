@@ -101,3 +101,17 @@ def test_partition_names_use_hive_escapes(spark):
     parts = list_partitions(_table(spark), ["m", "r"])
     names = sorted(r[0] for r in parts.select(partition_names(parts, ["m", "r"])).collect())
     assert names == ["m=10/r=a", "m=9/r=a", "m=9/r=b%3Ac%2Fd", "m=__HIVE_DEFAULT_PARTITION__/r=a"]
+
+
+def test_sample_does_not_depend_on_file_splits(spark, scratch):
+    from starskew.sources.sampling import sample_rows
+
+    spark.range(200_000).repartition(2).write.parquet(f"{scratch}/rows")
+    before, found = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    try:
+        for size in ("64k", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found.append(sorted(r["id"] for r in sample_rows(spark.read.parquet(f"{scratch}/rows"), 0.01).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found[0] == found[1] and 1_700 < len(found[0]) < 2_300

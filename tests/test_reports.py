@@ -104,9 +104,9 @@ def test_hot_key_split_plan_counts_and_buckets(spark):
         )
     )
     rows = [(None,)] * 25 + [("s1",)] * 9 + [("s2",)] * 3
-    out = hot_key_split_plan(spark.createDataFrame(rows, "store string"), spec, JoinPolicy(hot_key_rows=4, max_salt=5))
+    out = hot_key_split_plan(spark.createDataFrame(rows, "store string"), spec, JoinPolicy(hot_key_rows=4))
     got = sorted((r["join_alias"], r["key_value"] or "", r["row_count"], r["salt_buckets"]) for r in out.collect())
-    assert got == [("a", "", 25, 5), ("a", "s1", 9, 3), ("b", "", 25, 5), ("b", "s1", 9, 3)]
+    assert got == [("a", "", 25, 7), ("a", "s1", 9, 3), ("b", "", 25, 7), ("b", "s1", 9, 3)]
 
 
 def test_top_values_match_brute_force_on_random_keys(spark):

@@ -116,3 +116,46 @@ def test_rerun_into_a_new_output(spark, scratch):
     rerun_partition(spark, fact, dims, spec, ["y", "m"], path, {"y": 2026, "m": 1}, keep=["id"])
     out = spark.read.parquet(path)
     assert out.count() == 5 and out.select("m").distinct().collect()[0]["m"] == 1
+
+
+def test_rerun_keeps_values_under_their_names(spark, scratch):
+    from starskew.sinks.tables import replace_partition
+
+    path, part = f"{scratch}/names", {"y": 2026}
+    replace_partition(spark, spark.createDataFrame([("a", "b", 2026)], "name string, city string, y int"), path, ["y"], part)
+    replace_partition(spark, spark.createDataFrame([("c", "d", 2026)], "city string, name string, y int"), path, ["y"], part)
+    assert [(r["name"], r["city"]) for r in spark.read.parquet(path).collect()] == [("d", "c")]
+    with pytest.raises(ValueError):
+        replace_partition(spark, spark.createDataFrame([("c", 2026)], "city string, y int"), path, ["y"], part)
+
+
+def test_rerun_of_an_absent_partition_gives_no_rows(spark, scratch):
+    from starskew.plans.backfill import rerun_partition
+
+    fact, dims, spec = _fixture(spark)
+    path = f"{scratch}/absent"
+    schema = rerun_partition(spark, fact, dims, spec, ["y", "m"], path, {"y": 2026, "m": 7}, keep=["id"])
+    out = spark.read.schema(schema).parquet(path)
+    assert out.columns == ["id", "y", "m", "name"] and out.count() == 0
+
+
+def test_incremental_run_follows_the_fact(spark, scratch):
+    from starskew.plans.backfill import in_partitions
+
+    fact, dims, spec = _fixture(spark)
+    path = f"{scratch}/follow"
+    enrich_new_partitions(spark, fact, dims, spec, ["y", "m"], path, keep=["id"])
+    late = fact.where("m IS NULL OR m = 1").unionByName(spark.createDataFrame([(99, 2026, 1, "a")], fact.schema))
+    assert enrich_new_partitions(spark, late, dims, spec, ["y", "m"], path, keep=["id"]) == [(2026, 1)]
+    out = in_partitions(spark.read.parquet(path), late, ["y", "m"])
+    assert out.count() == 11 and out.where("m = 2").count() == 0 and out.where("id = 99").count() == 1
+
+
+def test_stages_without_a_hot_key(spark):
+    from starskew.sinks.tables import materialize_stages
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS starskew_no_hot_key")
+    result = spark.createDataFrame([(1,)], "v int")
+    names = materialize_stages(spark, None, [], result, "fact_pos_txn", "starskew_no_hot_key", overwrite=True)
+    assert [tuple(r) for r in spark.table(names.lookup).collect()] == [("",)]
+    assert spark.table(names.keyed_lookup).count() == 1 and spark.table(names.result).count() == 1
