@@ -23,7 +23,7 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 # after it, or with all that follows up to the next white space.
 _PARTS = re.compile(rf"[{_SPACE}]*(?:[^\W_]+|[^{_SPACE}]+)|[{_SPACE}]+")
 # Distinct parts that a worker remembers before it starts afresh.
-REMEMBERED_PARTS = 700_000
+REMEMBERED_PARTS = 500_000
 
 
 class Encoder:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 SPACE = bytes([0x20, *range(0x09, 0x0E)])
 # Bytes worked on at once; a longer text is worked on alone and whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _RADIX = 0x9E3779B97F4A7C15
 
 
@@ -86,7 +86,7 @@ class SpanHasher:
 
     def __init__(self, data: np.ndarray):
         codes = mix(np.arange(1, 257, dtype=np.uint64))
-        size = 1 << max(SLICE_BYTES.bit_length(), int(len(data)).bit_length())
+        size = 1 << max(SLICE_BYTES, len(data)).bit_length()
         self._inverse = _powers(size, True)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * _powers(size, False)[: len(data)], out=self._sums[1:])
