@@ -84,16 +84,16 @@ def tokenizer_definition(path: str) -> str:
         return file.read()
 
 
-ENCODED = "doc_id long, ids binary, n_tokens long, part long, before long"
-
-
-def encode_in_order(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def encode_in_order(documents: DataFrame, tokenizer: str, end_id: int, as_arrays: bool = False) -> DataFrame:
     """Encode each text of (doc_id, text) and add ``end_id``, keeping the rows' order.
 
+    ``ids`` holds little-endian unsigned 32-bit integers, or an integer array.
+
     ``part`` names the task's partition and ``before`` counts the ids of the rows
     ahead of this one in it, so partition totals are all that a global position
     still needs.
     """
+    schema = f"doc_id long, ids {'array<int>' if as_arrays else 'binary'}, n_tokens long, part long, before long"
     definition = tokenizer_definition(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
@@ -105,10 +105,15 @@ def encode_in_order(documents: DataFrame, tokenizer: str, end_id: int) -> DataFr
             before = total + np.cumsum(counts) - counts
             total += int(counts.sum())
             parts = np.full(len(ids), part, np.int64)
-            columns = [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(counts), pa.array(parts), pa.array(before)]
+            if as_arrays:
+                bounds = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
+                column = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            else:
+                column = pa.array(ids, pa.binary())
+            columns = [batch["doc_id"], column, pa.array(counts), pa.array(parts), pa.array(before)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "n_tokens", "part", "before"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, ENCODED)
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, schema)
 
 
 def with_global_start(encoded: DataFrame) -> DataFrame:

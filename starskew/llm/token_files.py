@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -34,17 +33,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     by text; a null id comes first; other columns are ignored.
     """
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-
-    def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            joined = np.frombuffer(b"".join(batch["ids"].to_pylist()), "<i4")
-            bounds = np.concatenate([[0], np.cumsum(batch["n_tokens"].to_numpy())]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(joined, pa.int32()))
-            yield batch.set_column(1, "ids", ids)
-
-    encoded = encode_in_order(ordered, tokenizer, end_id)
-    arrays = encoded.mapInArrow(as_arrays, "doc_id long, ids array<int>, n_tokens long, part long, before long")
-    arrays.write.options(**ORC_OPTIONS).orc(path)
+    encode_in_order(ordered, tokenizer, end_id, as_arrays=True).write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
