@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starskew.jobs import enrichment, joins, keys, outputs, partitions, profiling, reports, streams
+from starskew.jobs import enrichment, joins, keys, outputs, partitions, profiling, repairs, reports, sales, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +75,10 @@ JOBS: dict[str, Job] = {
     "join-fanout": reports.join_fanout,
     "hot-key-splits": reports.hot_key_splits,
     "partition-fanout": reports.partition_fanout,
+    "enrich-as-of-sale": sales.enrich_as_of_sale,
+    "monthly-sales": sales.monthly_sales,
+    "possible-joins": repairs.possible_joins,
+    "repaired-fact-keys": repairs.repaired_fact_keys,
     "streamed-enrichment": streams.streamed_enrichment,
     "streamed-key-profile": streams.streamed_key_profile,
 }

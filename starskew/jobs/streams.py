@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starskew.jobs.common import FACT_TABLE, KEY_COLUMNS, PARTITION_COLUMNS, Retail
 from starskew.jobs.sqltext import enrichment_sql, profile_sql, values_sql
-from starskew.sinks.storage import run_id
+from starskew.sinks.storage import source_tag
 from starskew.streaming import fact_stream, running_key_profile, stream_enrich, stream_key_counts
 
 _IDS = ("txn_id", "line_no")
+# A backlog is worked off in batches of so many files.
+FILES_PER_BATCH = 1_000
 
 
 def streamed_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact files enriched as they arrive and appended to a partitioned output."""
+    """Fact files enriched as they arrive and appended to a partitioned output.
+
+    Output and checkpoint belong to the input folder and the specification, so
+    running the job again enriches only files that arrived since.
+    """
     r = Retail(spark, tables_dir)
     spec = r.spec
-    base = r.output_path("streamed_enrichment", run_id())
-    stream = fact_stream(spark, r.tables.location(FACT_TABLE), r.fact.schema)
+    base = r.output_path("streamed_enrichment", source_tag(repr(spec)))
+    stream = fact_stream(spark, r.tables.location(FACT_TABLE), r.fact.schema, FILES_PER_BATCH)
     query = stream_enrich(
         stream, r.dims, spec, f"{base}/out", f"{base}/checkpoint",
         keep=(*_IDS, *PARTITION_COLUMNS), partition_cols=PARTITION_COLUMNS, policy=r.policy,
@@ -27,10 +33,13 @@ def streamed_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streamed_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The running key profile after every arrived fact file has been counted."""
+    """The running key profile after every arrived fact file has been counted.
+
+    Running the job again counts only files that arrived since.
+    """
     r = Retail(spark, tables_dir)
-    base = r.output_path("streamed_key_profile", run_id())
-    stream = fact_stream(spark, r.tables.location(FACT_TABLE), r.fact.schema)
+    base = r.output_path("streamed_key_profile")
+    stream = fact_stream(spark, r.tables.location(FACT_TABLE), r.fact.schema, FILES_PER_BATCH)
     query = stream_key_counts(stream, KEY_COLUMNS, f"{base}/counts", f"{base}/checkpoint")
     query.awaitTermination()
     return running_key_profile(spark, f"{base}/counts", KEY_COLUMNS)

@@ -237,6 +237,7 @@ def keyed_join(
     right_condition: str | None = None,
     key_counts: DataFrame | None = None,
     right_small: bool | None = None,
+    pair_condition: str | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on keys equal column by column.
 
@@ -247,13 +248,18 @@ def keyed_join(
     side's rows and their multiplicity are preserved exactly as by
     ``left.join(right, cond, how)``, whatever shape is chosen. ``right_small``
     passes the result of an earlier size probe (``small_sides``); without it the
-    right side is probed here.
+    right side is probed here. ``pair_condition`` is SQL over the columns of both
+    sides that a match must also meet; right and full joins do not take one.
     """
+    if pair_condition is not None and how in ("right", "full"):
+        raise ValueError(f"a {how} join takes no condition over both rows")
     if how in ("right", "full") and not left.isStreaming:
         return _outer_join(left, right, left_keys, right_keys, how, policy, right_condition, key_counts, right_small)
     cond = keys_match([left[k] for k in left_keys], [right[k] for k in right_keys], policy.null_match)
     if right_condition is not None:
         cond = cond & right[right_condition]
+    if pair_condition is not None:
+        cond = cond & F.expr(pair_condition)
     if right_small is None and how in _BROADCASTABLE:
         right_small = proven_small(right, policy.broadcast_max_rows, policy.broadcast_max_bytes)
     if how in _BROADCASTABLE and right_small:
@@ -281,5 +287,7 @@ def keyed_join(
     ) & (left_salted["__lsalt"] == right_salted["__rsalt"])
     if right_condition is not None:
         cond = cond & right_salted[right_condition]
+    if pair_condition is not None:
+        cond = cond & F.expr(pair_condition)
     joined = left_salted.join(right_salted, cond, how)
     return joined.drop("__lsalt", "__rsalt", *({ROW_PLACE} - set(kept)))

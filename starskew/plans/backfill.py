@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy
+from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join
+from starskew.operators.reports import multiset_difference
 from starskew.plans.enrich import Dimensions, star_join
 from starskew.plans.spec import JoinSpec
+from starskew.sinks.storage import materialize
 from starskew.sinks.tables import replace_partition, write_partitions
 from starskew.sources.partitions import list_partitions, partition_predicate
 
@@ -21,6 +24,10 @@ from starskew.sources.partitions import list_partitions, partition_predicate
 COMPLETED_FOLDER = "_completed_partitions"
 
 
+def _any_partition(partitions: Sequence[Mapping[str, Any]]) -> Column:
+    return reduce(Column.__or__, map(partition_predicate, partitions), F.lit(False))
+
+
 def enrich_partitions(
     fact: DataFrame,
     dims: Dimensions,
@@ -37,10 +44,7 @@ def enrich_partitions(
     """
     rows = fact
     if partitions is not None:
-        cond = F.lit(False)
-        for p in partitions:
-            cond = cond | partition_predicate(p)
-        rows = fact.where(cond)
+        rows = fact.where(_any_partition(partitions))
     return star_join(rows, dims, spec, keep=list(dict.fromkeys([*keep, *part_cols])), policy=policy)
 
 
@@ -154,6 +158,49 @@ def rerun_partition(
     return enriched.schema
 
 
+def refresh_for_late_rows(
+    spark: SparkSession,
+    fact: DataFrame,
+    dims: Dimensions,
+    spec: JoinSpec,
+    part_cols: Sequence[str],
+    path: str,
+    table: str,
+    arrived: DataFrame,
+    keep: Sequence[str] = (),
+    policy: JoinPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Bring the output at ``path`` up to date after rows ``arrived`` in dimension ``table``.
+
+    ``dims`` holds the arrived rows too. Only partitions with a fact row that
+    meets an arrived key are enriched again, and only those whose rows then
+    differ are written. Returns each enriched row whose number of occurrences
+    changed, with ``change`` (after minus before). Left and inner joins only: with
+    these, late dimension rows never leave a partition empty.
+    """
+    joins = [j for j in spec.joins if j.table == table]
+    if any(j.how not in ("left", "inner") for j in joins):
+        raise ValueError("only left and inner joins can be refreshed for late dimension rows")
+    columns = [*dict.fromkeys([*keep, *part_cols]), *spec.output_names]
+    touched = fact.select(*part_cols).limit(0)
+    for join in joins:
+        keys = [f"_late{i}" for i in range(len(join.target_keys))]
+        late = arrived.where(join.filter or "true").select(*join.target_keys).distinct().toDF(*keys)
+        rows = fact.select(*dict.fromkeys([*part_cols, *join.source_keys]))
+        met = keyed_join(rows, late, list(join.source_keys), keys, "left_semi", policy)
+        touched = touched.unionByName(met.select(*part_cols).distinct())
+    # The partition list: one short row for each partition.
+    partitions = [row.asDict() for row in touched.distinct().collect()]
+    fresh = materialize(enrich_partitions(fact, dims, spec, part_cols, partitions, keep, policy).select(*columns))
+    stored = spark.read.schema(fresh.schema).parquet(path).where(_any_partition(partitions))
+    counts = multiset_difference(stored, fresh, columns, "_before", "_after")
+    changes = materialize(counts.select(*columns, (F.col("_after") - F.col("_before")).alias("change")))
+    stale = [row.asDict() for row in changes.select(*part_cols).distinct().collect()]
+    if stale:
+        write_partitions(fresh.where(_any_partition(stale)), path, part_cols)
+    return changes
+
+
 def in_partitions(rows: DataFrame, fact: DataFrame, part_cols: Sequence[str]) -> DataFrame:
     """The rows of partitions that the fact holds now, NULL partition values included."""
     held = list_partitions(fact, part_cols).toDF(*[f"_held_{c}" for c in part_cols])

@@ -45,6 +45,8 @@ Dimensions = Mapping[str, DataFrame]
 
 _FILTER_IN_CONDITION = ("right", "full")
 _COMBINATION_ROWS = "_lk_rows"
+# The dimension's row as a filter over both rows names it.
+_DIM_ROW = "dim"
 
 
 def _key_name(j: int, i: int) -> str:
@@ -96,6 +98,7 @@ def _prepare(spec: JoinSpec, join: SpecJoin, dims: Dimensions) -> _Prepared:
     frame = d.select(
         *[d[t].alias(k) for t, k in zip(join.target_keys, keys)],
         *[d[a].alias(_attr_name(j, a)) for a in join.attributes],
+        *([F.struct(*join.pair_columns).alias(_DIM_ROW)] if join.pair_filter else []),
         *extra,
     )
     return _Prepared(j, join, frame, keys, condition)
@@ -107,10 +110,9 @@ def _apply_prepared(
     join = p.join
     out = keyed_join(
         left, p.frame, list(join.source_keys), p.keys, join.how, policy, p.condition,
-        key_counts=key_counts, right_small=small,
+        key_counts=key_counts, right_small=small, pair_condition=join.pair_filter,
     )
-    drop = [k for k in p.keys if k in out.columns] + ([p.condition] if p.condition and p.condition in out.columns else [])
-    return out.drop(*drop)
+    return out.drop(*p.keys, *([p.condition] if p.condition else []), *([_DIM_ROW] if join.pair_filter else []))
 
 
 def dimension_sizes(spec: JoinSpec, dims: Dimensions, policy: JoinPolicy = DEFAULT_POLICY) -> dict[str, bool]:
@@ -342,7 +344,9 @@ def _join_lookup_back(
 
 
 def _rewrite_applies(spec: JoinSpec, hot_keys: Sequence[str]) -> bool:
-    return bool(hot_joins(spec, hot_keys)) and not any(j.how in _FILTER_IN_CONDITION for j in spec.joins)
+    # A filter that looks at the fact row cannot be answered once per key combination.
+    plain_only = any(j.how in _FILTER_IN_CONDITION or j.pair_filter for j in spec.joins)
+    return bool(hot_joins(spec, hot_keys)) and not plain_only
 
 
 def skew_aware_join(

@@ -19,7 +19,7 @@ rows are brought to the driver to shape the plan. No fact data is read here.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +57,9 @@ class SpecJoin:
     target_keys: tuple[str, ...]
     filter: str | None
     attributes: tuple[str, ...]
+    # A condition over the fact's columns and ``dim.<column>``, and those dimension columns.
+    pair_filter: str | None = None
+    pair_columns: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -95,10 +98,17 @@ class JoinSpec:
 
     def with_join_type(self, how: str) -> "JoinSpec":
         """The same specification with every join made ``how`` (a Spark join type)."""
-        joins = tuple(
-            SpecJoin(j.alias, j.table, how, j.source_keys, j.target_keys, j.filter, j.attributes) for j in self.joins
-        )
-        return JoinSpec(self.base_table, joins, self.outputs, self.source_columns)
+        return replace(self, joins=tuple(replace(j, how=how) for j in self.joins))
+
+    def with_pair_filter(self, alias: str, condition: str, dim_columns: Sequence[str]) -> "JoinSpec":
+        """The same specification with the filter of join ``alias`` replaced by one over both rows.
+
+        ``condition`` is SQL over the fact's columns and ``dim.<column>`` for each of
+        ``dim_columns``, e.g. ``dim.valid_from <= event_ts``. The fact columns that
+        it names must be among those the enrichment keeps.
+        """
+        changed = replace(self.join(alias), filter=None, pair_filter=condition, pair_columns=tuple(dim_columns))
+        return replace(self, joins=tuple(changed if j.alias == alias else j for j in self.joins))
 
     @classmethod
     def from_dataframe(cls, spec_df: DataFrame) -> "JoinSpec":

@@ -41,6 +41,13 @@ class StageNames:
         return cls(f"{prefix}vw_{tag}_group_by", f"{prefix}final_join_{tag}", f"{prefix}final_opti_{tag}")
 
 
+def refuse_taken(spark: SparkSession, names: StageNames) -> None:
+    """Raise if a table of any of the three names exists."""
+    taken = [n for n in (names.lookup, names.keyed_lookup, names.result) if spark.catalog.tableExists(n)]
+    if taken:
+        raise FileExistsError(f"tables already exist: {taken}; pass overwrite=True to replace them")
+
+
 def _save(df: DataFrame, name: str, overwrite: bool) -> None:
     df.write.format("parquet").mode("overwrite" if overwrite else "errorifexists").saveAsTable(name)
 
@@ -65,9 +72,7 @@ def materialize_stages(
     """
     names = StageNames.for_fact(base_table, database)
     if not overwrite:
-        taken = [n for n in (names.lookup, names.keyed_lookup, names.result) if spark.catalog.tableExists(n)]
-        if taken:
-            raise FileExistsError(f"tables already exist: {taken}; pass overwrite=True to replace them")
+        refuse_taken(spark, names)
     if lookup is None:
         lookup = spark.range(1).select(F.lit("").alias("concated"))
     _save(lookup, names.lookup, overwrite)

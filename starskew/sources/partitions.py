@@ -105,6 +105,20 @@ def latest_partition_lexical(parts: DataFrame, part_cols: Sequence[str]) -> Data
     )
 
 
+def scan_latest_catalog_partition(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of a catalog table's newest partition, found from the catalog's partition list.
+
+    No fact data is read to find it. A table without partition columns is read
+    whole, and one without partitions gives no rows.
+    """
+    rows = spark.read.table(table)
+    part_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if not part_cols:
+        return rows
+    newest = latest_partition(list_catalog_partitions(spark, table), part_cols).first()
+    return scan_partition(rows, None if newest is None else newest.asDict())
+
+
 def latest_partition_value(
     df: DataFrame, part_cols: Sequence[str], order: str = "typed"
 ) -> PartitionValue | None:

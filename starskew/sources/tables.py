@@ -31,19 +31,22 @@ class TableSet:
     """Named tables resolved lazily, each read at most once per instance.
 
     ``overrides`` maps names to ready DataFrames (for tests or derived inputs);
-    anything else is read from ``folder`` or, without one, the catalog.
+    anything else is read from ``folder`` or, without one, the catalog, in
+    ``database`` if one is given.
     """
 
     spark: SparkSession
     folder: str | None = None
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    database: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, name, self.folder)
+            qualified = f"{self.database}.{name}" if self.database and self.folder is None else name
+            self._cache[name] = read_table(self.spark, qualified, self.folder)
         return self._cache[name]
 
     def location(self, name: str) -> str:

@@ -18,16 +18,16 @@ def fact_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_single_file(spark, location):
+    if _is_single_file(spark, location, schema):
         folder, name = location.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
 
 
-def _is_single_file(spark: SparkSession, location: str) -> bool:
+def _is_single_file(spark: SparkSession, location: str, schema: T.StructType) -> bool:
     """Whether ``location`` is one file rather than a folder, on any file system.
 
-    Asks Spark's file listing (metadata only), so it works for remote stores too.
+    Looks at the path of one row; a folder without rows yet is a folder.
     """
-    files = spark.read.parquet(location).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith("/" + location.rstrip("/").rsplit("/", 1)[-1])
+    row = spark.read.schema(schema).parquet(location).select("_metadata.file_path").first()
+    return row is not None and row["file_path"].endswith("/" + location.rstrip("/").rsplit("/", 1)[-1])
