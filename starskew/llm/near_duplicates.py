@@ -109,12 +109,14 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     """One bit for each shingle hash modulo the sketch's width, flipped by each shingle there.
 
     The Hamming distance of two sketches is at most the sets' symmetric
-    difference. The width is a power of two of at least four bits a shingle.
+    difference. The width is a power of two of at least four bits a shingle. A
+    shingle keeps its bit within a word at every width, so the XOR of a wide
+    sketch's halves is the sketch of half the width.
     """
     width = 1 << int(len(shingles) * 4 // 64).bit_length()
     bits = mix(shingles) % np.uint64(64 * width)
     sketch = np.zeros(width, np.uint64)
-    np.bitwise_xor.at(sketch, (bits % np.uint64(width)).astype(np.int64), np.uint64(1) << (bits // np.uint64(width)))
+    np.bitwise_xor.at(sketch, (bits // np.uint64(64)).astype(np.int64), np.uint64(1) << (bits % np.uint64(64)))
     return sketch.tobytes()
 
 
