@@ -75,9 +75,13 @@ def _features(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sampled(rows: DataFrame, count: int, most: int) -> DataFrame:
-    """About ``most`` of ``count`` rows, chosen by a hash of their text."""
+    """About ``most`` of ``count`` rows, chosen by a hash of doc_id, if there is one, and text.
+
+    With the id, copies of a text are chosen at the same rate as other rows.
+    """
     share = int(min(1.0, most / max(count, 1)) * 2**20)
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(2**20)) < share)
+    told_by = [name for name in ("doc_id", "text") if name in rows.columns]
+    return rows.where(F.pmod(F.xxhash64(*told_by), F.lit(2**20)) < share)
 
 
 def learn_toxicity(
@@ -94,7 +98,8 @@ def learn_toxicity(
     calling clean text toxic is that of the unlabelled texts less the toxic
     share's part; whenever a batch makes this estimate negative, the model has
     begun to learn the sample by heart and steps back. The fit uses about
-    ``max_toxic`` and ``max_unlabelled`` texts, which bounds the driver's work.
+    ``max_toxic`` and ``max_unlabelled`` texts, which bounds the driver's work. A
+    column ``doc_id`` keeps it so when one text is repeated very often.
     Without a toxic example, every score is 0.
     """
     n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
