@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StringType, StructType
 
+from starskew.llm.centroids import cluster_vectors
 from starskew.llm.chat_format import format_conversations, read_turns, unescape
 from starskew.llm.decontamination import Decontaminator
 from starskew.llm.language_id import learn_profiles
@@ -18,10 +19,12 @@ from starskew.llm.lattice_scores import lattice_scores
 from starskew.llm.near_duplicates import near_duplicate_groups
 from starskew.llm.packing import concatenate_and_cut
 from starskew.llm.perplexity import with_quality
+from starskew.llm.ranked_search import search_documents
+from starskew.llm.simhash import simhash_groups
 from starskew.llm.token_counts import token_count
 from starskew.llm.token_files import ids_crc32, read_token_files, write_token_files
 from starskew.llm.toxicity import ToxicityModel, learn_toxicity
-from starskew.sinks.storage import run_id, work_path
+from starskew.sinks.storage import materialize, run_id, work_path
 from starskew.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
@@ -148,3 +151,32 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = learn_profiles(documents.where(~held_out)).predict(F.col("text"))
     scored = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return scored.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search_documents(read_table(spark, "benchmark", tables_dir), read_table(spark, "documents", tables_dir))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster, its distance, and what the clustering adds up to.
+
+    A sum of distances that does not fit 64 bits is null.
+    """
+    found = cluster_vectors(read_table(spark, "embeddings", tables_dir))
+    assigned = materialize(found.assigned)
+    sums = dict(assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38)"))).collect())
+    fits = lambda total: int(total) if total < 1 << 63 else None
+    rows = []
+    for number, centroid in enumerate(found.centroids.tolist()):
+        digest = hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()
+        rows.append((number, fits(sums.get(number, 0)), fits(sum(sums.values())), digest))
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def close_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document whose fingerprints of four-word shingles differ in at most four bits."""
+    return simhash_groups(read_table(spark, "documents", tables_dir), size=4, radius=4)

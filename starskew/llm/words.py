@@ -70,11 +70,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int, inverse: bool) -> np.ndarray:
-    radix = pow(_RADIX, -1, 1 << 64) if inverse else _RADIX
-    factors = np.full(size, radix, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors, dtype=np.uint64)
+def _powers(radix: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a radix from 0 to 65,535, and those of 65,536 and its multiples up to 2**31.
+
+    The product of one of each is any power, so texts of any length share two small tables.
+    """
+    tables = []
+    for base in (radix, pow(radix, 1 << 16, 1 << 64)):
+        factors = np.full(1 << (16 if base == radix else 15), base, np.uint64)
+        factors[0] = 1
+        tables.append(np.cumprod(factors, dtype=np.uint64))
+    return tables[0], tables[1]
 
 
 class SpanHasher:
@@ -85,15 +91,19 @@ class SpanHasher:
     """
 
     def __init__(self, data: np.ndarray):
-        codes = mix(np.arange(1, 257, dtype=np.uint64))
-        size = 1 << max(SLICE_BYTES, len(data)).bit_length()
-        self._inverse = _powers(size, True)
+        codes, (low, high) = mix(np.arange(1, 257, dtype=np.uint64)), _powers(_RADIX)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * _powers(size, False)[: len(data)], out=self._sums[1:])
+        for block, start in enumerate(range(0, len(data), len(low))):
+            part = codes[data[start : start + len(low)]]
+            part *= low[: len(part)]
+            part *= high[block]
+            self._sums[start + 1 : start + 1 + len(part)] = part
+        np.cumsum(self._sums, out=self._sums)
 
     def rough(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes that are as distinct but less evenly spread."""
-        return (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+        low, high = _powers(pow(_RADIX, -1, 1 << 64))
+        return (self._sums[ends] - self._sums[starts]) * low[starts & 0xFFFF] * high[starts >> 16]
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix(self.rough(starts, ends))
