@@ -23,7 +23,7 @@ from starskew.llm.ranked_search import search_documents
 from starskew.llm.simhash import simhash_groups
 from starskew.llm.token_counts import token_count
 from starskew.llm.token_files import ids_crc32, read_token_files, write_token_files
-from starskew.llm.toxicity import ToxicityModel, learn_toxicity
+from starskew.llm.toxicity import MAX_TOXIC, ToxicityModel, learn_toxicity, sampled
 from starskew.sinks.storage import materialize, run_id, work_path
 from starskew.sources.tables import read_table
 
@@ -73,7 +73,10 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     measured = with_quality(read_table(spark, "documents", tables_dir))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("in_band")).drop("lang", "in_band")
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("in_band")).alias("kept"), "perplexity",
+    )
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +97,9 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     total, toxic = marks.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     texts = documents.where(learn).select("doc_id", "text")
     prior = min(max(toxic / max(total, 1), 0.001), 0.5)
-    return learn_toxicity(texts.join(marks.where("toxic = 1"), "doc_id", "left_semi"), texts, prior)
+    # As few ids as the fit uses go to the texts, so no text is shuffled.
+    examples = F.broadcast(sampled(marks.where("toxic = 1").select("doc_id"), toxic, MAX_TOXIC))
+    return learn_toxicity(texts.join(examples, "doc_id", "left_semi"), texts, prior)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +115,8 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, "documents", tables_dir)
     learns = documents.select("doc_id", "text", (fold(F.col("doc_id"), 7) != 2).alias("learns"))
     scored = lattice_scores(learns, "learns", tokenizer_file("piece_bpe_32k.model"))
-    return scored.withColumn("held_out", fold(F.col("doc_id"), 7) == 2)
+    held_out = (fold(F.col("doc_id"), 7) == 2).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

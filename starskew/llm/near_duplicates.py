@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starskew.llm.components import connected_components
+from starskew.llm.components import connected_components, with_components
 from starskew.llm.words import between_spaces, find_words, mix, slices
 from starskew.sinks.storage import materialize
 
@@ -87,7 +87,7 @@ class SketchBands:
         sets, bands = np.append(own, reaches), np.append(band[own], band[reaches] + 1)
         different = self.most_different(2 * (edges[bands + 1] - 1))
         sets, bands, different = sets[different > 0], bands[different > 0], different[different > 0]
-        spare = 2 + different // 64
+        spare = 2 + different // 3  # about as many blocks as chance leaves blank
         blocks = different + 1 + spare
 
         offsets, lengths = np.append(0, np.cumsum(blocks)), sizes[sets]
@@ -250,11 +250,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     candidates = connected_components(_link_members(members, sketches, percent)).toDF("set_id", "leader")
     spelled = _of_sets(documents.mapInArrow(spell_out, "set_id long, shingles binary"), candidates.select("set_id"))
     sets = _of_sets(rows.drop("doc_id"), candidates.select("set_id")).join(spelled, "set_id")
-    roots = connected_components(_link_members(candidates, sets, percent)).toDF("set_id", "root")
-
-    rows = rows.drop("sketch").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = with_components(rows.drop("sketch"), "set_id", _link_members(candidates, sets, percent))
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starskew.llm.components import connected_components
+from starskew.llm.components import with_components
 from starskew.llm.words import SPACE, mix, slices
-from starskew.operators.joins import JoinPolicy, keyed_join
 from starskew.sinks.storage import materialize
 
 HASH_SEED = 42
@@ -23,7 +22,6 @@ HASH_SEED = 42
 PIECE_BYTES = 1 << 20
 # Variants compared in one group, about.
 GROUP_VARIANTS = 2 << 20
-JOINS = JoinPolicy(broadcast_max_rows=100_000)
 
 
 def fingerprint(text: bytes, size: int) -> int:
@@ -133,11 +131,6 @@ def simhash_groups(documents: DataFrame, size: int = 5, radius: int = 4) -> Data
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = materialize(texts.mapInArrow(identify, "doc_id long, fingerprint long"))
-    own = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
-    roots = connected_components(close_fingerprints(own, radius)).toDF("fingerprint", "root")
-    own = own.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    reached = own.groupBy(F.col("root").alias("group")).agg(F.min("smallest").alias("component_id"))
-    own = keyed_join(own, reached, ["root"], ["group"], "left", JOINS)
-    own = own.select(F.col("fingerprint").alias("value"), "component_id")
-    found = keyed_join(rows, own, ["fingerprint"], ["value"], "left", JOINS)
+    links = close_fingerprints(materialize(rows.select("fingerprint").distinct()), radius)
+    found = with_components(rows, "fingerprint", links)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

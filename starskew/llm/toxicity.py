@@ -16,6 +16,9 @@ from starskew.llm.words import SpanHasher, find_words, letters_and_digits, mix,
 FEATURES = 1 << 18
 # Besides a whole word, its first so many bytes are features, which catch its other forms.
 STEMS = (4, 5)
+# Texts that a fit uses, about.
+MAX_TOXIC = 6_000
+MAX_UNLABELLED = 18_000
 
 
 def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +77,7 @@ def _features(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
 
 
-def _sampled(rows: DataFrame, count: int, most: int) -> DataFrame:
+def sampled(rows: DataFrame, count: int, most: int) -> DataFrame:
     """About ``most`` of ``count`` rows, chosen by a hash of doc_id, if there is one, and text.
 
     With the id, copies of a text are chosen at the same rate as other rows.
@@ -88,8 +91,8 @@ def learn_toxicity(
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_toxic: int = 6_000,
-    max_unlabelled: int = 18_000,
+    max_toxic: int = MAX_TOXIC,
+    max_unlabelled: int = MAX_UNLABELLED,
     epochs: int = 25,
 ) -> ToxicityModel:
     """Non-negative positive-unlabelled learning from two frames with a ``text`` column.
@@ -105,8 +108,8 @@ def learn_toxicity(
     n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
     if not n_toxic or not n_unlabelled:
         return ToxicityModel(np.zeros(FEATURES), -500.0)
-    known = _features(_sampled(toxic, n_toxic, max_toxic))
-    other = _features(_sampled(unlabelled, n_unlabelled, max_unlabelled))
+    known = _features(sampled(toxic, n_toxic, max_toxic))
+    other = _features(sampled(unlabelled, n_unlabelled, max_unlabelled))
     return fit_positive_unlabelled(known, other, prior, epochs)
 
 

@@ -4,16 +4,18 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starskew.llm.encoding import Encoder, tokenizer_definition
+from starskew.llm import encoding
 from starskew.llm.packing import concatenate_and_cut
 from starskew.llm.token_counts import PairMerger, token_count
 from starskew.llm.token_files import ids_crc32, read_token_files, write_token_files
 
-PIECES = ["a", "é", "»", ".", "'s", "'t", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "\x85", "<|endoftext|>", "1", "²", "日本", "😀", "_", "the", "▁", "</s>", "\x00"]
+PIECES = ["a", "é", "ŵ", "×", "»", ".", "'s", "'t", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "\x85", "<|endoftext|>", "1", "²", "日本", "😀", "_", "the", "▁", "</s>", "\x00"]
 
 
 def _random_texts(count):
@@ -21,11 +23,16 @@ def _random_texts(count):
     return ["".join(draw.choices(PIECES, k=draw.randint(0, 30))) for _ in range(count)]
 
 
-def test_remembered_parts_give_the_library_ids(byte_bpe):
-    texts = _random_texts(4000)
-    found = Encoder(tokenizer_definition(byte_bpe))(texts)
-    wanted = Tokenizer.from_file(byte_bpe).encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(one, "<u4").tolist() for one in found] == [one.ids for one in wanted]
+@pytest.mark.parametrize("places, ids", [(1 << 20, 4 << 20), (64, 500)])
+def test_remembered_parts_give_the_library_ids(byte_bpe, monkeypatch, places, ids):
+    monkeypatch.setattr(encoding, "PART_PLACES", places)  # few places, so that parts displace each other
+    monkeypatch.setattr(encoding, "REMEMBERED_IDS", ids)
+    texts, encoder = [*_random_texts(4000), None], encoding.Encoder(encoding.tokenizer_definition(byte_bpe))
+    wanted = Tokenizer.from_file(byte_bpe).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    for start in range(0, len(texts), 500):
+        found, bounds = encoder(pa.array(texts[start : start + 500], pa.string()))
+        for own, a, b in zip(wanted[start:], bounds, bounds[1:], strict=False):
+            assert found[a:b].tolist() == own.ids
 
 
 def test_pair_merging_counts_like_the_library(piece_bpe):
