@@ -43,9 +43,11 @@ JOBS: dict[str, Job] = {
     "combined-key-collisions": keys.combined_key_collisions,
     "missing-text-conflicts": keys.missing_text_conflicts,
     "key-frequencies": keys.key_frequencies,
+    "monthly-key-drift": keys.monthly_key_drift,
     "top-key-values": keys.top_key_values,
     "enrich-every-partition": outputs.enrich_every_partition,
     "enrich-pending-partitions": outputs.enrich_pending_partitions,
+    "growing-key-lookup": outputs.growing_key_lookup,
     "enrich-one-partition": outputs.enrich_one_partition,
     "fact-key-columns": partitions.fact_key_columns,
     "fact-partitions": partitions.fact_partitions,
@@ -77,6 +79,7 @@ JOBS: dict[str, Job] = {
     "partition-fanout": reports.partition_fanout,
     "enrich-as-of-sale": sales.enrich_as_of_sale,
     "monthly-sales": sales.monthly_sales,
+    "products-bought-together": sales.products_bought_together,
     "possible-joins": repairs.possible_joins,
     "repaired-fact-keys": repairs.repaired_fact_keys,
     "streamed-enrichment": streams.streamed_enrichment,

@@ -59,7 +59,7 @@ class Retail:
 
     @cached_property
     def latest_value(self) -> dict[str, Any] | None:
-        return latest_partition_value(self.fact, PARTITION_COLUMNS)
+        return latest_partition_value(self.fact, PARTITION_COLUMNS, whole_table=True)
 
     @property
     def latest(self) -> DataFrame:

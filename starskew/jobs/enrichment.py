@@ -72,13 +72,13 @@ def sentinel_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrichment_with_fact_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The automatic enrichment keeping receipt ids, keys and amount beside the attributes."""
     r = Retail.checked(spark, tables_dir)
-    return auto_enrich(r.fact, r.dims, r.spec, PARTITION_COLUMNS, keep=ENRICH_KEEP, policy=r.policy).result
+    return auto_enrich(r.fact, r.dims, r.spec, PARTITION_COLUMNS, keep=ENRICH_KEEP, policy=r.policy, whole_table=True).result
 
 
 def lexical_latest_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enrichment of the partition whose name sorts last as text."""
     r = Retail.checked(spark, tables_dir)
-    return auto_enrich(r.fact, r.dims, r.spec, PARTITION_COLUMNS, policy=r.policy, order="lexical").result
+    return auto_enrich(r.fact, r.dims, r.spec, PARTITION_COLUMNS, policy=r.policy, order="lexical", whole_table=True).result
 
 
 def detected_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def enrich_latest_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     and returned from that table.
     """
     r = Retail.checked(spark, tables_dir)
-    run = auto_enrich(r.fact, r.dims, r.spec, PARTITION_COLUMNS, policy=r.policy)
+    run = auto_enrich(r.fact, r.dims, r.spec, PARTITION_COLUMNS, policy=r.policy, whole_table=True)
     db = _fresh_database(r, "enrich_latest_partition")
     name = StageNames.for_fact(r.spec.base_table, db).result
     run.result.write.format("parquet").mode("errorifexists").saveAsTable(name)
@@ -136,7 +136,7 @@ def saved_enrichment_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     r = Retail.checked(spark, tables_dir)
     spec = r.spec
-    part = scan_partition(r.fact, latest_partition_value(r.fact, PARTITION_COLUMNS))
+    part = r.latest
     _, hot = detect_hot_keys(part, spec)
     lookup, result = enrich.skew_aware_stages(part, r.dims, spec, hot, policy=r.policy)
     if lookup is None and enrich.lookup_keys(spec, hot):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starskew.jobs.common import KEY_COLUMNS, Retail
 from starskew.jobs.sqltext import LATEST_FACT, spark_hash_code
 from starskew.operators import keys, reports
+from starskew.operators.trends import key_share_drift
 
 _IDS = ("txn_id", "line_no")
 
@@ -72,6 +74,12 @@ def top_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hot_key_values(r.latest, KEY_COLUMNS, 3)
 
 
+def monthly_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the values of each join key shift from month to month, over all fact rows by load date."""
+    month = F.trunc(F.to_date("loaded_at"), "month")
+    return key_share_drift(Retail(spark, tables_dir).fact, KEY_COLUMNS, month).withColumnRenamed("period", "month")
+
+
 # DuckDB statements returning the same rows, for checking the jobs above.
 KEY_HASH_CODES_SQL = (
     "SELECT txn_id, line_no, "
@@ -117,3 +125,30 @@ SELECT column_name, CAST(rank AS INTEGER) AS rank, key_value, row_count, share F
     FROM ({KEY_FREQUENCIES_SQL}))
 WHERE rank <= 3
 """
+MONTHLY_KEY_DRIFT_SQL = """
+WITH cells AS (
+  SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS month,
+         unnest(['store_code', 'product_code', 'customer_code', 'promo_code', 'channel']) AS column_name,
+         unnest([store_code, product_code, customer_code, promo_code, channel]) AS value
+  FROM fact_pos_txn),
+months AS (SELECT month, count(*) // 5 AS n, lag(month) OVER (ORDER BY month) AS last FROM cells GROUP BY 1),
+counts AS (SELECT month, column_name, value, count(*) AS c FROM cells GROUP BY ALL),
+shares AS (
+  SELECT month, column_name, value, CAST(sum(c) AS HUGEINT) AS c, CAST(sum(p) AS HUGEINT) AS p
+  FROM (SELECT month, column_name, value, c, 0 AS p FROM counts
+        UNION ALL SELECT m.month, column_name, value, 0, c FROM counts JOIN months m ON counts.month = m.last)
+  GROUP BY ALL),
+moved AS (
+  SELECT b.*, m.n, o.n AS o, c * o.n - p * m.n AS change
+  FROM shares b JOIN months m USING (month) LEFT JOIN months o ON o.month = m.last),
+top AS (
+  SELECT * FROM moved
+  QUALIFY row_number() OVER (PARTITION BY month, column_name ORDER BY change DESC, value IS NOT NULL, value) = 1),
+fresh AS (SELECT column_name, month, count(*) AS k FROM (SELECT column_name, value, min(month) AS month FROM counts GROUP BY ALL) GROUP BY ALL)
+SELECT month, column_name, CAST(m.n AS BIGINT) AS row_count, count(*) FILTER (WHERE m.c > 0) AS distinct_values,
+       coalesce(any_value(fresh.k), 0) AS new_values, sum(abs(m.change)) / 2.0 / (CAST(any_value(m.n) AS DOUBLE) * any_value(m.o)) AS drift,
+       any_value(CASE WHEN top.o IS NOT NULL THEN top.value END) AS rising_value,
+       any_value(top.change / (CAST(top.n AS DOUBLE) * top.o)) AS rise
+FROM moved m JOIN top USING (month, column_name) LEFT JOIN fresh USING (month, column_name)
+GROUP BY month, column_name, m.n
+"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starskew.jobs.common import PARTITION_COLUMNS, Retail
+from starskew.jobs.common import HOT_KEYS, PARTITION_COLUMNS, Retail
 from starskew.jobs.sqltext import enrichment_sql
-from starskew.plans.backfill import backfill, enrich_new_partitions, in_partitions, rerun_partition
+from starskew.plans.backfill import backfill, enrich_new_partitions, enrichment_rules, in_partitions, rerun_partition
+from starskew.plans.lookups import enrich_with_stored_lookup
 from starskew.sources.partitions import partition_predicate
 
 _IDS = ("txn_id", "line_no")
@@ -32,14 +33,29 @@ def enrich_every_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_pending_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich only partitions not yet complete in the output, then return the whole output."""
+    """Enrich only partitions not yet complete in the output, then return the whole output.
+
+    A changed specification or dimension starts an output of its own, as every row may differ.
+    """
     r = Retail.checked(spark, tables_dir)
     spec = r.spec
-    path = r.output_path("enrich_pending_partitions")
+    path = r.output_path("enrich_pending_partitions", enrichment_rules(spec, r.dims, r.policy))
     enrich_new_partitions(spark, r.fact, r.dims, spec, PARTITION_COLUMNS, path, keep=_IDS, policy=r.policy)
     return _read_output(r, path, spec.output_names)
 
 
+def growing_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrich pending partitions from a stored lookup of hot-key combinations, and return the lookup.
+
+    Each combination meets the dimensions once, when its first partition is loaded.
+    """
+    r = Retail.checked(spark, tables_dir)
+    path = r.output_path("growing_key_lookup", enrichment_rules(r.spec, r.dims, r.policy))
+    return enrich_with_stored_lookup(
+        spark, r.fact, r.dims, r.spec, HOT_KEYS, PARTITION_COLUMNS, path, keep=_IDS, policy=r.policy
+    )
+
+
 def enrich_one_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-enrich one named partition, replacing only that partition of the output."""
     r = Retail.checked(spark, tables_dir)
@@ -57,3 +73,14 @@ ENRICH_EVERY_PARTITION_SQL = enrichment_sql(
 ENRICH_ONE_PARTITION_SQL = enrichment_sql(
     "SELECT * FROM fact_pos_txn WHERE load_year = {load_year} AND load_month = {load_month}".format(**RERUN_PARTITION)
 )
+GROWING_KEY_LOOKUP_SQL = """
+SELECT c.store_code, c.customer_code, c.promo_code, st.store_name, st.region_name, cu.loyalty_tier, pm.promo_name,
+       pm.discount_pct, st_all.store_name AS store_name_any_status,
+       CAST(first_load // 100 AS INTEGER) AS first_load_year, CAST(nullif(first_load % 100, 0) AS INTEGER) AS first_load_month
+FROM (SELECT store_code, customer_code, promo_code, min(100 * load_year + coalesce(load_month, 0)) AS first_load
+      FROM fact_pos_txn GROUP BY ALL) c
+LEFT JOIN (SELECT * FROM dim_store WHERE is_active = 'Y') st ON c.store_code IS NOT DISTINCT FROM st.store_code
+LEFT JOIN dim_customer cu ON c.customer_code IS NOT DISTINCT FROM cu.customer_code
+LEFT JOIN dim_promo pm ON c.promo_code IS NOT DISTINCT FROM pm.promo_code
+LEFT JOIN dim_store st_all ON c.store_code IS NOT DISTINCT FROM st_all.store_code
+"""

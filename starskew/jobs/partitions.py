@@ -23,19 +23,19 @@ def fact_key_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct typed (load_year, load_month) pairs."""
     r = Retail(spark, tables_dir)
-    return parts.list_partitions(r.fact, PARTITION_COLUMNS)
+    return parts.stored_partitions(r.fact, PARTITION_COLUMNS)
 
 
 def newest_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The greatest partition by typed values, NULL month lowest."""
     r = Retail(spark, tables_dir)
-    return parts.latest_partition(parts.list_partitions(r.fact, PARTITION_COLUMNS), PARTITION_COLUMNS)
+    return parts.latest_partition(parts.stored_partitions(r.fact, PARTITION_COLUMNS), PARTITION_COLUMNS)
 
 
 def newest_partition_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The partition whose Hive-style name sorts last as text."""
     r = Retail(spark, tables_dir)
-    return parts.latest_partition_lexical(parts.list_partitions(r.fact, PARTITION_COLUMNS), PARTITION_COLUMNS)
+    return parts.latest_partition_lexical(parts.stored_partitions(r.fact, PARTITION_COLUMNS), PARTITION_COLUMNS)
 
 
 def newest_partition_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starskew.jobs.common import PARTITION_COLUMNS, Retail
 from starskew.jobs.sqltext import enrichment_sql
 from starskew.operators.joins import keyed_join, small_sides, with_row_place
+from starskew.operators.trends import found_together
 from starskew.plans.backfill import backfill, in_partitions
 from starskew.sinks.storage import run_id
 
@@ -76,6 +77,17 @@ def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two products on one receipt, how much more often than by chance they are bought together.
+
+    Returned lines do not count; a line without a quantity does.
+    """
+    r = Retail(spark, tables_dir)
+    bought = r.fact.where(F.coalesce(F.col("qty") >= 0, F.lit(True)))
+    pairs = found_together(bought, "txn_id", "product_code", r.policy)
+    return pairs.toDF("product_a", "product_b", "receipts_a", "receipts_b", "receipts_both", "lift")
+
+
 # DuckDB statements returning the same rows, for checking the jobs above.
 ENRICH_AS_OF_SALE_SQL = (
     enrichment_sql("SELECT * FROM fact_pos_txn", keep="f.txn_id, f.line_no, f.load_year, f.load_month")
@@ -102,3 +114,12 @@ LEFT JOIN pr ON l.product_code IS NOT DISTINCT FROM pr.product_code
 LEFT JOIN cu ON l.customer_code IS NOT DISTINCT FROM cu.customer_code
 GROUP BY ALL
 """
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT txn_id, product_code AS p FROM fact_pos_txn WHERE product_code IS NOT NULL AND coalesce(qty, 0) >= 0),
+counts AS (SELECT p, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS receipts_both
+          FROM held a JOIN held b ON a.txn_id = b.txn_id AND a.p < b.p GROUP BY ALL)
+SELECT product_a, product_b, ca.n AS receipts_a, cb.n AS receipts_b, receipts_both,
+       receipts_both * CAST((SELECT count(DISTINCT txn_id) FROM held) AS DOUBLE) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
+FROM pairs JOIN counts ca ON ca.p = product_a JOIN counts cb ON cb.p = product_b
+"""

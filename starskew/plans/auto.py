@@ -56,6 +56,7 @@ def auto_enrich(
     policy: JoinPolicy = DEFAULT_POLICY,
     threshold: float = SKEW_THRESHOLD,
     order: str = "typed",
+    whole_table: bool = False,
 ) -> EnrichmentRun:
     """Enrich the newest partition of ``fact`` per ``spec``.
 
@@ -70,7 +71,7 @@ def auto_enrich(
     # partition lookup and the key profile.
     with ThreadPoolExecutor(max_workers=1) as pool:
         sizes = pool.submit(dimension_sizes, spec, dims, policy)
-        value = latest_partition_value(fact, part_cols, order) if part_cols else {}
+        value = latest_partition_value(fact, part_cols, order, whole_table) if part_cols else {}
         part = scan_partition(fact, value) if part_cols else fact
         profile, hot = detect_hot_keys(part, spec, threshold)
         small = sizes.result()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,19 +15,15 @@ from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join
 from starskew.operators.reports import multiset_difference
 from starskew.plans.enrich import Dimensions, star_join
 from starskew.plans.spec import JoinSpec
-from starskew.sinks.storage import materialize
+from starskew.sinks.storage import materialize, source_tag
 from starskew.sinks.tables import replace_partition, write_partitions
-from starskew.sources.partitions import list_partitions, partition_predicate
+from starskew.sources.partitions import PartitionValue, any_partition, list_partitions
 
 # Name of the folder, inside an incremental output, recording finished partitions.
 # Spark's file readers skip names starting with "_", so it never mixes with data.
 COMPLETED_FOLDER = "_completed_partitions"
 
 
-def _any_partition(partitions: Sequence[Mapping[str, Any]]) -> Column:
-    return reduce(Column.__or__, map(partition_predicate, partitions), F.lit(False))
-
-
 def enrich_partitions(
     fact: DataFrame,
     dims: Dimensions,
@@ -44,7 +40,7 @@ def enrich_partitions(
     """
     rows = fact
     if partitions is not None:
-        rows = fact.where(_any_partition(partitions))
+        rows = fact.where(any_partition(partitions))
     return star_join(rows, dims, spec, keep=list(dict.fromkeys([*keep, *part_cols])), policy=policy)
 
 
@@ -97,27 +93,42 @@ def completed_partitions(spark: SparkSession, path: str, part_cols: Sequence[str
     return [tuple(r) for r in markers.groupBy(*part_cols).agg(state).select(*part_cols, "state.*").collect()]
 
 
-def enrich_new_partitions(
+def enrichment_rules(spec: JoinSpec, dims: Dimensions, policy: JoinPolicy = DEFAULT_POLICY) -> str:
+    """A short tag that changes with the specification, how keys match, and the dimensions.
+
+    Dimensions are told apart by their files and row counts, or by their rows if they
+    come from no file. Partitions enriched under another tag are out of date.
+    """
+
+    def marks(table: str) -> DataFrame:
+        rows = dims[table]
+        try:
+            mark = rows.select(F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("mark"))
+        except AnalysisException:
+            mark = rows.select(F.xxhash64(*rows.columns).alias("mark"))
+        return mark.agg(F.lit(table), F.count("*"), F.coalesce(F.sum(F.pmod("mark", F.lit(1 << 31))), F.lit(0)))
+
+    tables = sorted({join.table for join in spec.joins})
+    states = sorted(map(tuple, reduce(DataFrame.union, map(marks, tables)).collect())) if tables else []
+    return source_tag(repr((spec, policy.null_match, states)))
+
+
+def complete_partitions(
     spark: SparkSession,
     fact: DataFrame,
-    dims: Dimensions,
-    spec: JoinSpec,
     part_cols: Sequence[str],
     path: str,
-    keep: Sequence[str] = (),
-    policy: JoinPolicy = DEFAULT_POLICY,
+    write: Callable[[list[PartitionValue]], None],
     partitions_per_step: int = 12,
 ) -> list[tuple]:
-    """Enrich the fact partitions that ``path`` does not yet hold as they are now.
+    """Have ``write`` fill the output at ``path`` with the fact partitions that it does not hold as they are now.
 
     The partition list (metadata, one short row per partition) is compared with
     the completion records; a partition that changed since then counts as
-    pending. A partition that left the fact stays in the output until a reader
-    leaves it out (``in_partitions``). Pending partitions are enriched a few at a time;
-    each step first overwrites its partitions (so a step cut short by a failure
-    leaves nothing that a rerun would duplicate) and only then records them as
-    complete. Unchanged partitions are never rewritten. Returns the partitions
-    written by this run.
+    pending. ``write`` gets a few pending partitions at a time, oldest first, and must
+    replace what the output holds of them; only then are they recorded as complete.
+    So a step cut short by a failure leaves nothing that a rerun would duplicate, and
+    unchanged partitions are never rewritten. Returns the partitions written.
     """
     if partitions_per_step < 1:
         raise ValueError("partitions_per_step must be at least 1")
@@ -125,16 +136,37 @@ def enrich_new_partitions(
     done = set(completed_partitions(spark, path, part_cols))
     pending = [p for p in present if p not in done]
     schema = T.StructType([fact.schema[c] for c in part_cols]).add("source_rows", "long").add("source_files", "long")
-    written: list[tuple] = []
     for i in range(0, len(pending), partitions_per_step):
         step = pending[i : i + partitions_per_step]
-        backfill(fact, dims, spec, part_cols, path, [dict(zip(part_cols, p, strict=False)) for p in step], keep, policy)
-        marks = spark.createDataFrame([list(p) for p in step], schema).withColumn(
-            "completed_at", F.current_timestamp()
-        )
+        write([dict(zip(part_cols, p, strict=False)) for p in step])
+        marks = spark.createDataFrame([list(p) for p in step], schema).withColumn("completed_at", F.current_timestamp())
         marks.write.mode("append").parquet(f"{path}/{COMPLETED_FOLDER}")
-        written += [p[: len(part_cols)] for p in step]
-    return written
+    return [p[: len(part_cols)] for p in pending]
+
+
+def enrich_new_partitions(
+    spark: SparkSession,
+    fact: DataFrame,
+    dims: Dimensions,
+    spec: JoinSpec,
+    part_cols: Sequence[str],
+    path: str,
+    keep: Sequence[str] = (),
+    policy: JoinPolicy = DEFAULT_POLICY,
+    partitions_per_step: int = 12,
+) -> list[tuple]:
+    """Enrich the fact partitions that ``path`` does not yet hold as they are now (``complete_partitions``).
+
+    ``path`` serves one specification and one state of the dimensions; put their
+    ``enrichment_rules`` into it to start afresh when they change. A partition that
+    left the fact stays in the output until a reader leaves it out
+    (``in_partitions``). Returns the partitions written by this run.
+    """
+
+    def write(partitions: list[PartitionValue]) -> None:
+        backfill(fact, dims, spec, part_cols, path, partitions, keep, policy)
+
+    return complete_partitions(spark, fact, part_cols, path, write, partitions_per_step)
 
 
 def rerun_partition(
@@ -192,12 +224,12 @@ def refresh_for_late_rows(
     # The partition list: one short row for each partition.
     partitions = [row.asDict() for row in touched.distinct().collect()]
     fresh = materialize(enrich_partitions(fact, dims, spec, part_cols, partitions, keep, policy).select(*columns))
-    stored = spark.read.schema(fresh.schema).parquet(path).where(_any_partition(partitions))
+    stored = spark.read.schema(fresh.schema).parquet(path).where(any_partition(partitions))
     counts = multiset_difference(stored, fresh, columns, "_before", "_after")
     changes = materialize(counts.select(*columns, (F.col("_after") - F.col("_before")).alias("change")))
     stale = [row.asDict() for row in changes.select(*part_cols).distinct().collect()]
     if stale:
-        write_partitions(fresh.where(_any_partition(stale)), path, part_cols)
+        write_partitions(fresh.where(any_partition(stale)), path, part_cols)
     return changes
 
 

@@ -44,7 +44,7 @@ from starskew.sinks.storage import materialize
 Dimensions = Mapping[str, DataFrame]
 
 _FILTER_IN_CONDITION = ("right", "full")
-_COMBINATION_ROWS = "_lk_rows"
+COMBINATION_ROWS = "_lk_rows"
 # The dimension's row as a filter over both rows names it.
 _DIM_ROW = "dim"
 
@@ -130,7 +130,7 @@ def _probe(spec: JoinSpec, joins: Sequence[SpecJoin], dims: Dimensions, policy:
     return dict(zip([j.alias for j in joins], small_sides([p.frame for p in prepared], policy)))
 
 
-def _apply(
+def apply_joins(
     left: DataFrame,
     spec: JoinSpec,
     joins: Sequence[SpecJoin],
@@ -176,7 +176,7 @@ def _output_columns(spec: JoinSpec) -> list[F.Column]:
     return cols
 
 
-def _fact_frame(fact: DataFrame, spec: JoinSpec, keep: Sequence[str]) -> DataFrame:
+def fact_frame(fact: DataFrame, spec: JoinSpec, keep: Sequence[str]) -> DataFrame:
     cols = list(dict.fromkeys([*keep, *spec.fact_columns()]))
     return fact.select(*cols)
 
@@ -186,7 +186,7 @@ def star_join_wide(fact: DataFrame, dims: Dimensions, spec: JoinSpec, policy: Jo
 
     ``select_attributes`` reduces it to the specification's outputs.
     """
-    return _apply(fact, spec, spec.joins, dims, policy)
+    return apply_joins(fact, spec, spec.joins, dims, policy)
 
 
 def select_attributes(joined: DataFrame, spec: JoinSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -212,7 +212,7 @@ def star_join(
     dimension keys repeat the fact row, and joins multiply per fact row. Only
     the needed fact columns are read.
     """
-    wide = star_join_wide(_fact_frame(fact, spec, keep), dims, spec, policy)
+    wide = star_join_wide(fact_frame(fact, spec, keep), dims, spec, policy)
     return select_attributes(wide, spec, keep)
 
 
@@ -247,7 +247,7 @@ def _lookup(
         cols = [F.col(k) for k in keys]
     # The row count of each combination rides along, so the join back can
     # find its hot combinations without reading the fact again.
-    cur = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COMBINATION_ROWS))
+    cur = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias(COMBINATION_ROWS))
     joins = hot_joins(spec, hot_keys)
     if small is None:
         small = _probe(spec, joins, dims, policy)
@@ -256,14 +256,15 @@ def _lookup(
         # counts the combinations' keys first; writing the combinations once
         # keeps that count from reading the fact again.
         cur = materialize(cur)
-    return _apply(cur, spec, joins, dims, policy, small)
+    return apply_joins(cur, spec, joins, dims, policy, small)
 
 
-def _public_lookup(lookup: DataFrame, spec: JoinSpec, hot_keys: Sequence[str]) -> DataFrame:
+def public_lookup(lookup: DataFrame, spec: JoinSpec, hot_keys: Sequence[str], more: Sequence[F.Column] = ()) -> DataFrame:
+    """The lookup's keys and attributes under their public names, then ``more``."""
     keys = lookup_keys(spec, hot_keys)
     hot_aliases = {j.alias for j in hot_joins(spec, hot_keys)}
     attrs = [c for c, o in zip(_output_columns(spec), spec.outputs) if o.join_alias in hot_aliases]
-    return lookup.select(*keys, *attrs)
+    return lookup.select(*keys, *attrs, *more)
 
 
 def build_key_lookup(
@@ -280,7 +281,7 @@ def build_key_lookup(
     left-join match keeps NULL attributes; repeated dimension keys give several
     rows and are never deduplicated.
     """
-    return _public_lookup(_lookup(fact, dims, spec, hot_keys, policy), spec, hot_keys)
+    return public_lookup(_lookup(fact, dims, spec, hot_keys, policy), spec, hot_keys)
 
 
 def join_back(
@@ -320,7 +321,7 @@ def _lookup_frame(
     return lookup
 
 
-def _join_lookup_back(
+def join_lookup_back(
     base: DataFrame,
     lookup: DataFrame,
     dims: Dimensions,
@@ -330,20 +331,21 @@ def _join_lookup_back(
     policy: JoinPolicy,
     small: dict[str, bool],
 ) -> DataFrame:
+    """The fact rows of ``base`` enriched from ``lookup``, and by the joins that it does not hold."""
     keys = lookup_keys(spec, hot_keys)
-    attrs = [c for c in lookup.columns if c not in keys and c != _COMBINATION_ROWS]
+    attrs = [c for c in lookup.columns if c not in keys and c != COMBINATION_ROWS]
     renamed = lookup.select(*[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)], *attrs)
-    key_counts = lookup.select(*keys, F.col(_COMBINATION_ROWS).alias("__rows")).distinct()
+    key_counts = lookup.select(*keys, F.col(COMBINATION_ROWS).alias("__rows")).distinct()
     cur = keyed_join(
         base, renamed, keys, [f"_lk{i}" for i in range(len(keys))], "inner", policy, key_counts=key_counts
     )
     cur = cur.drop(*[f"_lk{i}" for i in range(len(keys))])
     routed = {j.alias for j in hot_joins(spec, hot_keys)}
-    cur = _apply(cur, spec, [j for j in spec.joins if j.alias not in routed], dims, policy, small, key_source=base)
+    cur = apply_joins(cur, spec, [j for j in spec.joins if j.alias not in routed], dims, policy, small, key_source=base)
     return cur.select(*[F.col(k) for k in keep], *_output_columns(spec))
 
 
-def _rewrite_applies(spec: JoinSpec, hot_keys: Sequence[str]) -> bool:
+def rewrite_applies(spec: JoinSpec, hot_keys: Sequence[str]) -> bool:
     # A filter that looks at the fact row cannot be answered once per key combination.
     plain_only = any(j.how in _FILTER_IN_CONDITION or j.pair_filter for j in spec.joins)
     return bool(hot_joins(spec, hot_keys)) and not plain_only
@@ -368,13 +370,13 @@ def skew_aware_join(
     choice of hot keys, including none or all, the rows equal ``star_join``'s
     as a multiset.
     """
-    if not _rewrite_applies(spec, hot_keys):
+    if not rewrite_applies(spec, hot_keys):
         return star_join(fact, dims, spec, keep, policy)
-    base = _fact_frame(fact, spec, keep)
+    base = fact_frame(fact, spec, keep)
     if small is None:
         small = dimension_sizes(spec, dims, policy)
     lookup = _lookup_frame(base, dims, spec, hot_keys, policy, materialize_lookup, small)
-    return _join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy, small)
+    return join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy, small)
 
 
 def skew_aware_stages(
@@ -391,10 +393,10 @@ def skew_aware_stages(
     The lookup is ``None`` when the rewrite does not apply (no hot join, or a
     right or full join in the specification).
     """
-    if not _rewrite_applies(spec, hot_keys):
+    if not rewrite_applies(spec, hot_keys):
         return None, star_join(fact, dims, spec, keep, policy)
-    base = _fact_frame(fact, spec, keep)
+    base = fact_frame(fact, spec, keep)
     small = _probe(spec, spec.joins, dims, policy)
     lookup = _lookup_frame(base, dims, spec, hot_keys, policy, True, small)
-    result = _join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy, small)
-    return _public_lookup(lookup, spec, hot_keys), result
+    result = join_lookup_back(base, lookup, dims, spec, hot_keys, keep, policy, small)
+    return public_lookup(lookup, spec, hot_keys), result

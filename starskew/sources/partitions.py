@@ -1,9 +1,8 @@
 """Partitions of a fact table: listing them, choosing the latest, reading one.
 
-A partition is one combination of values of the partition columns. For a Parquet
-dataset the values come from the partition columns themselves (for a Hive-style
-directory layout Spark reads them from the paths, so listing touches no data
-pages); for a catalog table ``SHOW PARTITIONS`` answers from metadata alone.
+A partition is one combination of values of the partition columns. Folder names
+tell them for a table kept in partition folders, and ``SHOW PARTITIONS`` for a
+catalog table, so no file is opened. Other tables are asked for their values.
 
 Only the chosen partition's values ever reach the driver: one small row. The
 fact is then filtered with literal predicates, which Spark turns into partition
@@ -13,7 +12,9 @@ pruning or Parquet row-group skipping.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,28 +32,55 @@ def list_partitions(df: DataFrame, part_cols: Sequence[str]) -> DataFrame:
     return df.select(*part_cols).distinct()
 
 
-def list_catalog_partitions(spark: SparkSession, table: str) -> DataFrame:
-    """Typed partition values of a partitioned catalog table, from metadata only.
+def _typed(names: DataFrame, part_cols: Sequence[str], table: DataFrame) -> DataFrame:
+    """Partition values from one text column of names such as ``m=9/r=b%3Ac``, typed as in ``table``.
 
-    ``SHOW PARTITIONS`` returns names such as ``m=9/r=b%3Ac``. Values are
-    URL-decoded (a literal ``+`` is protected first), the default partition name
-    becomes NULL, and each value is cast to its column's declared type.
+    Values are URL-decoded (a literal ``+`` is protected first), and the default
+    partition name becomes NULL.
     """
-    part_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    if not part_cols:
-        raise ValueError(f"{table} is not partitioned")
-    types = dict((f.name, f.dataType) for f in spark.table(table).schema.fields)
-    names = spark.sql(f"SHOW PARTITIONS {table}")
     kv = F.str_to_map(F.col(names.columns[0]), F.lit("/"), F.lit("="))
     cols = []
     for c in part_cols:
         raw = kv[F.lit(c)]
         decoded = F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
         value = F.when(raw == F.lit(DEFAULT_PARTITION_NAME), F.lit(None)).otherwise(decoded)
-        cols.append(value.cast(types[c]).alias(c))
+        cols.append(value.cast(table.schema[c].dataType).alias(c))
     return names.select(*cols)
 
 
+def list_catalog_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """Typed partition values of a partitioned catalog table, from ``SHOW PARTITIONS`` only."""
+    part_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if not part_cols:
+        raise ValueError(f"{table} is not partitioned")
+    return _typed(spark.sql(f"SHOW PARTITIONS {table}"), part_cols, spark.table(table))
+
+
+def list_folder_partitions(table: DataFrame, part_cols: Sequence[str]) -> DataFrame | None:
+    """Typed partition values of a table kept in folders such as ``m=9/r=a``, from their names only.
+
+    ``table`` must be a whole table as it was read, since names know nothing of
+    filters. A folder whose files hold no rows counts. ``None`` if the files do not
+    all lie in folders of ``part_cols``, or there are none.
+    """
+    found = set()
+    for file in table.inputFiles():
+        folders = unquote(file).split("/")[-1 - len(part_cols) : -1]
+        if [name.partition("=")[0] for name in folders] != list(part_cols):
+            return None
+        found.add("/".join(folders))
+    if not found:
+        return None
+    names = table.sparkSession.createDataFrame([(name,) for name in sorted(found)], "partition string")
+    return _typed(names, part_cols, table)
+
+
+def stored_partitions(table: DataFrame, part_cols: Sequence[str]) -> DataFrame:
+    """The partitions of a whole table: from folder names if it has such, else from its rows."""
+    named = list_folder_partitions(table, part_cols)
+    return list_partitions(table, part_cols) if named is None else named
+
+
 # Characters Hive writes as %XX in partition directory names, besides the
 # control characters 0x01-0x1F and 0x7F; '%' itself is escaped first.
 _ESCAPED = ['"', "#", "'", "*", "/", ":", "=", "?", "\\", "{", "[", "]", "^"]
@@ -120,24 +148,30 @@ def scan_latest_catalog_partition(spark: SparkSession, table: str) -> DataFrame:
 
 
 def latest_partition_value(
-    df: DataFrame, part_cols: Sequence[str], order: str = "typed"
+    df: DataFrame, part_cols: Sequence[str], order: str = "typed", whole_table: bool = False
 ) -> PartitionValue | None:
     """Resolve the latest partition of ``df`` once and return its values.
 
     This is the only point where data reaches the driver: one row of partition
-    values. ``None`` means the table has no rows.
+    values. ``None`` means the table has no rows. ``whole_table`` says that ``df`` is a
+    table as it was read; if it is kept in partition folders, their names tell the
+    latest one, and only files of that partition are opened.
     """
     if order not in ORDERS:
         raise ValueError(f"order must be one of {ORDERS}, not {order!r}")
-    if order == "typed":
-        # The greatest value needs no distinct first: one partial aggregate.
-        pick = latest_partition(df.select(*part_cols), part_cols)
-    else:
-        pick = latest_partition_lexical(list_partitions(df, part_cols), part_cols)
-    row = pick.first()
-    if row is None:
-        return None
-    return {c: row[c] for c in part_cols}
+    pick = latest_partition if order == "typed" else latest_partition_lexical
+    named = list_folder_partitions(df, part_cols) if whole_table else None
+    while named is not None:
+        row = pick(named, part_cols).first()
+        if row is None:
+            return None
+        value = {c: row[c] for c in part_cols}
+        if not scan_partition(df, value).isEmpty():
+            return value
+        named = named.where(~F.coalesce(partition_predicate(value), F.lit(False)))
+    # The greatest typed value needs no distinct first: one partial aggregate.
+    row = pick(df.select(*part_cols) if order == "typed" else list_partitions(df, part_cols), part_cols).first()
+    return None if row is None else {c: row[c] for c in part_cols}
 
 
 def partition_predicate(value: Mapping[str, Any]) -> Column:
@@ -148,6 +182,11 @@ def partition_predicate(value: Mapping[str, Any]) -> Column:
     return cond
 
 
+def any_partition(values: Sequence[Mapping[str, Any]]) -> Column:
+    """Literal predicate selecting several partitions."""
+    return reduce(Column.__or__, map(partition_predicate, values), F.lit(False))
+
+
 def scan_partition(df: DataFrame, value: Mapping[str, Any] | None) -> DataFrame:
     """Rows of one partition, every column as stored; no rows for ``None``."""
     if value is None:

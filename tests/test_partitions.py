@@ -1,3 +1,4 @@
+import glob
 import uuid
 
 from starskew.sources.partitions import (
@@ -5,6 +6,7 @@ from starskew.sources.partitions import (
     latest_partition_lexical,
     latest_partition_value,
     list_catalog_partitions,
+    list_folder_partitions,
     list_partitions,
     scan_latest_partition,
     scan_partition,
@@ -115,3 +117,17 @@ def test_sample_does_not_depend_on_file_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found[0] == found[1] and 1_700 < len(found[0]) < 2_300
+
+
+def test_newest_folder_is_found_without_opening_older_files(spark, scratch):
+    _table(spark).write.partitionBy("m", "r").parquet(f"{scratch}/t")
+    spark.range(0).selectExpr("1 AS v").write.parquet(f"{scratch}/t/m=11/r=a")  # a partition whose file holds no rows
+    for file in glob.glob(f"{scratch}/t/m=9/r=b*/*.parquet") + glob.glob(f"{scratch}/t/m=_*/*/*.parquet"):
+        with open(file, "wb") as broken:
+            broken.write(b"made up: not a Parquet file")
+    table = spark.read.schema("v int, m int, r string").parquet(f"{scratch}/t")
+    parts = list_folder_partitions(table, ["m", "r"])
+    assert sorted(map(tuple, parts.collect()), key=str) == sorted([(9, "a"), (9, "b:c/d"), (10, "a"), (11, "a"), (None, "a")], key=str)
+    assert latest_partition_value(table, ["m", "r"], whole_table=True) == {"m": 10, "r": "a"}
+    assert list_folder_partitions(table, ["v"]) is None
+    assert list_folder_partitions(_table(spark), ["m"]) is None
