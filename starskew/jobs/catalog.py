@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "enrich-every-partition": outputs.enrich_every_partition,
     "enrich-pending-partitions": outputs.enrich_pending_partitions,
     "growing-key-lookup": outputs.growing_key_lookup,
+    "last-release-withdrawn": outputs.last_release_withdrawn,
     "enrich-one-partition": outputs.enrich_one_partition,
     "fact-key-columns": partitions.fact_key_columns,
     "fact-partitions": partitions.fact_partitions,

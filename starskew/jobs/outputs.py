@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starskew.jobs.common import HOT_KEYS, PARTITION_COLUMNS, Retail
+from starskew.jobs.common import FACT_TABLE, HOT_KEYS, PARTITION_COLUMNS, Retail
 from starskew.jobs.sqltext import enrichment_sql
+from starskew.plans.auto import detect_hot_keys
 from starskew.plans.backfill import backfill, enrich_new_partitions, enrichment_rules, in_partitions, rerun_partition
 from starskew.plans.lookups import enrich_with_stored_lookup
-from starskew.sources.partitions import partition_predicate
+from starskew.plans.publish import publish_release
+from starskew.sinks.releases import Releases
+from starskew.sinks.storage import source_tag
+from starskew.sinks.tables import StageNames
+from starskew.sources.partitions import partition_predicate, scan_partition, stored_partitions
 
 _IDS = ("txn_id", "line_no")
 
@@ -66,6 +71,25 @@ def enrich_one_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*[F.col(n) for n in spec.output_names])
 
 
+def last_release_withdrawn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the three newest partitions one after another, withdraw the last, and read what is then current.
+
+    The keys that are hot in the newest partition are resolved by lookup in all three.
+    """
+    r = Retail.checked(spark, tables_dir)
+    rules = enrichment_rules(r.spec, r.dims, r.policy)
+    database = f"starskew_releases_{source_tag(r.folder)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{r.output_path('releases', 'database')}'")
+    releases = Releases(spark, r.output_path("releases", "tables"), database)
+    _, hot = detect_hot_keys(r.latest, r.spec)
+    newest = stored_partitions(r.fact, PARTITION_COLUMNS).sort(*map(F.desc_nulls_last, PARTITION_COLUMNS)).limit(3).collect()
+    for value in (row.asDict() for row in reversed(newest)):
+        part = scan_partition(r.fact, value)
+        publish_release(releases, f"{value} {rules} {hot}", part, r.dims, r.spec, hot, FACT_TABLE, r.policy)
+    releases.withdraw()
+    return spark.table(f"{database}.{StageNames.for_fact(FACT_TABLE).result}")
+
+
 # DuckDB statements returning the same rows, for checking the jobs above.
 ENRICH_EVERY_PARTITION_SQL = enrichment_sql(
     "SELECT * FROM fact_pos_txn", keep="f.txn_id, f.line_no, f.load_year, f.load_month"
@@ -84,3 +108,8 @@ LEFT JOIN dim_customer cu ON c.customer_code IS NOT DISTINCT FROM cu.customer_co
 LEFT JOIN dim_promo pm ON c.promo_code IS NOT DISTINCT FROM pm.promo_code
 LEFT JOIN dim_store st_all ON c.store_code IS NOT DISTINCT FROM st_all.store_code
 """
+LAST_RELEASE_WITHDRAWN_SQL = enrichment_sql("""
+SELECT f.* FROM fact_pos_txn f
+JOIN (SELECT DISTINCT load_year, load_month FROM fact_pos_txn ORDER BY load_year DESC, load_month DESC NULLS LAST LIMIT 1 OFFSET 1) p
+  ON f.load_year = p.load_year AND f.load_month IS NOT DISTINCT FROM p.load_month
+""")

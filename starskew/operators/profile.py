@@ -8,7 +8,7 @@ task before any shuffle, so heavy keys cost nothing extra.
 Quantiles are exact and need no global sort. Values are cut into ordered
 buckets (``order_bucket``); bucket totals give running counts per column, which
 locate the one bucket holding each quantile; only those buckets are then ordered
-row by row. The small per-column tables joined back are bounded by the number
+row by row, after cutting those with very many values again. The small per-column tables joined back are bounded by the number
 of groups and columns, so they are broadcast.
 """
 
@@ -30,6 +30,10 @@ QUARTILE_NAMES = ("p25", "p50", "p75")
 # Relative rank error of the approximate method (percentile_approx accuracy).
 APPROX_ACCURACY = 10_000
 
+# Distinct values that one task may put in order, and the parts that a larger piece is cut into.
+PIECE_VALUES = 1_000_000
+PIECE_PARTS = 4096
+
 
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = False
@@ -99,6 +103,32 @@ def _moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out.withColumn("stddev", stddev).drop("__ss")
 
 
+def narrowed(fine: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each quantile's piece of values until it has at most ``PIECE_VALUES`` of them.
+
+    ``fine`` holds, per quantile, the values of the bucket that contains it, and in
+    ``__offset`` how many rows lie below. Each round cuts the range of a piece into
+    equal parts and keeps the part that holds the quantile. A piece's smallest and
+    largest value never fall into one part, so every round makes it smaller.
+    """
+    piece, v = [*keys, "__qi"], F.col("value").cast("double")
+    while True:
+        fine = materialize(fine)
+        ranges = fine.groupBy(*piece).agg(F.count("*").alias("__values"), F.min(v).alias("__low"), F.max(v).alias("__high"))
+        if ranges.where((F.col("__values") > PIECE_VALUES) & (F.col("__high") > F.col("__low"))).isEmpty():
+            return fine
+        share = F.try_divide(v - F.col("__low"), F.col("__high") - F.col("__low"))
+        part = F.coalesce(F.least(F.floor(share * PIECE_PARTS), F.lit(PIECE_PARTS - 1)), F.lit(0)).cast("int")
+        placed = join_on_keys(fine, ranges.drop("__values"), piece).withColumn("__part", part).drop("__low", "__high")
+        totals = placed.groupBy(*piece, "__offset", "__num", "__den", "__n", "__part").agg(F.sum("cnt").alias("__rows"))
+        order = Window.partitionBy(*piece).orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        upto = totals.withColumn("__upto", F.col("__offset") + F.sum("__rows").over(order))
+        below = F.col("__upto") - F.col("__rows")
+        target = F.col("__num") * F.col("__n")
+        held = upto.where((F.col("__upto") * F.col("__den") >= target) & (below * F.col("__den") < target))
+        fine = join_on_keys(placed.drop("__offset"), held.select(*piece, "__part", below.alias("__offset")), [*piece, "__part"]).drop("__part")
+
+
 def exact_quantiles(
     counts: DataFrame,
     keys: Sequence[str],
@@ -139,6 +169,8 @@ def exact_quantiles(
         )
     )
     fine = join_on_keys(b, targets, [*keys, "__bucket"], broadcast=True)
+    if counts.count() > PIECE_VALUES:
+        fine = narrowed(fine, keys)
     running = F.col("__offset") + F.sum("cnt").over(
         Window.partitionBy(*keys, "__qi").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy
 from starskew.plans.auto import detect_hot_keys, resolve_spec
-from starskew.plans.enrich import build_key_lookup, lookup_keys, skew_aware_stages
+from starskew.plans.enrich import Dimensions, build_key_lookup, lookup_keys, skew_aware_stages
 from starskew.plans.spec import JoinSpec
-from starskew.sinks.tables import StageNames, materialize_stages, refuse_taken
+from starskew.sinks.releases import Releases
+from starskew.sinks.tables import StageNames, keyed_lookup, materialize_stages, refuse_taken
 from starskew.sources.partitions import scan_latest_catalog_partition
 from starskew.sources.tables import TableSet
 
@@ -40,3 +45,38 @@ def publish_enrichment(
     if lookup is None and keys:
         lookup = build_key_lookup(part, dims, spec, hot, policy)
     return materialize_stages(spark, lookup, keys, result, table, database, overwrite)
+
+
+def publish_release(
+    releases: Releases,
+    source: str,
+    part: DataFrame,
+    dims: Dimensions,
+    spec: JoinSpec,
+    hot_keys: Sequence[str],
+    base_table: str,
+    policy: JoinPolicy = DEFAULT_POLICY,
+) -> int:
+    """Enrich the fact rows ``part`` and publish the three stage tables as one release.
+
+    ``source`` names the rows and what they are enriched with: a run that stopped
+    halfway is finished by the next one of the same source. Returns the release number.
+    """
+    keys = lookup_keys(spec, hot_keys)
+
+    @cache
+    def stages() -> tuple[DataFrame, DataFrame]:
+        lookup, result = skew_aware_stages(part, dims, spec, hot_keys, policy=policy)
+        if lookup is None and keys:
+            lookup = build_key_lookup(part, dims, spec, hot_keys, policy)
+        elif lookup is None:
+            lookup = part.sparkSession.range(1).select(F.lit("").alias("concated"))
+        return lookup, result
+
+    names = StageNames.for_fact(base_table)
+    makers = {
+        names.lookup: lambda: stages()[0],
+        names.keyed_lookup: lambda: keyed_lookup(stages()[0], keys),
+        names.result: lambda: stages()[1],
+    }
+    return releases.publish(source, makers)

@@ -52,6 +52,11 @@ def _save(df: DataFrame, name: str, overwrite: bool) -> None:
     df.write.format("parquet").mode("overwrite" if overwrite else "errorifexists").saveAsTable(name)
 
 
+def keyed_lookup(lookup: DataFrame, hot_keys: Sequence[str]) -> DataFrame:
+    """The lookup behind a first column ``concated``: the hot key values, NULL as MISSING, joined by ``_``."""
+    return lookup.select(composite_key(list(hot_keys)).alias("concated"), *lookup.columns) if hot_keys else lookup
+
+
 def materialize_stages(
     spark: SparkSession,
     lookup: DataFrame | None,
@@ -76,9 +81,7 @@ def materialize_stages(
     if lookup is None:
         lookup = spark.range(1).select(F.lit("").alias("concated"))
     _save(lookup, names.lookup, overwrite)
-    saved = spark.table(names.lookup)
-    keyed = saved.select(composite_key(list(hot_keys)).alias("concated"), *saved.columns) if hot_keys else saved
-    _save(keyed, names.keyed_lookup, overwrite)
+    _save(keyed_lookup(spark.table(names.lookup), hot_keys), names.keyed_lookup, overwrite)
     _save(result, names.result, overwrite)
     return names
 

@@ -3,7 +3,9 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from starskew.operators import profile
 from starskew.operators.profile import (
     exact_quantiles,
     profile_keys,
@@ -121,3 +123,24 @@ def test_skew_flags_agree_with_full_profile(spark):
     assert full == light
     empty = skew_flags(spark.createDataFrame([], "k string"), ["k"]).first()
     assert (empty["count"], empty["is_skewed"]) == (0, False)
+
+
+def test_quantiles_of_many_values_in_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(profile, "PIECE_VALUES", 40)
+    monkeypatch.setattr(profile, "PIECE_PARTS", 8)
+    pieces, narrowed = [], profile.narrowed
+
+    def watched(fine, keys):
+        fine = narrowed(fine, keys)
+        pieces.extend(row["count"] for row in fine.groupBy(*keys, "__qi").count().collect())
+        return fine
+
+    monkeypatch.setattr(profile, "narrowed", watched)
+    # All within one bucket of the first cut; most lie close together, and one value repeats often.
+    values = [10**9 + i for i in range(900)] + [10**9 + 2**i for i in range(10, 20)] + [10**9 + 5] * 300
+    rows = [("g", v) for v in values] + [(None, v) for v in values[:7]]
+    counts = spark.createDataFrame(rows, "g string, value long").groupBy("g", "value").agg(F.count("*").alias("cnt"))
+    found = {r["g"]: (r["p25"], r["p50"], r["p75"]) for r in profile.exact_quantiles(counts, ["g"]).collect()}
+    exact = lambda own: tuple(sorted(own)[-(-len(own) * q // 4) - 1] for q in (1, 2, 3))
+    assert found == {"g": exact(values), None: exact(values[:7])}
+    assert max(pieces) <= 40
