@@ -83,6 +83,7 @@ JOBS: dict[str, Job] = {
     "products-bought-together": sales.products_bought_together,
     "possible-joins": repairs.possible_joins,
     "repaired-fact-keys": repairs.repaired_fact_keys,
+    "loaded-sales": streams.loaded_sales,
     "streamed-enrichment": streams.streamed_enrichment,
     "streamed-key-profile": streams.streamed_key_profile,
 }

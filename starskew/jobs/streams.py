@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starskew.jobs.common import FACT_TABLE, KEY_COLUMNS, PARTITION_COLUMNS, Retail
 from starskew.jobs.sqltext import enrichment_sql, profile_sql, values_sql
 from starskew.sinks.storage import source_tag
-from starskew.streaming import fact_stream, running_key_profile, stream_enrich, stream_key_counts
+from starskew.streaming import fact_stream, running_key_profile, stream_enrich, stream_key_counts, stream_load
 
 _IDS = ("txn_id", "line_no")
 # A backlog is worked off in batches of so many files.
@@ -45,8 +45,21 @@ def streamed_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_key_profile(spark, f"{base}/counts", KEY_COLUMNS)
 
 
+def loaded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales history after every arrived fact file has been loaded, each receipt line once.
+
+    Running the job again loads only files that arrived since.
+    """
+    r = Retail(spark, tables_dir)
+    base = r.output_path("loaded_sales")
+    stream = fact_stream(spark, r.tables.location(FACT_TABLE), r.fact.schema, FILES_PER_BATCH)
+    stream_load(stream, _IDS, PARTITION_COLUMNS, f"{base}/history", f"{base}/batches", f"{base}/checkpoint").awaitTermination()
+    return spark.read.schema(r.fact.schema).parquet(f"{base}/history").select(*r.fact.columns)
+
+
 # DuckDB statements returning the same rows, for checking the jobs above.
 STREAMED_ENRICHMENT_SQL = enrichment_sql(
     "SELECT * FROM fact_pos_txn", keep="f.txn_id, f.line_no, f.load_year, f.load_month"
 )
 STREAMED_KEY_PROFILE_SQL = profile_sql(values_sql(KEY_COLUMNS, "SELECT * FROM fact_pos_txn"))
+LOADED_SALES_SQL = "SELECT DISTINCT ON (txn_id, line_no) * FROM fact_pos_txn"

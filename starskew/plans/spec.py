@@ -100,6 +100,10 @@ class JoinSpec:
         """The same specification with every join made ``how`` (a Spark join type)."""
         return replace(self, joins=tuple(replace(j, how=how) for j in self.joins))
 
+    def with_output_prefix(self, prefix: str) -> "JoinSpec":
+        """The same specification with every output name behind ``prefix``."""
+        return replace(self, outputs=tuple(replace(o, name=prefix + o.name) for o in self.outputs))
+
     def with_pair_filter(self, alias: str, condition: str, dim_columns: Sequence[str]) -> "JoinSpec":
         """The same specification with the filter of join ``alias`` replaced by one over both rows.
 

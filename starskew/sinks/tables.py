@@ -107,10 +107,13 @@ def write_partitions(df: DataFrame, path: str, part_cols: Sequence[str]) -> None
     """Write ``df`` partitioned by ``part_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite: partitions absent from ``df`` are left as they
-    are, so a rerun of some partitions never touches the others.
+    are, so a rerun of some partitions never touches the others. Rows are first dealt
+    by partition, or each task would add a file to every one; adaptive execution deals
+    a large partition to several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *part_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*part_cols)
         .parquet(path)

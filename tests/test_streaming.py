@@ -3,7 +3,7 @@ from collections import Counter
 from starskew.operators.profile import profile_keys
 from starskew.plans.enrich import star_join
 from starskew.plans.spec import JoinSpec
-from starskew.streaming import fact_stream, running_key_profile, stream_enrich, stream_key_counts
+from starskew.streaming import fact_stream, running_key_profile, stream_enrich, stream_key_counts, stream_load
 
 SPEC = [("fact", "LEFT", "d", "k", "k", "name", "ok = 'Y'", "a", None)]
 SPEC_SCHEMA = (
@@ -49,3 +49,20 @@ def test_stream_profile_equals_batch_profile(spark, scratch):
     batch = profile_keys(spark.read.parquet(src), ["k"]).first().asDict()
     assert streamed == batch
     assert streamed["count"] == 15
+
+
+def test_loaded_history_holds_each_line_once(spark, scratch):
+    schema = "t long, l int, note string, y int, m int"
+    rows = [(1, 1, "a", 2026, 1), (1, 1, "a", 2026, 1), (1, 2, None, 2026, None), (2, 1, "b", 2026, 2)]
+
+    def load(*arriving):
+        spark.createDataFrame(arriving, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = fact_stream(spark, f"{scratch}/in", spark.createDataFrame([], schema).schema)
+        stream_load(stream, ["t", "l"], ["y", "m"], f"{scratch}/history", f"{scratch}/log", f"{scratch}/checkpoint").awaitTermination()
+        return sorted(map(tuple, spark.read.schema(schema).parquet(f"{scratch}/history").collect()))
+
+    assert load(*rows) == sorted(set(rows))
+    late = (3, 1, "late", 2026, 1)
+    assert load(*rows, late) == sorted({*rows, late})
+    log = spark.read.parquet(f"{scratch}/log").select("batch", "arrived", "added")
+    assert sorted(map(tuple, log.collect())) == [(0, 4, 3), (1, 5, 1)]
