@@ -151,11 +151,12 @@ def test_incremental_run_follows_the_fact(spark, scratch):
     assert out.count() == 11 and out.where("m = 2").count() == 0 and out.where("id = 99").count() == 1
 
 
-def test_stages_without_a_hot_key(spark):
+def test_stages_without_a_hot_key(spark, scratch):
     from starskew.sinks.tables import materialize_stages
 
-    spark.sql("CREATE DATABASE IF NOT EXISTS starskew_no_hot_key")
+    db = f"stages_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/{db}'")
     result = spark.createDataFrame([(1,)], "v int")
-    names = materialize_stages(spark, None, [], result, "fact_pos_txn", "starskew_no_hot_key", overwrite=True)
+    names = materialize_stages(spark, None, [], result, "fact_pos_txn", db, overwrite=True)
     assert [tuple(r) for r in spark.table(names.lookup).collect()] == [("",)]
     assert spark.table(names.keyed_lookup).count() == 1 and spark.table(names.result).count() == 1
