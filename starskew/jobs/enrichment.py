@@ -10,9 +10,8 @@ from starskew.operators.reports import multiset_difference
 from starskew.plans import enrich
 from starskew.plans.auto import auto_enrich, detect_hot_keys
 from starskew.plans.reports import lookup_size_report
-from starskew.sinks.storage import run_id
+from starskew.sinks.storage import materialize, run_id
 from starskew.sinks.tables import StageNames, materialize_stages
-from starskew.sources.partitions import latest_partition_value, scan_partition
 
 ENRICH_KEEP = ("txn_id", "line_no", "store_code", "product_code", "customer_code", "promo_code", "amount")
 
@@ -39,7 +38,8 @@ def hot_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_joined_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot-key lookup attached to every latest-partition row by one left join."""
     r = Retail.checked(spark, tables_dir)
-    lookup = enrich.build_key_lookup(r.latest, r.dims, r.spec, HOT_KEYS, r.policy)
+    # Written once: the join back measures it first.
+    lookup = materialize(enrich.build_key_lookup(r.latest, r.dims, r.spec, HOT_KEYS, r.policy))
     keys = enrich.lookup_keys(r.spec, HOT_KEYS)
     return enrich.join_back(r.latest, lookup, keys, "left", r.policy, keep=("txn_id", "line_no"))
 
