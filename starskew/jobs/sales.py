@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starskew.jobs.common import PARTITION_COLUMNS, Retail
 from starskew.jobs.sqltext import enrichment_sql
 from starskew.operators.joins import keyed_join, small_sides, with_row_place
+from starskew.operators.periods import period_bins
 from starskew.operators.trends import found_together
 from starskew.plans.backfill import backfill, in_partitions
 from starskew.sinks.storage import run_id
@@ -27,7 +28,11 @@ def enrich_as_of_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     r = Retail.checked(spark, tables_dir)
     validity = ("valid_from", "valid_to")
-    spec = r.spec.with_pair_filter("pr", PRODUCT_AT_SALE, validity).with_pair_filter("pm", PROMOTION_AT_SALE, validity)
+    spec = r.spec
+    for alias, condition in (("pr", PRODUCT_AT_SALE), ("pm", PROMOTION_AT_SALE)):
+        join = spec.join(alias)
+        bins = period_bins(r.dims[join.table], join.target_keys, "event_ts", *validity)
+        spec = spec.with_pair_filter(alias, condition, validity, bins)
     path = r.output_path("enrich_as_of_sale", run_id())
     backfill(r.fact, r.dims, spec, PARTITION_COLUMNS, path, keep=(*_IDS, "event_ts"), policy=r.policy)
     out = in_partitions(spark.read.parquet(path), r.fact, PARTITION_COLUMNS)

@@ -57,6 +57,15 @@ def _attr_name(j: int, attr: str) -> str:
     return f"_d{j}_{attr}"
 
 
+def _bin_name(j: int) -> str:
+    return f"_bin{j}"
+
+
+def _left_keys(spec: JoinSpec, join: SpecJoin) -> list[str]:
+    """The fact columns that a join compares: its keys, and the event's bin if it has bins."""
+    return [*join.source_keys, *([_bin_name(spec.joins.index(join))] if join.bins else [])]
+
+
 @dataclass(frozen=True)
 class _Prepared:
     index: int
@@ -99,17 +108,25 @@ def _prepare(spec: JoinSpec, join: SpecJoin, dims: Dimensions) -> _Prepared:
         *[d[t].alias(k) for t, k in zip(join.target_keys, keys)],
         *[d[a].alias(_attr_name(j, a)) for a in join.attributes],
         *([F.struct(*join.pair_columns).alias(_DIM_ROW)] if join.pair_filter else []),
+        *([F.explode(join.bins.of_period()).alias(_key_name(j, len(keys)))] if join.bins else []),
         *extra,
     )
+    if join.bins:
+        keys.append(_key_name(j, len(keys)))
     return _Prepared(j, join, frame, keys, condition)
 
 
 def _apply_prepared(
-    left: DataFrame, p: _Prepared, policy: JoinPolicy, small: bool | None, key_counts: DataFrame | None = None
+    left: DataFrame,
+    left_keys: list[str],
+    p: _Prepared,
+    policy: JoinPolicy,
+    small: bool | None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     join = p.join
     out = keyed_join(
-        left, p.frame, list(join.source_keys), p.keys, join.how, policy, p.condition,
+        left, p.frame, left_keys, p.keys, join.how, policy, p.condition,
         key_counts=key_counts, right_small=small, pair_condition=join.pair_filter,
     )
     return out.drop(*p.keys, *([p.condition] if p.condition else []), *([_DIM_ROW] if join.pair_filter else []))
@@ -152,17 +169,21 @@ def apply_joins(
         j for j in joins
         if not small[j.alias] and j.how in SALTABLE_JOINS and policy.salting and not left.isStreaming
     ]
-    source = left if key_source is None else key_source
+    bins = {_bin_name(spec.joins.index(j)): j.bins.of_event() for j in joins if j.bins}
+    if bins:
+        left = left.withColumns(bins)
+    source = left if key_source is None else key_source.withColumns(bins)
     counts = (
-        dict(zip([j.alias for j in salted], hot_key_counts(source, [j.source_keys for j in salted], policy)))
+        dict(zip([j.alias for j in salted], hot_key_counts(source, [_left_keys(spec, j) for j in salted], policy)))
         if salted
         else {}
     )
     if salted:
         left = with_row_place(left)  # once, while the rows still know their files
     for j in joins:
-        left = _apply_prepared(left, _prepare(spec, j, dims), policy, small[j.alias], counts.get(j.alias))
-    return left.drop(ROW_PLACE)
+        prepared = _prepare(spec, j, dims)
+        left = _apply_prepared(left, _left_keys(spec, j), prepared, policy, small[j.alias], counts.get(j.alias))
+    return left.drop(ROW_PLACE, *bins)
 
 
 def _output_columns(spec: JoinSpec) -> list[F.Column]:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starskew.operators.joins import JOIN_TYPES, spark_join_type
+from starskew.operators.periods import PeriodBins
 
 REQUIRED_COLUMNS = (
     "base_table",
@@ -60,6 +61,8 @@ class SpecJoin:
     # A condition over the fact's columns and ``dim.<column>``, and those dimension columns.
     pair_filter: str | None = None
     pair_columns: tuple[str, ...] = ()
+    # Narrows the search where keys have many periods of validity.
+    bins: PeriodBins | None = None
 
 
 @dataclass(frozen=True)
@@ -104,14 +107,19 @@ class JoinSpec:
         """The same specification with every output name behind ``prefix``."""
         return replace(self, outputs=tuple(replace(o, name=prefix + o.name) for o in self.outputs))
 
-    def with_pair_filter(self, alias: str, condition: str, dim_columns: Sequence[str]) -> "JoinSpec":
+    def with_pair_filter(
+        self, alias: str, condition: str, dim_columns: Sequence[str], bins: PeriodBins | None = None
+    ) -> "JoinSpec":
         """The same specification with the filter of join ``alias`` replaced by one over both rows.
 
         ``condition`` is SQL over the fact's columns and ``dim.<column>`` for each of
         ``dim_columns``, e.g. ``dim.valid_from <= event_ts``. The fact columns that
-        it names must be among those the enrichment keeps.
+        it names must be among those the enrichment keeps. ``bins`` (``period_bins``) may
+        be given if no row matches on a day outside its dimension row's period.
         """
-        changed = replace(self.join(alias), filter=None, pair_filter=condition, pair_columns=tuple(dim_columns))
+        changed = replace(
+            self.join(alias), filter=None, pair_filter=condition, pair_columns=tuple(dim_columns), bins=bins
+        )
         return replace(self, joins=tuple(changed if j.alias == alias else j for j in self.joins))
 
     @classmethod
