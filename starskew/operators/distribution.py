@@ -14,6 +14,10 @@ from starskew.sinks.storage import materialize
 # Beyond this many bandwidths exp(-z*z/2) is exactly 0.0 in doubles, so skipping
 # those grid points changes no sum.
 _KERNEL_REACH = 40.0
+# Values are summed up in cells of a sixteenth of a bandwidth. With so many terms the
+# series is right to about 2e-12 of each kernel, as far out as the kernel reaches.
+_CELLS_PER_BANDWIDTH = 16
+_SERIES_TERMS = 16
 
 
 def _quartile_edges(counts: DataFrame) -> DataFrame:
@@ -83,15 +87,33 @@ def key_hash_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return quartile_bins(counts, "long", cols).drop("count")
 
 
+def _cell_moments(placed: DataFrame) -> DataFrame:
+    """Per column and cell, what its values add to a sum of Gaussian kernels.
+
+    With ``t`` and ``z`` the distances of a value and of a grid point from the
+    cell's centre, in bandwidths, ``exp(-(z-t)**2/2)`` is ``exp(-z**2/2)`` times
+    the sum over k of ``z**k / k! * t**k * exp(-t**2/2)``. The factors without
+    ``z`` are summed here, as ``m0``, ``m1`` and so on.
+    """
+    params = ["column_name", "lo", "step", "h", "count"]
+    cell = F.floor((F.col("value") - F.col("lo")) / F.col("h") * _CELLS_PER_BANDWIDTH)
+    center = F.col("lo") + (cell + 0.5) / _CELLS_PER_BANDWIDTH * F.col("h")
+    t = (F.col("value") - F.col("center")) / F.col("h")
+    near = placed.withColumn("center", center).withColumn("t", t)
+    weight = F.col("cnt") * F.exp(-F.col("t") * F.col("t") / 2)
+    moments = [F.sum(weight * F.pow("t", F.lit(k))).alias(f"m{k}") for k in range(_SERIES_TERMS)]
+    return near.groupBy(*params, "center").agg(*moments)
+
+
 def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of ``column`` on ``points`` evenly spaced grid points.
 
     Bandwidth is Scott's rule ``h = s * n**(-1/5)`` with the sample deviation
-    ``s``; ``x_j = min + j * (max - min) / (points - 1)``. Each distinct value
-    contributes (weighted by its count) only to grid points within
-    ``_KERNEL_REACH`` bandwidths, where its kernel is non-zero, and the
-    contributions are summed per grid point with a map-side-combined aggregate.
-    Density is NULL when ``h`` is 0 or undefined; no rows when there are no values.
+    ``s``; ``x_j = min + j * (max - min) / (points - 1)``. Values are first summed
+    up per small cell (``_cell_moments``), so the work on grid points grows with
+    the range of the values in bandwidths, not with how many distinct values
+    there are. Density is NULL when ``h`` is 0 or undefined; no rows when there
+    are no values.
     """
     if points < 2:
         raise ValueError("points must be at least 2")
@@ -106,18 +128,21 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
         "column_name", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "lo", "step", "h"
     ).select("column_name", "point", (F.col("lo") + F.col("point") * F.col("step")).alias("x"), "h")
     usable = F.col("h").isNotNull() & (F.col("h") > 0) & ~F.isnan(F.col("h"))
+    cells = _cell_moments(counts.join(F.broadcast(params.where(usable & (F.col("step") > 0))), ["column_name"]))
     reach = F.lit(_KERNEL_REACH) * F.col("h")
-    first = F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("lo")) / F.col("step")).cast("int"))
-    last = F.least(F.lit(points - 1), F.floor((F.col("value") + reach - F.col("lo")) / F.col("step")).cast("int"))
+    first = F.greatest(F.lit(0), F.ceil((F.col("center") - reach - F.col("lo")) / F.col("step")).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("center") + reach - F.col("lo")) / F.col("step")).cast("int"))
+    x = F.col("lo") + F.col("point") * F.col("step")
     contrib = (
-        counts.join(F.broadcast(params.where(usable & (F.col("step") > 0))), ["column_name"])
-        .where(first <= last)
-        .select("column_name", "value", "cnt", "lo", "step", "h", "count", F.explode(F.sequence(first, last)).alias("point"))
+        cells.where(first <= last)
+        .select("*", F.explode(F.sequence(first, last)).alias("point"))
+        .withColumn("z", (x - F.col("center")) / F.col("h"))
     )
-    x = F.col("lo") + F.col("point") * F.col("step")
-    z = (x - F.col("value")) / F.col("h")
+    z, series = F.col("z"), F.lit(0.0)
+    for k in reversed(range(_SERIES_TERMS)):
+        series = F.col(f"m{k}") + series * z / (k + 1)
     norm = F.col("count") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    summed = contrib.groupBy("column_name", "point").agg(F.sum(F.col("cnt") * F.exp(-z * z / 2) / norm).alias("density"))
+    summed = contrib.groupBy("column_name", "point").agg(F.sum(F.exp(-z * z / 2) * series / norm).alias("density"))
     # A single distinct value with positive h cannot occur (h > 0 needs two
     # different values), so step > 0 whenever h is usable.
     out = grid.join(summed, ["column_name", "point"], "left")

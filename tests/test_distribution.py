@@ -54,6 +54,17 @@ def test_density_matches_direct_sum(spark):
     assert len(rows) == 200
 
 
+def test_density_far_from_most_values(spark):
+    rng = random.Random(5)
+    vals = [rng.gauss(0, 1) for _ in range(2000)] + [400.0, 401.5, -90.0]
+    df = spark.createDataFrame([(v,) for v in vals], "amount double")
+    n, mean = len(vals), sum(vals) / len(vals)
+    h = math.sqrt(sum((v - mean) ** 2 for v in vals) / (n - 1)) * n ** (-0.2)
+    for r in density_curve(df, "amount", 60).collect():
+        want = sum(math.exp(-(((r["x"] - v) / h) ** 2) / 2) for v in vals) / (n * h * math.sqrt(2 * math.pi))
+        assert math.isclose(r["density"], want, rel_tol=1e-9, abs_tol=1e-300)
+
+
 def test_density_edge_cases(spark):
     one = spark.createDataFrame([(3.0,), (3.0,)], "amount double")
     rows = density_curve(one, "amount").collect()
