@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starskew.jobs.common import FACT_TABLE, KEY_COLUMNS, PARTITION_COLUMNS, Retail
 from starskew.jobs.sqltext import enrichment_sql, profile_sql, values_sql
+from starskew.operators.sketches import trailing_key_profile
 from starskew.sinks.storage import source_tag
-from starskew.streaming import fact_stream, running_key_profile, stream_enrich, stream_key_counts, stream_load
+from starskew.streaming import (
+    fact_stream,
+    running_key_profile,
+    stream_enrich,
+    stream_key_counts,
+    stream_key_sketches,
+    stream_load,
+)
 
 _IDS = ("txn_id", "line_no")
 # A backlog is worked off in batches of so many files.
 FILES_PER_BATCH = 1_000
+# Keys are routed by how they were distributed over a quarter.
+TRAILING_MONTHS = 3
 
 
 def streamed_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,6 +56,20 @@ def streamed_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_key_profile(spark, f"{base}/counts", KEY_COLUMNS)
 
 
+def quarterly_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every month of loading, the key profile of the three months that end with it.
+
+    Each month's rows are sketched when they arrive; running the job again reads only
+    files that arrived since. Quartiles are off by at most a thousandth of the rows.
+    """
+    r = Retail(spark, tables_dir)
+    base = r.output_path("quarterly_key_profile")
+    stream = fact_stream(spark, r.tables.location(FACT_TABLE), r.fact.schema, FILES_PER_BATCH)
+    dated = stream.select(F.trunc(F.to_date("loaded_at"), "month").alias("loaded_month"), *KEY_COLUMNS)
+    stream_key_sketches(dated, KEY_COLUMNS, ["loaded_month"], f"{base}/sketches", f"{base}/checkpoint").awaitTermination()
+    return trailing_key_profile(spark.read.parquet(f"{base}/sketches"), F.col("loaded_month"), TRAILING_MONTHS)
+
+
 def loaded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales history after every arrived fact file has been loaded, each receipt line once.
 
