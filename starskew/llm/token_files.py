@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from zlib import crc32
 
 import numpy as np
@@ -41,6 +42,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return with_global_start(spark.read.orc(path))
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """The written rows of a few documents: doc_id, ids and n_tokens.
+
+    The ids reach the ORC reader, which skips stripes and blocks of rows whose
+    ranges or Bloom filters rule them out. Unknown ids have no row.
+    """
+    return spark.read.orc(path).where(F.col("doc_id").isin(list(doc_ids))).select("doc_id", "ids", "n_tokens")
+
+
 @F.arrow_udf(LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """The checksum of each id array as little-endian unsigned 32-bit integers."""

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from starskew.llm import encoding
 from starskew.llm.packing import concatenate_and_cut
 from starskew.llm.token_counts import PairMerger, token_count
-from starskew.llm.token_files import ids_crc32, read_token_files, write_token_files
+from starskew.llm.token_files import ids_crc32, read_documents, read_token_files, write_token_files
 
 PIECES = ["a", "é", "ŵ", "×", "»", ".", "'s", "'t", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "\x85", "<|endoftext|>", "1", "²", "日本", "😀", "_", "the", "▁", "</s>", "\x00"]
 
@@ -77,3 +77,21 @@ def test_token_files_round_trip(spark, odd_documents, byte_bpe, tmp_path):
         assert (row["start"], row["n_tokens"], row["ids"]) == (start, len(ids), ids)
         assert row["crc"] == crc32(np.array(ids, "<u4"))
         start += len(ids)
+
+
+def test_single_documents_are_read_without_the_others(spark, byte_bpe, tmp_path):
+    # Only even ids, so that an odd one lies within the range of a block but not in its filter.
+    documents = spark.range(0, 40_000, 2).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    write_token_files(documents.coalesce(1), byte_bpe, f"{tmp_path}/ids")
+
+    def read(*doc_ids):
+        found = read_documents(spark, f"{tmp_path}/ids", doc_ids)
+        rows, plan = found.collect(), found._jdf.queryExecution().executedPlan()
+        return rows, plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    rows, scanned = read(20_000)
+    assert [r["ids"] for r in rows] == [[*Tokenizer.from_file(byte_bpe).encode("text 20000").ids, 2]]
+    assert 0 < scanned <= 3_000
+    rows, scanned = read(20_001)
+    assert not rows and scanned <= 3_000
+    assert read()[0] == []
