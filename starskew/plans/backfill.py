@@ -32,16 +32,19 @@ def enrich_partitions(
     partitions: Sequence[Mapping[str, Any]] | None = None,
     keep: Sequence[str] = (),
     policy: JoinPolicy = DEFAULT_POLICY,
+    dealt: bool = False,
 ) -> DataFrame:
     """Enrich the rows of ``partitions`` (all rows when ``None``).
 
     Output: ``keep``, the partition columns, then the attributes in spec order.
+    With ``dealt``, each task gets rows of few partitions, ready to be written.
     The partition filter is a literal predicate, so only those partitions are read.
     """
     rows = fact
     if partitions is not None:
         rows = fact.where(any_partition(partitions))
-    return star_join(rows, dims, spec, keep=list(dict.fromkeys([*keep, *part_cols])), policy=policy)
+    kept = list(dict.fromkeys([*keep, *part_cols]))
+    return star_join(rows, dims, spec, keep=kept, policy=policy, dealt=part_cols if dealt else ())
 
 
 def backfill(
@@ -58,8 +61,8 @@ def backfill(
 
     A rerun replaces exactly the partitions it writes.
     """
-    enriched = enrich_partitions(fact, dims, spec, part_cols, partitions, keep, policy)
-    write_partitions(enriched, path, part_cols)
+    enriched = enrich_partitions(fact, dims, spec, part_cols, partitions, keep, policy, dealt=True)
+    write_partitions(enriched, path, part_cols, dealt=True)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -2,7 +2,7 @@
 
 Both apply the specification's joins to fact rows and return the same rows.
 
-*Plain star join* -- each join is applied to the fact in spec order.
+*Plain star join* -- each join is applied to the fact.
 
 *Skew-aware rewrite* -- joins on hot keys are applied once per distinct
 combination of those keys (the **key lookup**), and the lookup is joined back
@@ -44,6 +44,8 @@ from starskew.sinks.storage import materialize
 Dimensions = Mapping[str, DataFrame]
 
 _FILTER_IN_CONDITION = ("right", "full")
+# These only remove fact rows, so they come before joins that shuffle.
+_FILTERING = ("left_semi", "left_anti")
 COMBINATION_ROWS = "_lk_rows"
 # The dimension's row as a filter over both rows names it.
 _DIM_ROW = "dim"
@@ -155,8 +157,13 @@ def apply_joins(
     policy: JoinPolicy,
     small: dict[str, bool] | None = None,
     key_source: DataFrame | None = None,
+    dealt: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply ``joins`` in order.
+    """Apply ``joins``, those that shuffle the fact before those that widen it.
+
+    Right and full joins keep every join in the given order; other joins give the
+    same rows in any. With ``dealt``, rows are rebalanced by these columns after the
+    last join that shuffles, so attributes of broadcast dimensions never travel.
 
     Their dimensions are size-probed in one job unless ``small`` already tells.
     Joins that will shuffle get their hot keys from one grouping-sets count of
@@ -180,10 +187,21 @@ def apply_joins(
     )
     if salted:
         left = with_row_place(left)  # once, while the rows still know their files
-    for j in joins:
-        prepared = _prepare(spec, j, dims)
-        left = _apply_prepared(left, _left_keys(spec, j), prepared, policy, small[j.alias], counts.get(j.alias))
-    return left.drop(ROW_PLACE, *bins)
+    late = []
+    if all(j.how in SALTABLE_JOINS for j in joins):
+        late = [j for j in joins if small[j.alias] and j.how not in _FILTERING]
+    early = [j for j in joins if j not in late]
+
+    def applied(rows: DataFrame, some: Sequence[SpecJoin]) -> DataFrame:
+        for j in some:
+            prepared = _prepare(spec, j, dims)
+            rows = _apply_prepared(rows, _left_keys(spec, j), prepared, policy, small[j.alias], counts.get(j.alias))
+        return rows
+
+    left = applied(left, early).drop(ROW_PLACE)
+    if dealt:
+        left = left.hint("rebalance", *dealt)
+    return applied(left, late).drop(*bins)
 
 
 def _output_columns(spec: JoinSpec) -> list[F.Column]:
@@ -225,15 +243,17 @@ def star_join(
     spec: JoinSpec,
     keep: Sequence[str] = (),
     policy: JoinPolicy = DEFAULT_POLICY,
+    dealt: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply every join of ``spec`` to ``fact`` in spec order.
+    """Apply every join of ``spec`` to ``fact``.
 
     Output: the ``keep`` fact columns as stored, then one column per spec output
     in spec order. Unmatched rows of left joins carry NULL attributes, repeated
     dimension keys repeat the fact row, and joins multiply per fact row. Only
-    the needed fact columns are read.
+    the needed fact columns are read. ``dealt`` names kept columns by which the rows
+    are dealt to tasks (see ``apply_joins``), for writing them partitioned.
     """
-    wide = star_join_wide(fact_frame(fact, spec, keep), dims, spec, policy)
+    wide = apply_joins(fact_frame(fact, spec, keep), spec, spec.joins, dims, policy, dealt=dealt)
     return select_attributes(wide, spec, keep)
 
 
@@ -351,18 +371,26 @@ def join_lookup_back(
     keep: Sequence[str],
     policy: JoinPolicy,
     small: dict[str, bool],
+    key_counts: DataFrame | None = None,
+    dealt: Sequence[str] = (),
 ) -> DataFrame:
-    """The fact rows of ``base`` enriched from ``lookup``, and by the joins that it does not hold."""
+    """The fact rows of ``base`` enriched from ``lookup``, and by the joins that it does not hold.
+
+    ``key_counts`` may tell the rows of each combination (keys, ``__rows``); otherwise
+    the lookup does. ``dealt`` is that of ``apply_joins``.
+    """
     keys = lookup_keys(spec, hot_keys)
     attrs = [c for c in lookup.columns if c not in keys and c != COMBINATION_ROWS]
     renamed = lookup.select(*[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)], *attrs)
-    key_counts = lookup.select(*keys, F.col(COMBINATION_ROWS).alias("__rows")).distinct()
+    if key_counts is None:
+        key_counts = lookup.select(*keys, F.col(COMBINATION_ROWS).alias("__rows")).distinct()
     cur = keyed_join(
         base, renamed, keys, [f"_lk{i}" for i in range(len(keys))], "inner", policy, key_counts=key_counts
     )
     cur = cur.drop(*[f"_lk{i}" for i in range(len(keys))])
     routed = {j.alias for j in hot_joins(spec, hot_keys)}
-    cur = apply_joins(cur, spec, [j for j in spec.joins if j.alias not in routed], dims, policy, small, key_source=base)
+    others = [j for j in spec.joins if j.alias not in routed]
+    cur = apply_joins(cur, spec, others, dims, policy, small, key_source=base, dealt=dealt)
     return cur.select(*[F.col(k) for k in keep], *_output_columns(spec))
 
 

@@ -103,17 +103,18 @@ def export_profile_csv(
     return written
 
 
-def write_partitions(df: DataFrame, path: str, part_cols: Sequence[str]) -> None:
+def write_partitions(df: DataFrame, path: str, part_cols: Sequence[str], dealt: bool = False) -> None:
     """Write ``df`` partitioned by ``part_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite: partitions absent from ``df`` are left as they
     are, so a rerun of some partitions never touches the others. Rows are first dealt
     by partition, or each task would add a file to every one; adaptive execution deals
-    a large partition to several tasks.
+    a large partition to several tasks. ``dealt`` tells that each task holds rows of
+    few partitions already.
     """
+    rows = df if dealt else df.hint("rebalance", *part_cols)
     (
-        df.hint("rebalance", *part_cols)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*part_cols)
         .parquet(path)

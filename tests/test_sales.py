@@ -102,3 +102,19 @@ def test_publishing_finds_the_partition_and_guards_taken_names(spark, scratch):
     assert len(spark.catalog.listTables(target)) == 3
     with pytest.raises(SpecError):
         publish_enrichment(spark, f"{source}.missing", sheet.withColumn("join_type", sheet.join_table), target)
+
+
+def _plan(frame, capsys):
+    capsys.readouterr()
+    frame.explain()
+    return capsys.readouterr().out
+
+
+def test_rows_are_dealt_before_small_dimensions_widen_them(spark, capsys):
+    spec = JoinSpec.from_dataframe(spark.createDataFrame(SHEET, SPEC_SCHEMA))
+    fact = spark.createDataFrame([(1, "a", 1), (2, None, 2)], "id int, k string, m int")
+    dims = {"d": spark.createDataFrame([("a", "A"), (None, "N")], "k string, name string")}
+    rows = star_join(fact, dims, spec, keep=["id", "m"], dealt=["m"])
+    plan = _plan(rows, capsys)
+    assert 0 < plan.index("BroadcastHashJoin") < plan.index("REBALANCE_PARTITIONS_BY_COL")
+    assert Counter(map(tuple, rows.collect())) == Counter([(1, 1, "A"), (2, 2, "N")])
