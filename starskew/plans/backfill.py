@@ -237,7 +237,11 @@ def refresh_for_late_rows(
 
 
 def in_partitions(rows: DataFrame, fact: DataFrame, part_cols: Sequence[str]) -> DataFrame:
-    """The rows of partitions that the fact holds now, NULL partition values included."""
+    """The rows of partitions that the fact holds now, NULL partition values included.
+
+    The partition list has one short row for each, but Spark judges its size by the
+    fact's; without the broadcast it would shuffle all rows.
+    """
     held = list_partitions(fact, part_cols).toDF(*[f"_held_{c}" for c in part_cols])
     same = [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in part_cols]
-    return rows.join(held, same, "left_semi")
+    return rows.join(F.broadcast(held), same, "left_semi")

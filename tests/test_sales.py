@@ -9,7 +9,7 @@ import pytest
 
 from starskew.jobs import repairs, sales
 from starskew.operators.repairs import repair_keys, unknown_keys
-from starskew.plans.backfill import backfill, refresh_for_late_rows
+from starskew.plans.backfill import backfill, in_partitions, refresh_for_late_rows
 from starskew.plans.enrich import star_join
 from starskew.plans.publish import publish_enrichment
 from starskew.plans.spec import JoinSpec, SpecError
@@ -118,3 +118,14 @@ def test_rows_are_dealt_before_small_dimensions_widen_them(spark, capsys):
     plan = _plan(rows, capsys)
     assert 0 < plan.index("BroadcastHashJoin") < plan.index("REBALANCE_PARTITIONS_BY_COL")
     assert Counter(map(tuple, rows.collect())) == Counter([(1, 1, "A"), (2, 2, "N")])
+
+
+def test_the_partition_list_is_broadcast_whatever_its_estimated_size(spark, capsys):
+    rows = spark.createDataFrame([(1, 1), (2, None), (3, 3)], "id int, m int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        held = in_partitions(rows, rows.where("id < 3"), ["m"])
+        assert "SortMergeJoin" not in _plan(held, capsys)
+        assert sorted(r["id"] for r in held.collect()) == [1, 2]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
