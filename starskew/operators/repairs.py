@@ -76,7 +76,8 @@ def unknown_keys(fact: DataFrame, codes: Mapping[str, DataFrame]) -> DataFrame:
         .where("spellings = 1")
         .drop("spellings")
     )
-    unknown = text_value_counts(fact, list(codes)).join(
+    # Written first, or Spark would drop known values before counting, and shuffle every fact row for it.
+    unknown = materialize(text_value_counts(fact, list(codes))).join(
         known.withColumnRenamed("code", "value"), ["column_name", "value"], "left_anti"
     )
     return (

@@ -129,3 +129,10 @@ def test_the_partition_list_is_broadcast_whatever_its_estimated_size(spark, caps
         assert sorted(r["id"] for r in held.collect()) == [1, 2]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_values_are_counted_before_known_ones_are_dropped(spark, capsys):
+    fact = spark.createDataFrame([("a",), ("a",), (" A",), (" A",), ("x",)], "k string")
+    found = unknown_keys(fact, {"k": spark.createDataFrame([("a",)], "k string")})
+    assert "Expand" not in _plan(found, capsys)  # reads the counts, not the fact's rows
+    assert {(r["value"], r["rows"], r["code"]) for r in found.collect()} == {(" A", 2, "a"), ("x", 1, None)}
