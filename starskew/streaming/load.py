@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starskew.functions.keys import keys_match
 from starskew.sinks.storage import materialize
@@ -34,7 +35,7 @@ def stream_load(
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = materialize(batch)
-        new = rows.dropDuplicates(ids)
+        new = rows
         # One short row for each partition in the batch.
         partitions = [row.asDict() for row in rows.select(*part_cols).distinct().collect()]
         try:
@@ -44,10 +45,14 @@ def stream_load(
         if held is not None:
             held = held.toDF(*[f"_held_{c}" for c in ids])
             new = new.join(held, keys_match([new[c] for c in ids], [held[c] for c in held.columns], "safe"), "left_anti")
-        new = materialize(new)
+        # Copies share their partition and their hash, so one range holds all of them. It also
+        # holds few partitions: the same shuffle serves to drop copies and to write the rest.
+        place = F.xxhash64(*ids).alias("_place")
+        dealt = new.select("*", place).repartitionByRange(*part_cols, "_place")
+        new = materialize(dealt.dropDuplicates([*part_cols, "_place", *ids]).drop("_place"))
         counts = spark.createDataFrame([(batch_id, rows.count(), new.count())], "batch long, arrived long, added long")
         counts.coalesce(1).write.mode("ignore").parquet(f"{log_path}/run={batch_id}")
-        new.hint("rebalance", *part_cols).write.mode("append").partitionBy(*part_cols).parquet(history_path)
+        new.write.mode("append").partitionBy(*part_cols).parquet(history_path)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add)
     if available_now:
