@@ -83,12 +83,15 @@ def forget_members(
         remaining = materialize(meet(dims[table], code, "left_anti"))
         marked = meet(fact.where(any_partition(partitions)), member, "left")
         cleared = F.when(F.col(_CODE).isNull(), F.col(member)).alias(member)
-        changed = materialize(marked.select(*[cleared if c == member else c for c in fact.columns]))
+        changed = marked.select(*[cleared if c == member else c for c in fact.columns])
+        if not small:  # the join has mixed the partitions
+            changed = changed.hint("rebalance", *part_cols)
+        changed = materialize(changed)
     finally:
         forgotten.unpersist()
 
     remaining.write.mode("overwrite").parquet(table_path)
     current = {join.table: dims[join.table] for join in spec.joins} | {table: remaining}
     backfill(changed, current, spec, part_cols, enriched_path, keep=keep, policy=policy)
-    write_partitions(changed, fact_path, part_cols)
+    write_partitions(changed, fact_path, part_cols, dealt=True)
     return partitions
