@@ -83,15 +83,16 @@ def enrich_with_stored_lookup(
         first = F.min(F.struct(*part_cols)).alias(_FIRST)
         met = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(COMBINATION_ROWS), first))
         known = _stored(spark, f"{path}/lookup")
-        new = met if known is None else _on_keys(met, known.select(*keys).distinct(), keys, "left_anti")
+        new = met if known is None else materialize(_on_keys(met, known.select(*keys), keys, "left_anti"))
         part = run_id()
         resolved = apply_joins(new.drop(COMBINATION_ROWS), spec, hot_joins(spec, hot_keys), dims, policy, small)
         resolved.write.parquet(f"{path}/lookup/{part}")
         spark.createDataFrame([(part,)], "part string").coalesce(1).write.mode("append").parquet(f"{path}/lookup/parts")
 
-        lookup = _on_keys(_stored(spark, f"{path}/lookup").drop(_FIRST), met.drop(_FIRST), keys, "inner")
-        enriched = join_lookup_back(rows, lookup, dims, spec, hot_keys, kept, policy, small)
-        write_partitions(enriched, f"{path}/enriched", part_cols)
+        lookup = _stored(spark, f"{path}/lookup").drop(_FIRST)
+        counts = met.select(*keys, F.col(COMBINATION_ROWS).alias("__rows"))
+        enriched = join_lookup_back(rows, lookup, dims, spec, hot_keys, kept, policy, small, counts, dealt=part_cols)
+        write_partitions(enriched, f"{path}/enriched", part_cols, dealt=True)
 
     complete_partitions(spark, fact, part_cols, f"{path}/enriched", write, partitions_per_step)
     lookup = _stored(spark, f"{path}/lookup")
