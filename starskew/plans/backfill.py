@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from starskew.operators.joins import DEFAULT_POLICY, JoinPolicy, keyed_join
 from starskew.operators.reports import multiset_difference
-from starskew.plans.enrich import Dimensions, star_join
+from starskew.plans.enrich import Dimensions, fact_frame, star_join
 from starskew.plans.spec import JoinSpec
 from starskew.sinks.storage import materialize, source_tag
 from starskew.sinks.tables import replace_partition, write_partitions
@@ -207,9 +207,10 @@ def refresh_for_late_rows(
 ) -> DataFrame:
     """Bring the output at ``path`` up to date after rows ``arrived`` in dimension ``table``.
 
-    ``dims`` holds the arrived rows too. Only partitions with a fact row that
-    meets an arrived key are enriched again, and only those whose rows then
-    differ are written. Returns each enriched row whose number of occurrences
+    ``dims`` holds the arrived rows too; the output holds the enrichment without them.
+    Only fact rows that meet an arrived key can change, so only these are enriched
+    both ways and compared, and only partitions whose rows then differ are written.
+    Returns each enriched row whose number of occurrences
     changed, with ``change`` (after minus before). Left and inner joins only: with
     these, late dimension rows never leave a partition empty.
     """
@@ -217,22 +218,25 @@ def refresh_for_late_rows(
     if any(j.how not in ("left", "inner") for j in joins):
         raise ValueError("only left and inner joins can be refreshed for late dimension rows")
     columns = [*dict.fromkeys([*keep, *part_cols]), *spec.output_names]
-    touched = fact.select(*part_cols).limit(0)
+    rest = fact_frame(fact, spec, list(dict.fromkeys([*keep, *part_cols])))
+    touched = rest.limit(0)
     for join in joins:
         keys = [f"_late{i}" for i in range(len(join.target_keys))]
         late = arrived.where(join.filter or "true").select(*join.target_keys).distinct().toDF(*keys)
-        rows = fact.select(*dict.fromkeys([*part_cols, *join.source_keys]))
-        met = keyed_join(rows, late, list(join.source_keys), keys, "left_semi", policy)
-        touched = touched.unionByName(met.select(*part_cols).distinct())
-    # The partition list: one short row for each partition.
-    partitions = [row.asDict() for row in touched.distinct().collect()]
-    fresh = materialize(enrich_partitions(fact, dims, spec, part_cols, partitions, keep, policy).select(*columns))
-    stored = spark.read.schema(fresh.schema).parquet(path).where(any_partition(partitions))
-    counts = multiset_difference(stored, fresh, columns, "_before", "_after")
+        touched = touched.unionByName(keyed_join(rest, late, list(join.source_keys), keys, "left_semi", policy))
+        if join is not joins[-1]:  # a row that meets several joins counts once
+            rest = keyed_join(rest, late, list(join.source_keys), keys, "left_anti", policy)
+    touched = materialize(touched)
+    earlier = {j.table: dims[j.table] for j in spec.joins} | {table: dims[table].exceptAll(arrived)}
+    before, after = (
+        enrich_partitions(touched, some, spec, part_cols, keep=keep, policy=policy) for some in (earlier, dims)
+    )
+    counts = multiset_difference(before, after, columns, "_before", "_after")
     changes = materialize(counts.select(*columns, (F.col("_after") - F.col("_before")).alias("change")))
+    # The partition list: one short row for each partition.
     stale = [row.asDict() for row in changes.select(*part_cols).distinct().collect()]
     if stale:
-        write_partitions(fresh.where(any_partition(stale)), path, part_cols)
+        backfill(fact, dims, spec, part_cols, path, stale, keep, policy)
     return changes
 
 

@@ -136,3 +136,15 @@ def test_values_are_counted_before_known_ones_are_dropped(spark, capsys):
     found = unknown_keys(fact, {"k": spark.createDataFrame([("a",)], "k string")})
     assert "Expand" not in _plan(found, capsys)  # reads the counts, not the fact's rows
     assert {(r["value"], r["rows"], r["code"]) for r in found.collect()} == {(" A", 2, "a"), ("x", 1, None)}
+
+
+def test_a_row_that_meets_late_rows_through_two_joins_changes_once(spark, scratch):
+    sheet = [*SHEET, ("fact_sales", "LEFT", "d", "k2", "k", "name", None, "b", "name2")]
+    spec = JoinSpec.from_dataframe(spark.createDataFrame(sheet, SPEC_SCHEMA))
+    fact = spark.createDataFrame([(1, "a", "a", 1), (2, "b", "a", 1), (3, "b", "b", 2)], "id int, k string, k2 string, m int")
+    early, arrived = (spark.createDataFrame([row], "k string, name string") for row in (("b", "B"), ("a", "A")))
+    backfill(fact, {"d": early}, spec, ["m"], f"{scratch}/out", keep=["id"])
+    dims = {"d": early.union(arrived)}
+    changes = refresh_for_late_rows(spark, fact, dims, spec, ["m"], f"{scratch}/out", "d", arrived, keep=["id"])
+    want = {(1, 1, None, None, -1), (1, 1, "A", "A", 1), (2, 1, "B", None, -1), (2, 1, "B", "A", 1)}
+    assert set(map(tuple, changes.collect())) == want
