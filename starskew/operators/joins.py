@@ -9,6 +9,8 @@
    rows are spread over several salt buckets by their place in the source files
    and the few matching right rows are copied once per bucket. A key holding a third of all
    rows is then split over many tasks instead of landing in one.
+   If the left side is cheap to read twice, hot keys meet their few right rows by
+   broadcast instead, and only rows of other keys are shuffled.
 3. Right and full joins become an inner (or left) join of shape 1 or 2 plus
    the right rows no left key meets, found against the left's distinct keys;
    copying right rows for salt would otherwise duplicate unmatched ones.
@@ -194,6 +196,43 @@ def _hot_keys(left: DataFrame, left_keys: Sequence[str], policy: JoinPolicy, key
     )
 
 
+def _hot_keys_apart(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    how: str,
+    policy: JoinPolicy,
+    key_counts: DataFrame | None,
+    pair_condition: str | None,
+) -> DataFrame | None:
+    """Join hot keys by broadcast and all others by a plain shuffle.
+
+    Reads ``left`` once for each part. ``None`` if the hot keys or their right rows are
+    not proven small.
+    """
+    hot = _hot_keys(left, left_keys, policy, key_counts).drop("__buckets")
+
+    def met(rows: DataFrame, keys: Sequence[str], some: DataFrame, how: str) -> DataFrame:
+        return rows.join(some, keys_match([rows[k] for k in keys], [hot[h] for h in hot.columns], policy.null_match), how)
+
+    right_hot = met(right, right_keys, hot, "left_semi")
+    sizes = probe_sizes([hot, right_hot])
+    if any(n > policy.broadcast_max_rows or b > policy.broadcast_max_bytes for n, b in sizes):
+        return None
+
+    def joined(rows: DataFrame, others: DataFrame, small: bool) -> DataFrame:
+        plain = replace(policy, salting=False)
+        return keyed_join(rows, others, left_keys, right_keys, how, plain, right_small=small, pair_condition=pair_condition)
+
+    right = right.hint("merge")  # compressed files can make Spark take it for small
+    if sizes[0][0] == 0:
+        return joined(left, right, False)
+    few = F.broadcast(hot)
+    cold = joined(met(left, left_keys, few, "left_anti"), right, False)
+    return cold.union(joined(met(left, left_keys, few, "left_semi"), right_hot, True))
+
+
 def _outer_join(
     left: DataFrame,
     right: DataFrame,
@@ -238,6 +277,7 @@ def keyed_join(
     key_counts: DataFrame | None = None,
     right_small: bool | None = None,
     pair_condition: str | None = None,
+    left_stored: bool = False,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on keys equal column by column.
 
@@ -250,6 +290,8 @@ def keyed_join(
     passes the result of an earlier size probe (``small_sides``); without it the
     right side is probed here. ``pair_condition`` is SQL over the columns of both
     sides that a match must also meet; right and full joins do not take one.
+    ``left_stored`` tells that ``left`` comes straight from files, so that reading it
+    twice costs less than shuffling the rows of its hot keys.
     """
     if pair_condition is not None and how in ("right", "full"):
         raise ValueError(f"a {how} join takes no condition over both rows")
@@ -267,6 +309,11 @@ def keyed_join(
     if how not in SALTABLE_JOINS or not policy.salting or left.isStreaming:
         return left.join(right, cond, how)
 
+    if left_stored and right_condition is None:
+        apart = _hot_keys_apart(left, right, left_keys, right_keys, how, policy, key_counts, pair_condition)
+        if apart is not None:
+            return apart
+
     kept = left.columns
     left = with_row_place(left)
     hot = _hot_keys(left, left_keys, policy, key_counts)

@@ -125,11 +125,12 @@ def _apply_prepared(
     policy: JoinPolicy,
     small: bool | None,
     key_counts: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     join = p.join
     out = keyed_join(
         left, p.frame, left_keys, p.keys, join.how, policy, p.condition,
-        key_counts=key_counts, right_small=small, pair_condition=join.pair_filter,
+        key_counts=key_counts, right_small=small, pair_condition=join.pair_filter, left_stored=stored,
     )
     return out.drop(*p.keys, *([p.condition] if p.condition else []), *([_DIM_ROW] if join.pair_filter else []))
 
@@ -168,7 +169,8 @@ def apply_joins(
     Their dimensions are size-probed in one job unless ``small`` already tells.
     Joins that will shuffle get their hot keys from one grouping-sets count of
     ``key_source`` (default: the incoming rows), written once, so no join
-    recounts the joins before it.
+    recounts the joins before it. The first of them finds the rows as they are stored
+    and shuffles only those without a hot key.
     """
     if small is None:
         small = _probe(spec, joins, dims, policy)
@@ -187,15 +189,18 @@ def apply_joins(
     )
     if salted:
         left = with_row_place(left)  # once, while the rows still know their files
-    late = []
+    late, stored = [], None
     if all(j.how in SALTABLE_JOINS for j in joins):
+        stored = salted[0] if salted and key_source is None else None
         late = [j for j in joins if small[j.alias] and j.how not in _FILTERING]
     early = [j for j in joins if j not in late]
 
     def applied(rows: DataFrame, some: Sequence[SpecJoin]) -> DataFrame:
         for j in some:
             prepared = _prepare(spec, j, dims)
-            rows = _apply_prepared(rows, _left_keys(spec, j), prepared, policy, small[j.alias], counts.get(j.alias))
+            rows = _apply_prepared(
+                rows, _left_keys(spec, j), prepared, policy, small[j.alias], counts.get(j.alias), stored=j is stored
+            )
         return rows
 
     left = applied(left, early).drop(ROW_PLACE)

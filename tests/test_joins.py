@@ -165,3 +165,35 @@ def test_thousands_of_hot_keys_join_like_spark(spark):
     native = fact.join(dim, fact["k"] == dim["dk"], "left")
     assert ours.columns == native.columns
     assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, native.collect()))
+
+
+@pytest.mark.parametrize("null_match", ["safe", "sentinel"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_rows_of_hot_keys_are_not_shuffled_when_stored(spark, scratch, capsys, how, null_match):
+    from starskew.functions.keys import keys_match
+
+    keys = [None] * 40 + ["hot"] * 30 + ["MISSING"] * 3 + ["a", "b", "b", "zz"]
+    spark.createDataFrame(list(enumerate(keys)), "id int, k string").write.parquet(f"{scratch}/fact")
+    fact = spark.read.parquet(f"{scratch}/fact")
+    dim = spark.createDataFrame([(None, 0), ("hot", 1), ("hot", 2), *[(c, 3) for c in "abcdefgh"]], "dk string, v int")
+    policy = JoinPolicy(broadcast_max_rows=5, hot_key_rows=10, null_match=null_match)
+    ours = keyed_join(fact, dim, ["k"], ["dk"], how, policy, left_stored=True)
+    native = fact.join(dim, keys_match([fact["k"]], [dim["dk"]], null_match), how)
+    assert ours.columns == native.columns
+    assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, native.collect()))
+    capsys.readouterr()
+    ours.explain()
+    plan = capsys.readouterr().out
+    # The hot keys' rows are taken out before the shuffle, so no salt has to spread them.
+    assert "LeftAnti, BuildRight" in plan and "Union" in plan and "__lsalt" not in plan
+
+
+def test_stored_rows_join_alike_with_no_hot_key_or_too_many_dimension_rows_of_one(spark, scratch):
+    spark.createDataFrame([(i, "h" if i % 2 else f"c{i}") for i in range(40)], "id int, k string").write.parquet(f"{scratch}/fact")
+    fact = spark.read.parquet(f"{scratch}/fact")
+    dim = spark.createDataFrame([("h", i) for i in range(9)] + [("c2", 0)], "dk string, v int")
+    native = Counter(map(tuple, fact.join(dim, fact["k"] == dim["dk"], "left").collect()))
+    for hot_key_rows in (10, 100):
+        policy = JoinPolicy(broadcast_max_rows=5, hot_key_rows=hot_key_rows)
+        ours = keyed_join(fact, dim, ["k"], ["dk"], "left", policy, left_stored=True)
+        assert Counter(map(tuple, ours.collect())) == native
